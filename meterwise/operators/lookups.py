@@ -1,0 +1,22 @@
+"""Joining to lookup tables whose size is checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are shipped to every task instead of
+# shuffling the large side. A few million narrow rows stay well under the
+# broadcast limits of a default executor.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``lookup`` for a broadcast join only when it has at most ``max_rows`` rows.
+
+    The count is one small job over the lookup alone. Above the bound the plain
+    DataFrame is returned and Spark plans a shuffle join (with adaptive skew
+    handling), so nothing large is ever sent to every executor.
+    """
+    n = lookup.count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
