@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# CSV settings shared by writers and readers so that an export reads back as
+# written: a header row, text kept with its spaces, NULL written as \N (the
+# usual marker, so that an empty string stays an empty string), and quoted
+# line breaks.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "multiLine": "true",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a report as CSV part files with a header row.
@@ -11,7 +23,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     ``path`` must be a new folder; an existing one is an error rather than
     something to overwrite.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def append_json(df: DataFrame, path: str) -> None:

@@ -36,4 +36,6 @@ def read_table(
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row, using an explicit schema (no inference pass)."""
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+    from meterwise.sources.sinks import CSV_OPTIONS
+
+    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, mode="PERMISSIVE")
