@@ -241,9 +241,13 @@ def funnel_conversion_rates(visits: DataFrame, lifecycle: DataFrame, deals: Data
         ),
     ]
     base = weekly_unique_visitors(visits)
-    cond_cols = FUNNEL_KEYS
-    for p in parts:
-        base = base.join(p, [base[c] == p[c] for c in cond_cols], "left").drop(*[p[c] for c in cond_cols])
+    for i, p in enumerate(parts):
+        # Every part derives from the same visits, so its keys are renamed first:
+        # otherwise Spark cannot tell the two sides' key columns apart.
+        renamed = p.select(*[F.col(c).alias(f"_k{i}_{c}") for c in FUNNEL_KEYS], *[c for c in p.columns if c not in FUNNEL_KEYS])
+        base = base.join(renamed, [base[c] == renamed[f"_k{i}_{c}"] for c in FUNNEL_KEYS], "left").drop(
+            *[f"_k{i}_{c}" for c in FUNNEL_KEYS]
+        )
 
     def rate(num: str, den: str) -> Column:
         return F.try_divide(F.col(num).cast("double"), F.nullif(F.col(den), F.lit(0)).cast("double"))

@@ -27,34 +27,52 @@ from meterwise.streaming.state_tables import (
 )
 
 
-def _day_batches(days: DataFrame, after: dt.date | None, batch_days: int) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive (first, last) day ranges covering the days after ``after``.
-
-    Only the bounds are collected (one row), never the data.
+def _day_batches(days: DataFrame, after: dt.date | None, batch_days: int | None,
+                 batch_rows: int | None) -> list[tuple[dt.date, dt.date]]:
+    """Consecutive (first, last) ranges of whole days covering the days after ``after``.
+
+    A batch ends before it would span more than ``batch_days`` days or hold more
+    than ``batch_rows`` rows (a single larger day is a batch on its own), so a
+    catch-up over a long backlog runs few batches while every batch stays a
+    bounded amount of work. Only one count per calendar day reaches the driver,
+    never the rows.
     """
     pending = days if after is None else days.filter(F.col("day") > F.lit(after))
-    bounds = pending.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
-    out, lo = [], bounds["lo"]
-    while lo <= bounds["hi"]:
-        hi = min(lo + dt.timedelta(days=batch_days - 1), bounds["hi"])
-        out.append((lo, hi))
-        lo = hi + dt.timedelta(days=1)
+    per_day = pending.groupBy("day").count().orderBy("day").collect()
+    out: list[tuple[dt.date, dt.date]] = []
+    lo = last = None
+    held = 0
+    for row in per_day:
+        day, n = row["day"], row["count"]
+        if day is None:
+            continue
+        if lo is not None and (
+            (batch_days is not None and (day - lo).days >= batch_days)
+            or (batch_rows is not None and held + n > batch_rows)
+        ):
+            out.append((lo, last))
+            lo, held = None, 0
+        if lo is None:
+            lo = day
+        held += n
+        last = day
+    if lo is not None:
+        out.append((lo, last))
     return out
 
 
 def run_day_batches(spark: SparkSession, days: DataFrame, state_dir: str, merge: Callable[[Column], None],
-                    batch_days: int = 1, through: dt.date | None = None) -> None:
+                    batch_days: int | None = 1, through: dt.date | None = None,
+                    batch_rows: int | None = None) -> None:
     """Call ``merge(day_filter)`` for each pending batch of days, recording progress after each.
 
-    ``days`` has one column ``day``; ``through`` stops after that day (to
-    merge only what is complete).
+    ``days`` has one column ``day`` with one row per input row; ``through``
+    stops after that day (to merge only what is complete).
     """
     progress = f"{state_dir.rstrip('/')}/_progress"
     if through is not None:
         days = days.filter(F.col("day") <= F.lit(through))
-    for lo, hi in _day_batches(days, last_merged_day(spark, progress), batch_days):
+    for lo, hi in _day_batches(days, last_merged_day(spark, progress), batch_days, batch_rows):
         merge(F.col("day").between(F.lit(lo), F.lit(hi)))
         record_merged_day(spark, progress, hi)
 
@@ -75,8 +93,9 @@ def _current_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_dir: str, batch_days: int = 1,
-                               through: dt.date | None = None) -> DataFrame:
+def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_dir: str,
+                               batch_days: int | None = 1, through: dt.date | None = None,
+                               batch_rows: int | None = None) -> DataFrame:
     """Upsert snapshot days into one current-state row per (account_id, subscription_id).
 
     The table lives in ``<state_dir>/current``, bucketed by the key; each batch
@@ -93,7 +112,7 @@ def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_
         changes = _current_rows(rows.filter(in_batch).drop("day"))
         rewrite_partitions(changes, table, "bucket", lambda stored, new: _current_rows(stored.unionByName(new)))
 
-    run_day_batches(spark, rows.select("day").distinct(), state_dir, merge, batch_days, through)
+    run_day_batches(spark, rows.select("day"), state_dir, merge, batch_days, through, batch_rows)
     return spark.read.parquet(table).select(
         "account_id", "subscription_id", F.col("dt").alias("latest_dt"), "subscription_state", "trial_status",
         "mrr", "arr",
@@ -115,8 +134,8 @@ def _merge_candidates(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def alias_map_incremental(spark: SparkSession, sources: list[tuple[DataFrame, str]], state_dir: str,
-                          batch_days: int = 1, through: dt.date | None = None,
-                          max_hops: int = identity_ops.MAX_HOPS) -> DataFrame:
+                          batch_days: int | None = 1, through: dt.date | None = None,
+                          max_hops: int = identity_ops.MAX_HOPS, batch_rows: int | None = None) -> DataFrame:
     """Keep the alias -> visitor mapping current by merging calls one batch of UTC days at a time.
 
     ``sources`` are the tracked inputs with their child column, as for
@@ -150,5 +169,5 @@ def alias_map_incremental(spark: SparkSession, sources: list[tuple[DataFrame, st
             changed = mapping
         replace_rows(changed, mapping_path, ["alias"], "bucket")
 
-    run_day_batches(spark, edges.select("day").distinct(), state_dir, merge, batch_days, through)
+    run_day_batches(spark, edges.select("day"), state_dir, merge, batch_days, through, batch_rows)
     return spark.read.parquet(mapping_path).select("alias", "mapped_visitor_id", "first_seen_at")
