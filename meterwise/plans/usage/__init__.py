@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwise.operators import quality
 from meterwise.operators import usage as ops
-from meterwise.session import use_utc
+from meterwise.session import run_folder, use_utc
 from meterwise.sources.tables import read_table
 
 USAGE_COLUMNS = ["timestamp_hour", "organization_id", "account_id", "usage_total"]
@@ -84,3 +86,38 @@ def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hourly usage rows per month."""
     use_utc(spark)
     return ops.approx_usage_percentiles(read_table(spark, data_dir, "usage_hours", ["timestamp_hour", "usage_total"]))
+
+
+class QuarantineMismatch(RuntimeError):
+    """Clean and quarantined rows do not add up to the input rows."""
+
+
+def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate raw meter rows and split them into a clean and a quarantine table.
+
+    Usable rows go, each once, to ``<out_dir>/clean``, partitioned by
+    ``usage_month`` so that monthly reports read only their months; rejected
+    rows go with their reason to ``<out_dir>/quarantine``. The run fails if
+    clean plus rejected rows differ from the input rows. ``out_dir`` defaults to
+    a fresh folder under the session's checkpoint root. Returns the quarantine
+    table.
+    """
+    use_utc(spark)
+    folder = (out_dir or run_folder(spark, "usage_quarantine")).rstrip("/")
+    raw = read_table(spark, data_dir, "usage_hours")
+    # Both tables come from the same classification; keep it for the second write
+    # (lost blocks are recomputed from the raw table).
+    classified = quality.classify_meter_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quality.clean_meter_rows(classified).write.mode("overwrite").partitionBy("usage_month").parquet(
+            f"{folder}/clean"
+        )
+        quality.quarantined_meter_rows(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    finally:
+        classified.unpersist()
+    clean = spark.read.parquet(f"{folder}/clean")
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    totals = [raw.count(), clean.count(), quarantine.count()]
+    if totals[0] != totals[1] + totals[2]:
+        raise QuarantineMismatch(f"{totals[0]} input rows but {totals[1]} clean and {totals[2]} quarantined")
+    return quarantine
