@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.operators import quality
+from meterwise.operators import churn, quality
 from meterwise.operators import usage as ops
 from meterwise.session import run_folder, use_utc
 from meterwise.sources.tables import read_table
@@ -121,3 +121,9 @@ def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if totals[0] != totals[1] + totals[2]:
         raise QuarantineMismatch(f"{totals[0]} input rows but {totals[1]} clean and {totals[2]} quarantined")
     return quarantine
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each active entity is not active next month, for months from July 2024 on,
+    learned from the months before."""
+    return churn.churn_propensity(_entity_months(spark, data_dir))
