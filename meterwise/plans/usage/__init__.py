@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.operators import churn, quality
+from meterwise.operators import churn, forecast, quality
 from meterwise.operators import usage as ops
 from meterwise.session import run_folder, use_utc
 from meterwise.sources.tables import read_table
@@ -127,3 +127,8 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each active entity is not active next month, for months from July 2024 on,
     learned from the months before."""
     return churn.churn_propensity(_entity_months(spark, data_dir))
+
+
+def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR for the next three months: the trailing year's trend with a 95% prediction interval."""
+    return forecast.mrr_forecast(ops.priced_monthly_usage(_billing(spark, data_dir)))
