@@ -2,10 +2,14 @@
 
 Each distinct raw row is classified once: rows with no total or a missing SKU
 part are unusable, and exact copies of a row beyond its first are repeats.
-Classification groups identical rows (a partial aggregate: copies collapse
-inside each input task before the shuffle), so even a hot organization's rows
-spread over as many tasks as their distinct hours and arrival times allow, and
-repeats cost nothing extra. Negative totals are corrections and stay usable.
+Negative totals are corrections and stay usable.
+
+Classification groups identical rows after one range shuffle on (month,
+organization, hour). The grouping reuses that shuffle, and each task then holds
+a contiguous slice of months, so the month-partitioned clean table gets about
+one file per task plus one per month instead of one per task and month. A hot
+month or organization is split over tasks by the range bounds (organization,
+then hour); copies of a row share all three keys and so meet in one task.
 """
 
 from __future__ import annotations
@@ -35,7 +39,11 @@ def classify_meter_rows(usage: DataFrame) -> DataFrame:
     missing_sku = F.lit(False)
     for part in SKU_PARTS:
         missing_sku = missing_sku | F.col(part).isNull()
-    return usage.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+    # usage_month depends on timestamp_hour only, so grouping by it too leaves the groups as they are.
+    by_month = usage.withColumn("usage_month", month_start(F.col("timestamp_hour"))).repartitionByRange(
+        "usage_month", "organization_id", "timestamp_hour"
+    )
+    return by_month.groupBy("usage_month", *columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
         "reason",
         F.when(F.col("usage_total").isNull(), F.lit(NULL_TOTAL)).when(missing_sku, F.lit(MISSING_SKU)),
     )
@@ -43,10 +51,8 @@ def classify_meter_rows(usage: DataFrame) -> DataFrame:
 
 def clean_meter_rows(classified: DataFrame) -> DataFrame:
     """The usable rows, each once, with its ``usage_month`` (the UTC month of the hour)."""
-    columns = [c for c in classified.columns if c not in ("copies", "reason")]
-    return classified.filter(F.col("reason").isNull()).select(
-        *columns, month_start(F.col("timestamp_hour")).alias("usage_month")
-    )
+    columns = [c for c in classified.columns if c not in ("usage_month", "copies", "reason")]
+    return classified.filter(F.col("reason").isNull()).select(*columns, "usage_month")
 
 
 def quarantined_meter_rows(classified: DataFrame) -> DataFrame:
