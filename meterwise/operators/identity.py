@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import sunday_week
 from meterwise.functions.text import url_host_part
+from meterwise.operators.ordered import previous_in_order
 from meterwise.session import checkpoint_root
 
 MAX_HOPS = 10
@@ -184,16 +185,23 @@ def attribute_events(product_events: DataFrame, web_events: DataFrame, mapping:
 
 def visitor_timeline(attributed: DataFrame) -> DataFrame:
     """Each visitor's events with the referrer host and whole minutes idle since
-    the previous event (by received_at, then event_id); NULL for the first."""
-    from pyspark.sql import Window
+    the previous event (by received_at, then event_id); NULL for the first.
 
+    The previous event comes from ``ordered.previous_in_order``, which splits a
+    visitor holding a large share of all events over several tasks instead of
+    sorting all of that visitor's events in one.
+    """
     # Rows equal in (received_at, event_id) are ordered by their remaining
     # columns so that repeated deliveries give the same result on every run.
     tie = [F.col(c).asc_nulls_first() for c in ATTRIBUTED_COLUMNS if c not in ("event_id", "mapped_visitor_id", "received_at")]
-    w = Window.partitionBy("mapped_visitor_id").orderBy("received_at", "event_id", *tie)
-    prev = F.lag(F.unix_micros("received_at")).over(w)
-    idle = F.floor((F.unix_micros("received_at") - prev) / F.lit(60_000_000)).cast("bigint")
-    return attributed.select(
+    with_prev = previous_in_order(
+        attributed.select(*ATTRIBUTED_COLUMNS), "mapped_visitor_id", ["received_at", "event_id"], "received_at",
+        "_prev_received_at", tie,
+    )
+    idle = F.floor(
+        (F.unix_micros("received_at") - F.unix_micros("_prev_received_at")) / F.lit(60_000_000)
+    ).cast("bigint")
+    return with_prev.select(
         *ATTRIBUTED_COLUMNS,
         url_host_part(F.col("referrer")).alias("referrer_part"),
         idle.alias("idle_time_minutes"),

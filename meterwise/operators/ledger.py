@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ledger data before this instant is not trusted: only subscriptions provisioned
@@ -80,9 +80,10 @@ def latest_conclusions(ledger: DataFrame, eligible: DataFrame, session_states: D
     """Each eligible session's SESSION_CONCLUDED events at its latest time (ties kept),
     labelled with the application's state; identical rows once.
 
-    Sessions are small (a few conclusions each), so the ranking window over a
-    session is cheap; the state lookup then joins on the same key and reuses
-    that partitioning, as does the final distinct.
+    The latest time per session is a partial aggregate (reduced in each task
+    before the shuffle, so a session with very many conclusions costs no more
+    than any other), and the conclusions at that time are found by joining it
+    back on (session, time), which keeps ties.
     """
     concluded = _of_eligible(
         ledger.filter(
@@ -90,8 +91,8 @@ def latest_conclusions(ledger: DataFrame, eligible: DataFrame, session_states: D
         ),
         eligible,
     ).select(*LEDGER_COLUMNS)
-    w = Window.partitionBy("session_uuid").orderBy(F.col("published_at").desc())
-    latest = concluded.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    latest_time = concluded.groupBy("session_uuid").agg(F.max("published_at").alias("published_at"))
+    latest = concluded.join(latest_time, ["session_uuid", "published_at"], "left_semi")
     states = session_states.withColumnRenamed("session_uid", "session_uuid")
     return latest.join(states, "session_uuid", "left").select(*RECONCILED_COLUMNS).distinct()
 
@@ -425,8 +426,10 @@ def session_facts(
     else:
         facts = facts.withColumn("study_duration", F.lit(None).cast("string"))
     if one_row_per_session:
-        w = Window.partitionBy("session_uuid").orderBy(F.col("published_at").desc_nulls_last(), F.col("event_uuid").desc())
-        facts = facts.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+        # The latest event (then greatest event id; NULLs lowest) per session,
+        # as one partial aggregate rather than a ranking window over the session.
+        order = F.struct(F.col("published_at"), F.col("event_uuid"))
+        facts = facts.groupBy("session_uuid").agg(F.max_by(F.struct(*facts.columns), order).alias("_row")).select("_row.*")
     return facts.select(
         "event_uuid", "session_uuid", "event_name", "published_at", "account_uuid", "subscription_uuid",
         "workspace_uuid", "participant_uuid", "panel", "session_type", "session_status", "session_state",

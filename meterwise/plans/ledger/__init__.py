@@ -78,9 +78,11 @@ def latest_session_video(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_session_video(read_table(spark, data_dir, "study_sessions", ["session_id", "recordings"]))
 
 
-def session_facts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def session_facts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                  one_row_per_session: bool = False) -> DataFrame:
     """The session facts table: furthest-step events enriched with the session, study,
-    account and recording lookups the tables hold."""
+    account and recording lookups the tables hold; optionally only each session's
+    latest furthest-step event."""
     use_utc(spark)
     sessions = read_table(spark, data_dir, "study_sessions", [*SESSION_COLUMNS, "recordings"])
     stamp = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -90,6 +92,7 @@ def session_facts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
         sessions.drop("recordings"),
         ops.latest_session_video(sessions.select("session_id", "recordings")),
         stamp,
+        one_row_per_session=one_row_per_session,
     )
 
 
