@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import sunday_week
@@ -231,16 +231,72 @@ def top_referrer_hosts(attributed: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every (hi, lo) edge as (u, v) neighbour rows."""
+    return edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+
+
+def _as_edges(u: Column, v: Column) -> list[Column]:
+    return [F.greatest(u, v).alias("hi"), F.least(u, v).alias("lo")]
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour larger than u is linked to the smallest of u's closed neighbourhood."""
+    adj = _undirected(edges)
+    least_near = adj.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    return (
+        adj.filter(F.col("v") > F.col("u"))
+        .join(least_near, "u")
+        .select(*_as_edges(F.col("v"), F.col("m")))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """u and its smaller neighbours are all linked to the smallest of them."""
+    smaller = _undirected(edges).filter(F.col("v") < F.col("u"))
+    least_near = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    linked = smaller.join(least_near, "u")
+    return (
+        linked.filter(F.col("v") != F.col("m"))
+        .select(*_as_edges(F.col("v"), F.col("m")))
+        .unionByName(least_near.select(*_as_edges(F.col("u"), F.col("m"))))
+        .distinct()
+    )
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a centre (smaller end) and a leaf, and every leaf has one edge.
+
+    The rounds keep the components, so a forest of stars then has one star per
+    component, centred on its smallest id.
+    """
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    bad = (
+        roles.groupBy("node")
+        .agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+        .filter((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    )
+    return bad.limit(1).count() == 0
+
+
 def identity_clusters(links: DataFrame) -> DataFrame:
     """Connected components of an undirected id graph; each id's cluster is the
     smallest id (byte-wise) of its component.
 
     ``links`` has columns (a, b); a NULL end only adds the other end as a node.
-    Min-label propagation with pointer jumping: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Labels only decrease, so the rounds stop once no label changes (a few
-    rounds in practice thanks to the jumps); each round is checkpointed, and the
-    change test is a count.
+    The edges are contracted by alternating large-star and small-star rounds
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
+    each round is two aggregates of the smallest neighbour joined back to the
+    edges, keeps every component and shrinks its diameter, so the rounds needed
+    grow with the logarithm of the component size rather than its diameter. The
+    graph ends as one star per component around its smallest id. Each round is
+    checkpointed; a hub id with very many links is reduced by partial
+    aggregates and a skew-split join, never gathered in one task.
     """
     nodes = (
         links.select(F.explode(F.array("a", "b")).alias("node"))
@@ -248,29 +304,10 @@ def identity_clusters(links: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = links.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    edges = _checkpointed(
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
+    edges = _checkpointed(pairs.select(*_as_edges(F.col("a"), F.col("b"))).distinct())
+    while not _is_star_forest(edges):
+        edges = _checkpointed(_small_star(_checkpointed(_large_star(edges))))
+    centre = edges.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
+    return nodes.join(centre, "node", "left").select(
+        F.col("node").alias("id"), F.coalesce("label", "node").alias("cluster_id")
     )
-    labels = _checkpointed(nodes.select("node", F.col("node").alias("label")))
-    while True:
-        from_neighbours = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        spread = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = spread.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")
-        )
-        jumped = _checkpointed(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("id"), F.col("label").alias("cluster_id"))
