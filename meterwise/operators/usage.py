@@ -209,6 +209,48 @@ def monthly_run_rate(priced: DataFrame) -> DataFrame:
     )
 
 
+# The accuracy the run-rate forecasts are expected to reach: within 15% of the
+# revenue that actually follows.
+RUN_RATE_TOLERANCE = 0.15
+
+
+def run_rate_accuracy(run_rate: DataFrame, tolerance: float = RUN_RATE_TOLERANCE) -> DataFrame:
+    """How close each month's annualized run rates came to the next twelve months' revenue.
+
+    ``run_rate`` is ``monthly_run_rate`` output. The actual is the MRR summed over
+    the twelve calendar months after the month, reported only when all twelve
+    are present with an MRR (``months_observed`` says how many are); the errors
+    are (forecast - actual) / actual, and the flags say whether they are within
+    ``tolerance``. Like the run rate itself, the frame runs over one row per
+    month, so its single window partition is bounded by the calendar.
+    """
+    idx = (F.year("month") * 12 + F.month("month")).alias("_idx")
+    ahead = Window.orderBy("_idx").rangeBetween(1, 12)
+    with_actual = run_rate.select("*", idx).select(
+        "month",
+        "simple_arr_forecast",
+        "avg_l90_arr_forecast",
+        F.sum("mrr").over(ahead).alias("_ahead"),
+        F.count("mrr").over(ahead).alias("months_observed"),
+    )
+    actual = F.when(F.col("months_observed") == 12, F.col("_ahead"))
+
+    def error(forecast: str) -> Column:
+        return F.when(actual != 0, (F.col(forecast) - actual) / actual)
+
+    return with_actual.select(
+        "month",
+        "simple_arr_forecast",
+        "avg_l90_arr_forecast",
+        actual.alias("next_12_month_revenue"),
+        "months_observed",
+        error("simple_arr_forecast").alias("simple_relative_error"),
+        error("avg_l90_arr_forecast").alias("avg_l90_relative_error"),
+        (F.abs(error("simple_arr_forecast")) <= F.lit(tolerance)).alias("simple_within_tolerance"),
+        (F.abs(error("avg_l90_arr_forecast")) <= F.lit(tolerance)).alias("avg_l90_within_tolerance"),
+    )
+
+
 def usage_cohort_retention(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Share of each acquisition cohort active again N months after its first active month.
 

@@ -77,6 +77,11 @@ def monthly_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_run_rate(ops.priced_monthly_usage(_billing(spark, data_dir)))
 
 
+def run_rate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's simple and three-month-average ARR forecasts against the revenue of the next twelve months."""
+    return ops.run_rate_accuracy(monthly_run_rate(spark, data_dir))
+
+
 def usage_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each monthly acquisition cohort active again N months later."""
     return ops.usage_cohort_retention(_entity_months(spark, data_dir))
