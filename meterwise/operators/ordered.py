@@ -9,11 +9,13 @@ its predecessor from the last row of the nearest non-empty earlier partition
 when that row has the same key. That lookup has one row per partition, so it is
 bounded by the partition count, not by the data, and is broadcast.
 
-Spark samples the range boundaries each time it plans the exchange, and the
-two uses of it (the rows and the per-partition last rows) prune different
-columns, so they would not share one exchange. The partitioned rows are
-therefore checkpointed once to the shared checkpoint folder: both uses read the
-same partitions, and a lost executor recomputes nothing upstream.
+Spark samples the range boundaries once per exchange, and both uses of the
+partitioned rows (the rows themselves and the per-partition last rows) must
+see the same boundaries. Both read the same columns, so Spark plans one
+exchange and reuses it; where exchange reuse is switched off, the partitioned
+rows are checkpointed to the shared checkpoint folder first instead. A lost
+executor recomputes map output with the same boundaries, which the shuffle
+keeps.
 """
 
 from __future__ import annotations
@@ -54,12 +56,12 @@ def previous_in_order(
         raise ValueError(f"{value!r} must be one of the order columns {list(order)}")
     spark = df.sparkSession
     sort_cols = [key, *order]
-    checkpoint_root(spark)
-    ranged = (
-        df.repartitionByRange(_partition_count(df, partitions), *sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = df.repartitionByRange(_partition_count(df, partitions), *sort_cols).withColumn(
+        _PART, F.spark_partition_id()
     )
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint(eager=True)
 
     # Within one partition: the key's previous row, and whether there is one.
     w = Window.partitionBy(_PART, key).orderBy(*[F.col(c) for c in order], *tie)
@@ -71,7 +73,10 @@ def previous_in_order(
 
     # One row per non-empty partition: its last (key, order) row, shifted to
     # the next non-empty partition.
-    last = ranged.groupBy(_PART).agg(F.max(F.struct(*sort_cols)).alias("_last"))
+    # The struct carries every column so that this use of ``ranged`` reads the
+    # same columns as the rows do and Spark reuses the one sampled exchange.
+    rest = [c for c in df.columns if c not in sort_cols]
+    last = ranged.groupBy(_PART).agg(F.max(F.struct(*sort_cols, *rest)).alias("_last"))
     by_part = Window.orderBy(_PART)
     carried = last.select(
         _PART,

@@ -75,3 +75,14 @@ def test_value_must_be_an_order_column(spark):
     df = spark.createDataFrame(_rows()[:10], "k string, ts timestamp, seq int, i int")
     with pytest.raises(ValueError):
         previous_in_order(df, "k", ["ts"], "i", "prev")
+
+
+def test_one_range_exchange_is_shared(spark):
+    df = spark.createDataFrame(_rows(5), "k string, ts timestamp, seq int, i int")
+    got = previous_in_order(df, "k", ["ts", "seq"], "ts", "prev", tie=[F.col("i")], partitions=8)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    ranges = [line for line in final.splitlines() if "rangepartitioning" in line]
+    assert len(ranges) == 2
+    assert sum("ReusedExchange" in line for line in ranges) == 1
