@@ -109,12 +109,13 @@ def churn_features(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD
     )
 
 
-def churn_propensity(entity_months: DataFrame, score_from: dt.date = SCORE_FROM,
-                     threshold: float = ACTIVE_THRESHOLD, reg_param: float = 0.01) -> DataFrame:
-    """(entity_id, month, churn_probability) for every active entity-month from ``score_from`` on.
+def scored_months(entity_months: DataFrame, score_from: dt.date = SCORE_FROM,
+                  threshold: float = ACTIVE_THRESHOLD, reg_param: float = 0.01) -> DataFrame:
+    """(entity_id, month, churn_probability, label) for every active entity-month from ``score_from`` on.
 
     Trained on the labelled active entity-months before ``score_from``. The fit
     is deterministic (L-BFGS from a zero start), so the same input gives the same scores.
+    ``label`` is null for the last observed month, whose outcome is not known yet.
     """
     feats = churn_features(entity_months, threshold)
     since = F.lit(score_from)
@@ -128,4 +129,44 @@ def churn_propensity(entity_months: DataFrame, score_from: dt.date = SCORE_FROM,
         "entity_id",
         "month",
         vector_to_array(F.col("probability"))[1].alias("churn_probability"),
+        "label",
+    )
+
+
+def churn_propensity(entity_months: DataFrame, score_from: dt.date = SCORE_FROM,
+                     threshold: float = ACTIVE_THRESHOLD, reg_param: float = 0.01) -> DataFrame:
+    """(entity_id, month, churn_probability) for every active entity-month from ``score_from`` on."""
+    return scored_months(entity_months, score_from, threshold, reg_param).select(
+        "entity_id", "month", "churn_probability"
+    )
+
+
+# Calibration bins: [0, 0.1), [0.1, 0.2), ..., [0.9, 1.0]; probability 1.0 falls in the last bin.
+CALIBRATION_BINS = 10
+
+
+def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Observed churn against predicted churn per fixed-width probability bin.
+
+    Takes (churn_probability, label) rows and keeps those with a known outcome.
+    One row per non-empty bin: bounds, scored entity-months, mean predicted
+    probability, observed churn rate and their difference. A grouped aggregate
+    over at most ``bins`` keys, so Spark combines partial sums map-side and the
+    shuffle carries a few rows per task, however the scores are spread.
+    """
+    known = scored.filter(F.col("label").isNotNull() & F.col("churn_probability").isNotNull())
+    b = F.least(F.floor(F.col("churn_probability") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per_bin = known.groupBy(b.alias("probability_bin")).agg(
+        F.count(F.lit(1)).alias("scored_months"),
+        F.avg("churn_probability").alias("mean_churn_probability"),
+        F.avg("label").alias("observed_churn_rate"),
+    )
+    return per_bin.select(
+        "probability_bin",
+        (F.col("probability_bin") / F.lit(bins)).alias("bin_low"),
+        ((F.col("probability_bin") + 1) / F.lit(bins)).alias("bin_high"),
+        "scored_months",
+        "mean_churn_probability",
+        "observed_churn_rate",
+        (F.col("observed_churn_rate") - F.col("mean_churn_probability")).alias("calibration_gap"),
     )

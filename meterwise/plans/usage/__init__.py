@@ -134,6 +134,12 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_propensity(_entity_months(spark, data_dir))
 
 
+def churn_propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well churn propensity is calibrated: per tenth of predicted probability, the
+    scored entity-months whose next month is known and the share of them that churned."""
+    return churn.calibration(churn.scored_months(_entity_months(spark, data_dir)))
+
+
 def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR for the next three months: the trailing year's trend with a 95% prediction interval."""
     return forecast.mrr_forecast(ops.priced_monthly_usage(_billing(spark, data_dir)))
