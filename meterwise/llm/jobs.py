@@ -2,18 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterwise.llm import repetition, simhash
+from meterwise.llm import lines, mixing, packing, repetition, simhash
 from meterwise.sources.tables import read_table
 
 
-def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents: three-word shingles, at most three bits apart."""
-    return simhash.near_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shingle=3, max_bits=3)
+def vocabulary() -> str:
+    """The vocabulary file that sequences are packed with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its lines and those that repeat, exactly or within two edits, a line that appears earlier."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    removed = lines.removed_lines(docs, edits=2, shortest=24)
+    return (
+        docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+        .join(removed, "doc_id", "left")
+        .select("doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed")
+    )
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures and the verdict on every document."""
+    return repetition.judged(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4096 tokens."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return repetition.judged(docs, ["doc_id"])
+    return packing.packed(packing.pieces(docs, vocabulary(), size=4096), size=4096)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as often as a mixture reads it that repeats no source more than 1.5 times."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
+    return mixing.mixed_documents(docs, most_passes=1.5).drop("text")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word shingles, at most three bits apart."""
+    return simhash.near_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shingle=3, max_bits=3)

@@ -14,9 +14,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from meterwise.llm.words import window_hashes, word_hashes, words_of
 
@@ -127,22 +126,31 @@ def measures(text: str | None, limits: Limits) -> tuple:
     return n, total, symbols, dup_lines, repeat_words, base_failed, kept, line_char_share, top_excess, repeated_excess
 
 
-def judged(docs: DataFrame, columns: list[str], limits: Limits = Limits()) -> DataFrame:
-    """The named columns of ``docs`` with the measures and the verdict of each row's ``text``.
+def judged(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each document's measures and verdict: (doc_id, ``COLUMNS``).
 
     ``kept`` is false for texts with too few words, or with more repetition or symbols
-    than ``limits`` allow. ``top_ngram_excess`` and ``repeated_ngram_excess`` are the largest shares
-    as a multiple of their limit. Null, empty and blank texts have no words and are not
-    kept. Repeated rows are each judged alone; a column of ``docs`` that isn't named,
-    whatever its name, is left out.
+    than ``limits`` allow. ``top_ngram_excess`` and ``repeated_ngram_excess`` are the
+    largest shares as a multiple of their limit. Null, empty and blank texts have no words
+    and are not kept. Repeated rows are each judged alone.
     """
     names = [c.split()[0] for c in COLUMNS.split(", ")]
-    picked = docs.select(*columns, *([] if "text" in columns else ["text"]))
-    schema = StructType([picked.schema[c] for c in columns] + StructType.fromDDL(COLUMNS).fields)
 
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = pd.DataFrame([measures(t, limits) for t in frame["text"]], columns=names, index=frame.index)
-            yield pd.concat([frame[columns], found], axis=1)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(zip(*(measures(t.as_py(), limits) for t in batch.column("text")))) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(found, kinds))], ["doc_id", *names])
 
-    return picked.mapInPandas(judge, schema)
+    kinds = [{"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}[c.split()[1]] for c in COLUMNS.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(judge, "doc_id bigint, " + COLUMNS)
+
+
+def kept_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` passes the rules of ``judged``."""
+    kept = [c.split()[0] for c in COLUMNS.split(", ")].index("kept")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([measures(t.as_py(), limits)[kept] for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)

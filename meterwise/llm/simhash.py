@@ -116,3 +116,12 @@ def near_documents(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Data
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("_group")).alias("component_id"),
     )
+
+
+def first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of ``near_documents``: the one with the smallest id.
+
+    Rows without an id stay; rows that repeat an id are one document and stay together.
+    """
+    others = near_documents(docs, shingle, max_bits).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

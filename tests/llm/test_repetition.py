@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from meterwise.llm.repetition import judged
+from meterwise.llm.repetition import judged, kept_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,7 +36,7 @@ def made_up_texts():
 def test_measures_equal_a_direct_count(spark):
     texts = made_up_texts()
     rows = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id bigint, text string, kept boolean")
-    found = {r.doc_id: tuple(r)[1:7] for r in judged(rows, ["doc_id"]).collect()}
+    found = {r.doc_id: tuple(r)[1:7] for r in judged(rows).collect()}
     assert found == {i: direct(t) for i, t in enumerate(texts)}
 
 
@@ -45,6 +45,8 @@ def test_verdict(spark):
     clean = " ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(200))
     phrase = " ".join(clean.split()[:6])
     rows = [(1, clean), (1, clean), (2, clean + f" {phrase}" * 12), (3, None), (4, "too short"), (5, clean.replace(" ", "## "))]
-    found = judged(spark.createDataFrame(rows, "doc_id bigint, text string"), ["doc_id", "text"]).collect()
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id bigint, text string, kept string")
+    found = judged(docs).collect()
     assert sorted((x.doc_id, x.kept) for x in found) == [(1, True), (1, True), (2, False), (3, False), (4, False), (5, False)]
-    assert judged(spark.createDataFrame([], "doc_id bigint, text string"), ["doc_id"]).collect() == []
+    assert kept_documents(docs).collect() == [x for x in docs.collect() if x.doc_id == 1]
+    assert judged(docs.limit(0)).collect() == kept_documents(docs.limit(0)).collect() == []
