@@ -95,12 +95,13 @@ def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -
     size = F.length("line")
     own = F.explode(F.array(*(_segment(F.col("line"), size, i, 0, edits + 1) for i in range(edits + 1))))
     moved = F.explode(F.array(*(_segment(F.col("line"), size - less, i, shift, edits + 1) for less, i, shift in _probes(edits))))
-    index, probes = long.select("line_id", own.alias("key")), long.select("line_id", moved.alias("key"))
-    held = index.groupBy("key").agg(F.count("*").alias("n"), F.min("line_id").alias("one"))
-    meeting = probes.join(held, "key").filter((F.col("n") > 1) | (F.col("one") != F.col("line_id"))).select("key", "line_id", F.lit(False).alias("indexed"))
-    meeting = checkpointed(meeting.distinct())
+    # Everything up to the links is one plan in which each part reads the same columns of
+    # the distinct lines, so that their texts are shuffled once and then shared.
+    index, probes = long.select("line_id", "first", own.alias("key")), long.select("line_id", "first", moved.alias("key"))
+    held = index.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("one"))
+    meeting = probes.join(held, "key").filter((F.col("n") > 1) | (F.col("one") != F.col("first"))).select("key", "line_id", F.lit(False).alias("indexed")).distinct()
     wanted = held.filter("n > 1").select("key").union(meeting.select("key")).distinct()
-    rows = checkpointed(index.join(wanted, "key").select("key", "line_id", F.lit(True).alias("indexed")).union(meeting))
+    rows = index.join(wanted, "key").select("key", "line_id", F.lit(True).alias("indexed")).union(meeting)
     group = ["key", "block_a", "block_b"]
     dealt = block_pairs(rows, ["key"], "line_id", block).join(long, "line_id")
 
