@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import lines, mixing, packing, repetition, simhash
+from meterwise.llm import lines, mixing, packing, private, repetition, shards, simhash
 from meterwise.sources.tables import read_table
 
 
@@ -47,3 +47,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most three bits apart."""
     return simhash.near_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), shingle=3, max_bits=3)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards whose counts differ by one at most, equal texts together."""
+    docs = shards.sized(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return shards.balanced_shards(docs, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return private.personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
