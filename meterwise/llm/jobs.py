@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import lines, mixing, packing, private, repetition, shards, simhash
+from meterwise.llm import lines, mixing, packing, pages, private, repetition, shards, simhash
 from meterwise.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of personal data in every document."""
     return private.personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extracted(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))

@@ -27,18 +27,20 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRACE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_EDGES = "\"'()[]{}<>.,;:!?="
+_EDGES = "\"'()[]{}<>.,;:!?=#*"
 
 # Made-up words and whether they are private: the labelled table that the model is trained on.
+# Numbers as long as a card's that aren't valid ones are order numbers and the like.
 EXAMPLES = {
     True: (
-        "j.doe_77@mail.test anna@post.test 555-0143-8821 0049-30-5550199 (030)5550-1234 5550199321 4111111111111111 "
-        "4111-1111-1111-1111 10.20.30.40 192.168.17.201 kim(at)post.test AKIA2EXAMPLE77KEY90 password=51f0aa97be34c1d2 "
+        "j.doe_77@mail.test anna@post.test 555-0143-8821 0049-30-5550199 (030)5550-1234 5550199321 "
+        "10.20.30.40 192.168.17.201 kim(at)post.test AKIA2EXAMPLE77KEY90 password=51f0aa97be34c1d2 "
         "9f86d081884c7d659a2feaa0c55ad015 token=ab12cd34ef56ab78 DE89370400440532013000 078-05-1120 user83921@host"
     ).split(),
     False: (
         "3 2.0 4.0 12 1999 2024 10% 3rd v1.2 42nd 1,000 12,500 100 7:30 24/7 1990s #12 A4 H2O MP3 x86 50/50 1.5 "
-        "0.25 2.0.1 @ @home 3D 2023-24 $45 16:9 No.5 1st 365 64-bit 12.5% 2/3 1984 007 18th 5G 80 90s 3.14 1914-1918"
+        "0.25 2.0.1 @ @home 3D 2023-24 $45 16:9 No.5 1st 365 64-bit 12.5% 2/3 1984 007 18th 5G 80 90s 3.14 1914-1918 "
+        "4111111111111112 8412000000573391 7000-1234-0000-5678"
     ).split(),
 }
 
@@ -81,7 +83,7 @@ def _features(word: str) -> list[float]:
     """What a word looks like, for the model's own potential of each word."""
     digits = sum("0" <= c <= "9" for c in word)
     letters = sum(c.isalpha() for c in word)
-    return [1.0, min(digits, 12) / 4, digits >= 6, "@" in word[1:-1], digits >= 4 and letters >= 4, min(len(word), 24) / 8, digits < 5 and letters < 3]
+    return [1.0, min(digits, 12) / 4, digits >= 6, "@" in word[1:-1], digits >= 4 and letters >= 4, min(len(word), 24) / 8, digits < 5 and letters < 3, digits > 12 and not letters]
 
 
 @lru_cache(maxsize=1)
