@@ -20,6 +20,8 @@ from meterwise.llm.groups import block_pairs, checkpointed, whole_groups
 
 # A line's place as one number: documents in the order of their ids, then line numbers.
 _PLACE = "decimal(38,0)"
+# Rows of the bitmap that tells which lines' texts are needed; each has 64 bits.
+_SLOTS = 1 << 19
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -80,30 +82,58 @@ def _probes(edits: int) -> list[tuple[int, int, int]]:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """Every line with a word: (doc_id, line_no, line_id, line); none for a null text."""
+    """Every line with a word: (doc_id, line_no, line_id, line); none for a null text.
+
+    The ids are even, which leaves room for a mark.
+    """
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "line_no", F.xxhash64("line").alias("line_id"), "line")
+    return split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "line_no", F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("line_id"), "line")
+
+
+def _meeting(lines: DataFrame, edits: int) -> DataFrame:
+    """(key, line_id, indexed) of every line whose key another line has too.
+
+    A line's keys are computed where it is read, and its copies are reduced to one row of
+    keys before the shuffle; texts don't travel. The rows are held against each other by a
+    semi join, which Spark can split where very many lines share a key.
+    """
+    size = F.length("line")
+    own = [_segment(F.col("line"), size, i, 0, edits + 1) for i in range(edits + 1)]
+    moved = [_segment(F.col("line"), size - less, i, shift, edits + 1) for less, i, shift in _probes(edits)]
+    keys = [k.alias(f"_k{n}") for n, k in enumerate(own + moved)]
+    distinct = lines.select("line_id", *keys).groupBy("line_id").agg(*(F.min(f"_k{n}").alias(f"_k{n}") for n in range(len(keys))))
+    rows = F.explode(F.array(*(F.struct(F.col(f"_k{n}").alias("key"), (F.col("line_id") + int(n <= edits)).alias("marked")) for n in range(len(keys)))))
+    keyed = distinct.select(rows.alias("_row")).select("_row.key", "_row.marked")
+    # Both sides have the same columns, so the rows are shuffled once and read twice.
+    other = keyed.select(F.col("key").alias("_key"), F.col("marked").alias("_other"))
+    line_id, other_id = (F.col(c).bitwiseAND(F.lit(-2)) for c in ("marked", "_other"))
+    met = keyed.join(other, (F.col("key") == F.col("_key")) & (line_id != other_id), "left_semi")
+    return met.groupBy("key", line_id.alias("line_id")).agg(F.max(F.col("marked").bitwiseAND(F.lit(1)) == 1).alias("indexed"))
+
+
+def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """First place and text of the lines with the given ids, and of some others: (line_id, first, line).
+
+    A bitmap over the ids, of the same size for any number of them, is sent to where the
+    lines are read and holds back most of the others before the shuffle.
+    """
+    slot, bit = F.pmod(F.shiftright("line_id", 1), F.lit(_SLOTS)), F.shiftrightunsigned("line_id", 58).cast("int")
+    marks = ids.select(slot.alias("_slot"), bit.alias("_bit")).distinct().groupBy("_slot").agg(F.sum(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    marked = lines.join(F.broadcast(marks), slot == F.col("_slot")).filter(F.getbit("_bits", bit) == 1)  # at most _SLOTS rows
+    return marked.groupBy("line_id").agg(F.min("place").alias("first"), F.min("line").alias("line"))
 
 
 def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -> DataFrame:
     """Ids of distinct lines that are within ``edits`` of another one that appears earlier.
 
-    ``lines`` has distinct (line_id, first, line). Only lines of at least ``shortest``
-    characters are compared, so that few edits leave most of a line unchanged.
+    ``lines`` has (line_id, place, line), copies included. Only lines of at least
+    ``shortest`` characters are compared, so that few edits leave most of a line unchanged.
     """
     long = lines.filter(F.length("line") >= shortest)
-    size = F.length("line")
-    own = F.explode(F.array(*(_segment(F.col("line"), size, i, 0, edits + 1) for i in range(edits + 1))))
-    moved = F.explode(F.array(*(_segment(F.col("line"), size - less, i, shift, edits + 1) for less, i, shift in _probes(edits))))
-    # Everything up to the links is one plan in which each part reads the same columns of
-    # the distinct lines, so that their texts are shuffled once and then shared.
-    index, probes = long.select("line_id", "first", own.alias("key")), long.select("line_id", "first", moved.alias("key"))
-    held = index.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("one"))
-    meeting = probes.join(held, "key").filter((F.col("n") > 1) | (F.col("one") != F.col("first"))).select("key", "line_id", F.lit(False).alias("indexed")).distinct()
-    wanted = held.filter("n > 1").select("key").union(meeting.select("key")).distinct()
-    rows = index.join(wanted, "key").select("key", "line_id", F.lit(True).alias("indexed")).union(meeting)
+    meeting = checkpointed(_meeting(long, edits))
+    texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
     group = ["key", "block_a", "block_b"]
-    dealt = block_pairs(rows, ["key"], "line_id", block).join(long, "line_id")
+    dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in whole_groups(frames, group):
@@ -134,14 +164,13 @@ def removed_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFr
     without an id, has no row. Rows that repeat a ``doc_id`` are taken as one document
     whose equal line numbers are copies of each other.
     """
-    lines = lines_of(docs.filter("doc_id is not null"))
     place = F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")
-    distinct = lines.groupBy("line_id").agg(F.min(place.cast(_PLACE)).alias("first"), F.min("line").alias("line"))
-    near = checkpointed(later_lines(distinct, edits, shortest)).withColumn("near", F.lit(True))
-    firsts = lines.groupBy("line_id").agg(F.min(place.cast(_PLACE)).alias("first"), F.count("*").alias("copies"))
+    lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place.cast(_PLACE))
+    near = checkpointed(later_lines(lines, edits, shortest)).withColumn("near", F.lit(True))
+    firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     going = firsts.join(near, "line_id", "left").filter("copies > 1 or near").select("line_id", "first", "near")
     return (
-        lines.select("doc_id", "line_no", "line_id", place.cast(_PLACE).alias("place"))
+        lines.select("doc_id", "line_no", "line_id", "place")
         .join(going, "line_id")
         .filter(F.col("near") | (F.col("place") != F.col("first")))
         .groupBy("doc_id")
