@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import lines, mixing, packing, pages, private, repetition, shards, simhash
+from meterwise.llm import lines, mixing, packing, pages, passages, private, repetition, shards, simhash, vectors
 from meterwise.sources.tables import read_table
 
 
@@ -27,6 +27,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without the passages of 20 words and more that appear earlier, as a digest."""
+    found = passages.without_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures and the verdict on every document."""
     return repetition.judged(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
@@ -65,3 +71,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extracted(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: equal labels and a cosine of at least 0.98."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]), least_cosine=0.98)
