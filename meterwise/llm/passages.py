@@ -108,7 +108,7 @@ def _anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _places(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one anchor: (anchor, doc_id, at)."""
+    """Runs of windows with one anchor: (_anchor, _doc_id, _at)."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [], [], []
@@ -119,9 +119,9 @@ def _places(docs: DataFrame, window: int) -> DataFrame:
                 for column, values in zip(found, (anchors.view(np.int64), np.full(len(start), doc_id.as_py()), at[: len(start)])):
                     column.append(values)
             columns = [pa.array(np.concatenate([np.empty(0, np.int64), *c])) for c in found]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "at"])
+            yield pa.RecordBatch.from_arrays(columns, ["_anchor", "_doc_id", "_at"])
 
-    return docs.filter("doc_id is not null and text is not null").mapInArrow(places, "anchor bigint, doc_id bigint, at bigint")
+    return docs.filter("doc_id is not null and text is not null").mapInArrow(places, "_anchor bigint, _doc_id bigint, _at bigint")
 
 
 def _listed(column: pa.ListArray) -> Callable[[str], list[np.ndarray]]:
@@ -157,18 +157,28 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
                 codes = word_hashes(words_of(text.as_py()))
                 if often.any():
                     anchors, at = _single_windows(anchors, at, often, window_hashes(codes, window).view(np.int64))
+                order = np.argsort(at)
+                anchors, at = anchors[order], at[order]
                 starts = at >> _START & 0x7FFFFFFF
                 ends = starts + (at & 0xFF) + window - 1
                 short = (codes >> np.uint64(32)).astype("<u4").tobytes()
+                held_to = held = 0  # the end of the windows held back last, and their number
                 for shard, place, a, b in zip(anchors.tolist(), at.tolist(), (4 * starts).tolist(), (4 * ends).tolist()):
                     words = short[a:b]
                     before = sent.get(words)
                     if before is not None and before < (doc_id, place):
+                        count, held_from = place & 0xFF, place >> _START
+                        if held_from == held_to and held + count < 63:
+                            places[-1] += count
+                            held, held_to = held + count, held_to + count
+                            continue
+                        held, held_to = count, held_from + count
                         shard, words = place, None  # any shard will do
                     else:
                         if len(sent) >= _REMEMBERED:
                             sent.clear()
                         sent[words] = doc_id, place
+                        held_to = 0
                     shards.append(shard)
                     docs.append(doc_id)
                     places.append(place)
@@ -243,9 +253,10 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window must be from 9 to 20 words")
     docs = docs.select("doc_id", F.crc32(F.col("text").cast("binary")).bitwiseAND(F.lit(0xFFFFFF)).alias("tag"), "text")
     places = _places(docs, window)
-    other = places.select(*(F.col(c).alias(f"_{c}") for c in places.columns))
-    apart = (F.col("doc_id") != F.col("_doc_id")) | (F.col("at") != F.col("_at"))
-    met = checkpointed(places.join(other, (F.col("anchor") == F.col("_anchor")) & apart, "left_semi"))
+    # Both sides rename the same columns, so the rows are made and shuffled once.
+    places, other = (places.select(*(F.col(f"_{c}").alias(name + c) for c in ("anchor", "doc_id", "at"))) for name in ("", "other_"))
+    apart = (F.col("doc_id") != F.col("other_doc_id")) | (F.col("at") != F.col("other_at"))
+    met = checkpointed(places.join(other, (F.col("anchor") == F.col("other_anchor")) & apart, "left_semi"))
     often = met.groupBy("anchor").count().filter(F.col("count") > _OFTEN).select("anchor", F.lit(True).alias("often"))
     run = F.struct("anchor", "at", F.coalesce("often", F.lit(False)).alias("often"))
     of_text = ["doc_id", F.shiftright("at", _TAG).alias("tag")]
@@ -262,7 +273,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 words = words_of(text.as_py())
                 counts.append(len(words))
                 if len(at):
-                    row, offset = np.nonzero(bits[:, None] >> np.arange(window) & 1)
+                    row, offset = np.nonzero(bits[:, None] >> np.arange(63) & 1)
                     starts = (at[row] >> _START & 0x7FFFFFFF) + offset
                     depth = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
                     words = list(compress(words, (np.cumsum(depth[:-1]) == 0).tolist()))
