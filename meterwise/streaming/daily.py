@@ -1,11 +1,11 @@
 """Day-by-day merges: tables brought up to date one batch of whole UTC days at a time.
 
-Each job records the last day it merged (``state_tables.record_merged_day``)
-after the batch's tables are written, and the next run starts from the day
-after it. The merges are built from associative, idempotent combinations
-(greatest, least), so merging a day twice, or days out of order, leaves the
-same table, and a stop between a table write and the progress mark only makes
-the next run repeat that batch.
+Each job records how many input rows of each day it has merged, after the batch's tables
+are written. The next run merges the days that have more rows by then: new days, and
+earlier ones for which rows arrived late. The merges are built from combinations that
+don't depend on order or repetition (greatest, least), so merging a day twice, or days
+out of order, leaves the same table, and a stop between a table write and the progress
+mark only makes the next run repeat that batch.
 """
 
 from __future__ import annotations
@@ -13,68 +13,54 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import identity as identity_ops
-from meterwise.streaming.state_tables import (
-    key_bucket,
-    last_merged_day,
-    record_merged_day,
-    replace_rows,
-    rewrite_partitions,
-)
+from meterwise.streaming.state_tables import StateTable, latest
 
 
-def _day_batches(days: DataFrame, after: dt.date | None, batch_days: int | None,
-                 batch_rows: int | None) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive (first, last) ranges of whole days covering the days after ``after``.
+def _day_batches(rows_of_day: dict[dt.date, int], batch_days: int | None, batch_rows: int | None) -> list[list[dt.date]]:
+    """The days in order, cut into batches.
 
     A batch ends before it would span more than ``batch_days`` days or hold more
     than ``batch_rows`` rows (a single larger day is a batch on its own), so a
     catch-up over a long backlog runs few batches while every batch stays a
-    bounded amount of work. Only one count per calendar day reaches the driver,
-    never the rows.
+    bounded amount of work.
     """
-    pending = days if after is None else days.filter(F.col("day") > F.lit(after))
-    per_day = pending.groupBy("day").count().orderBy("day").collect()
-    out: list[tuple[dt.date, dt.date]] = []
-    lo = last = None
+    batches: list[list[dt.date]] = []
     held = 0
-    for row in per_day:
-        day, n = row["day"], row["count"]
-        if day is None:
-            continue
-        if lo is not None and (
-            (batch_days is not None and (day - lo).days >= batch_days)
+    for day, n in sorted(rows_of_day.items()):
+        full = not batches or (
+            (batch_days is not None and (day - batches[-1][0]).days >= batch_days)
             or (batch_rows is not None and held + n > batch_rows)
-        ):
-            out.append((lo, last))
-            lo, held = None, 0
-        if lo is None:
-            lo = day
+        )
+        if full:
+            batches.append([])
+            held = 0
+        batches[-1].append(day)
         held += n
-        last = day
-    if lo is not None:
-        out.append((lo, last))
-    return out
+    return batches
 
 
-def run_day_batches(spark: SparkSession, days: DataFrame, state_dir: str, merge: Callable[[Column], None],
+def run_day_batches(spark: SparkSession, days: DataFrame, state_dir: str, merge: Callable[[Column, int], None],
                     batch_days: int | None = 1, through: dt.date | None = None,
                     batch_rows: int | None = None) -> None:
-    """Call ``merge(day_filter)`` for each pending batch of days, recording progress after each.
+    """Call ``merge(day_filter, number)`` for each pending batch of days, recording progress after each.
 
     ``days`` has one column ``day`` with one row per input row; ``through``
-    stops after that day (to merge only what is complete).
+    stops after that day (to merge only what is complete). One count for each
+    calendar day reaches the driver, never the rows.
     """
-    progress = f"{state_dir.rstrip('/')}/_progress"
-    if through is not None:
-        days = days.filter(F.col("day") <= F.lit(through))
-    for lo, hi in _day_batches(days, last_merged_day(spark, progress), batch_days, batch_rows):
-        merge(F.col("day").between(F.lit(lo), F.lit(hi)))
-        record_merged_day(spark, progress, hi)
+    progress = StateTable(spark, f"{state_dir.rstrip('/')}/progress", "day date, rows bigint, batch bigint", latest(["day"]))
+    merged = {r["day"]: r for r in progress.rows().collect()}
+    days = days.filter(F.col("day").isNotNull() if through is None else F.col("day") <= F.lit(through))
+    found = {r["day"]: r["count"] for r in days.groupBy("day").count().collect()}
+    pending = {day: n for day, n in found.items() if day not in merged or merged[day]["rows"] != n}
+    first = 1 + max((r["batch"] for r in merged.values()), default=-1)
+    for number, batch in enumerate(_day_batches(pending, batch_days, batch_rows), first):
+        merge(F.col("day").between(F.lit(batch[0]), F.lit(batch[-1])) & F.col("day").isin(batch), number)
+        progress.add(spark.createDataFrame([(day, pending[day], number) for day in batch], progress.schema), number)
 
 
 # Winner among a subscription's snapshot rows: latest day, then greatest arr,
@@ -84,36 +70,30 @@ CURRENT_STATE_ORDER = ["dt", "arr", "mrr", "subscription_state", "trial_status"]
 
 def _current_rows(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in CURRENT_STATE_ORDER])).alias("_best")
-    return rows.groupBy("account_id", "subscription_id", "bucket").agg(best).select(
-        "account_id",
-        "subscription_id",
-        F.col("_best.dt").alias("dt"),
-        *[F.col(f"_best.{c}").alias(c) for c in CURRENT_STATE_ORDER[1:]],
-        "bucket",
+    return rows.groupBy("account_id", "subscription_id").agg(best).select(
+        "account_id", "subscription_id", *[F.col(f"_best.{c}").alias(c) for c in CURRENT_STATE_ORDER]
     )
 
 
 def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_dir: str,
                                batch_days: int | None = 1, through: dt.date | None = None,
                                batch_rows: int | None = None) -> DataFrame:
-    """Upsert snapshot days into one current-state row per (account_id, subscription_id).
+    """Merge snapshot days into one current-state row per (account_id, subscription_id).
 
-    The table lives in ``<state_dir>/current``, bucketed by the key; each batch
-    reduces its days to one row per subscription (a partial aggregate), and the
-    touched buckets keep, per subscription, the greater of the stored and new row.
+    The table lives in ``<state_dir>/current``. Each batch reduces its days to one row
+    per subscription (a partial aggregate) and appends them; of a subscription's rows
+    the greatest is the current one, whatever the order in which they were merged.
     """
-    table = f"{state_dir.rstrip('/')}/current"
-    rows = snapshots.select(
-        "account_id", "subscription_id", *CURRENT_STATE_ORDER, F.col("dt").alias("day"),
-        key_bucket(["account_id", "subscription_id"]).alias("bucket"),
-    )
+    rows = snapshots.select("account_id", "subscription_id", *CURRENT_STATE_ORDER, F.col("dt").alias("day"))
+    kinds = dict(rows.dtypes)
+    schema = ", ".join(f"{c} {kinds[c]}" for c in ("account_id", "subscription_id", *CURRENT_STATE_ORDER))
+    table = StateTable(spark, f"{state_dir.rstrip('/')}/current", schema, _current_rows)
 
-    def merge(in_batch: Column) -> None:
-        changes = _current_rows(rows.filter(in_batch).drop("day"))
-        rewrite_partitions(changes, table, "bucket", lambda stored, new: _current_rows(stored.unionByName(new)))
+    def merge(in_batch: Column, number: int) -> None:
+        table.add(_current_rows(rows.filter(in_batch)), number)
 
     run_day_batches(spark, rows.select("day"), state_dir, merge, batch_days, through, batch_rows)
-    return spark.read.parquet(table).select(
+    return table.rows().select(
         "account_id", "subscription_id", F.col("dt").alias("latest_dt"), "subscription_state", "trial_status",
         "mrr", "arr",
     )
@@ -122,15 +102,11 @@ def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_
 def _parent_candidates(edges: DataFrame) -> DataFrame:
     """Per alias: its earliest (received_at, parent) link and first-seen time, still mergeable."""
     candidate = F.when(F.col("next_alias").isNotNull(), F.struct("received_at", "next_alias"))
-    return edges.groupBy("alias").agg(
-        F.min(candidate).alias("first_link"), F.min("received_at").alias("first_seen_at")
-    ).withColumn("bucket", key_bucket(["alias"]))
+    return edges.groupBy("alias").agg(F.min(candidate).alias("first_link"), F.min("received_at").alias("first_seen_at"))
 
 
-def _merge_candidates(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("alias", "bucket").agg(
-        F.min("first_link").alias("first_link"), F.min("first_seen_at").alias("first_seen_at")
-    )
+def _merged_candidates(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("alias").agg(F.min("first_link").alias("first_link"), F.min("first_seen_at").alias("first_seen_at"))
 
 
 def alias_map_incremental(spark: SparkSession, sources: list[tuple[DataFrame, str]], state_dir: str,
@@ -139,35 +115,34 @@ def alias_map_incremental(spark: SparkSession, sources: list[tuple[DataFrame, st
     """Keep the alias -> visitor mapping current by merging calls one batch of UTC days at a time.
 
     ``sources`` are the tracked inputs with their child column, as for
-    ``identity.alias_edges``. Each batch folds its edges into the per-alias
-    earliest-parent table ``<state_dir>/parents`` (a least-of merge), then
-    re-resolves the mapping by pointer doubling over that table, which has one
-    row per alias however many calls there were, and upserts only the aliases
-    whose mapping or first-seen time changed into ``<state_dir>/mapping``. A
-    later call can re-parent an alias and so move its descendants; they are
-    among the changed rows.
+    ``identity.alias_edges``. Each batch appends its edges' earliest parents to the
+    table ``<state_dir>/parents``, where the least of an alias's rows counts. When all
+    batches are merged, the mapping is resolved once by pointer doubling over that
+    table, which has one row per alias however many calls there were, and the aliases
+    whose mapping or first-seen time changed are appended to ``<state_dir>/mapping``. A
+    later call can re-parent an alias and so move its descendants; they are among them.
     """
     root = state_dir.rstrip("/")
-    parents_path, mapping_path = f"{root}/parents", f"{root}/mapping"
+    parents = StateTable(
+        spark, f"{root}/parents",
+        "alias string, first_link struct<received_at: timestamp, next_alias: string>, first_seen_at timestamp", _merged_candidates,
+    )
+    mapping = StateTable(spark, f"{root}/mapping", "alias string, mapped_visitor_id string, first_seen_at timestamp, run bigint", latest(["alias"]))
     edges = identity_ops.alias_edges(sources).withColumn("day", F.to_date("received_at"))
 
-    def merge(in_batch: Column) -> None:
-        s = edges.sparkSession
-        rewrite_partitions(_parent_candidates(edges.filter(in_batch)), parents_path, "bucket", _merge_candidates)
-        parents = s.read.parquet(parents_path).select(
-            "alias", F.col("first_link.next_alias").alias("parent"), "first_seen_at"
-        )
-        mapping = identity_ops.resolve_aliases(parents, max_hops).select(
-            "alias", "mapped_visitor_id", "first_seen_at", key_bucket(["alias"]).alias("bucket")
-        )
-        try:
-            stored = s.read.parquet(mapping_path)
-            same = ["alias", "mapped_visitor_id", "first_seen_at"]
-            cond = [mapping[c].eqNullSafe(stored[c]) for c in same]
-            changed = mapping.join(stored, cond[0] & cond[1] & cond[2], "left_anti")
-        except AnalysisException:
-            changed = mapping
-        replace_rows(changed, mapping_path, ["alias"], "bucket")
+    def merge(in_batch: Column, number: int) -> None:
+        parents.add(_parent_candidates(edges.filter(in_batch)), number)
 
     run_day_batches(spark, edges.select("day"), state_dir, merge, batch_days, through, batch_rows)
-    return spark.read.parquet(mapping_path).select("alias", "mapped_visitor_id", "first_seen_at")
+    columns = ["alias", "mapped_visitor_id", "first_seen_at"]
+    stored = mapping.rows()
+    run = (stored.agg(F.max("run")).first()[0] or 0) + 1
+    resolved = identity_ops.resolve_aliases(
+        parents.rows().select("alias", F.col("first_link.next_alias").alias("parent"), "first_seen_at"), max_hops
+    )
+    old = stored.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    same = F.col("alias").eqNullSafe(F.col("_alias"))
+    for c in columns[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    mapping.add(resolved.join(old, same, "left_anti").withColumn("run", F.lit(run)), run)
+    return mapping.rows().select(*columns)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 import meterwise.plans.incremental as incremental
 from meterwise.sources.tables import read_table
-from meterwise.streaming.state_tables import record_merged_day
+from meterwise.streaming.daily import _day_batches, alias_map_incremental, subscription_current_state
+from meterwise.streaming.state_tables import COMPACT_AFTER, StateTable, latest
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 
 SQL_DIR = Path(incremental.__file__).parent
@@ -53,27 +54,63 @@ def test_merging_days_again_changes_nothing(spark, scratch, small_dir, name):
     job = getattr(incremental, name)
     state = os.path.join(scratch, f"{name}-{uuid.uuid4().hex}")
     job(spark, small_dir, state_dir=state, batch_days=None, batch_rows=None).count()
-    # Rewind the progress mark so every day after the first is merged a second time.
-    record_merged_day(spark, f"{state}/_progress", dt.date(1970, 1, 1))
+    # Take the counts of merged rows back, so that every day is merged a second time.
+    progress = StateTable(spark, f"{state}/progress", "day date, rows bigint, batch bigint", latest(["day"]))
+    progress.add(progress.rows().withColumn("rows", F.lit(0)).withColumn("batch", F.lit(50)), 50)
     result = job(spark, small_dir, state_dir=state, batch_days=90, batch_rows=None)
     _, expected = _expected(small_dir, name)
     ok, why = same_rows(rows_of_spark(result), expected)
     assert ok, why
 
 
-def test_batches_are_bounded_by_rows(spark):
-    from meterwise.streaming.daily import _day_batches
-
-    days = spark.createDataFrame(
-        [(dt.date(2024, 1, d),) for d, n in [(1, 3), (2, 3), (3, 1), (5, 9), (6, 1)] for _ in range(n)], "day date"
-    )
-    assert _day_batches(days, None, None, 6) == [
-        (dt.date(2024, 1, 1), dt.date(2024, 1, 2)),
-        (dt.date(2024, 1, 3), dt.date(2024, 1, 3)),
-        (dt.date(2024, 1, 5), dt.date(2024, 1, 5)),
-        (dt.date(2024, 1, 6), dt.date(2024, 1, 6)),
-    ]
-    assert _day_batches(days, dt.date(2024, 1, 2), 2, None) == [
-        (dt.date(2024, 1, 3), dt.date(2024, 1, 3)),
-        (dt.date(2024, 1, 5), dt.date(2024, 1, 6)),
-    ]
+def test_batches_are_bounded_by_rows():
+    day = lambda d: dt.date(2024, 1, d)
+    rows = {day(1): 3, day(2): 3, day(3): 1, day(5): 9, day(6): 1}
+    assert _day_batches(rows, None, 6) == [[day(1), day(2)], [day(3)], [day(5)], [day(6)]]
+    assert _day_batches({d: n for d, n in rows.items() if d > day(2)}, 2, None) == [[day(3)], [day(5), day(6)]]
+
+
+SNAPSHOTS = "dt date, account_id string, subscription_id string, subscription_state string, trial_status string, mrr int, arr int"
+
+
+def test_late_snapshots_are_merged(spark, scratch):
+    """Rows that arrive later for the last merged day, and for an older day, appear after the next run."""
+    state = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+    day = lambda d: dt.date(2024, 1, d)
+    row = lambda d, subscription, arr=1: (day(d), "a", subscription, "active", "paying", 1, arr)
+    run = lambda rows: {r.subscription_id: (r.latest_dt, r.arr) for r in subscription_current_state(
+        spark, spark.createDataFrame(rows, SNAPSHOTS), state, batch_days=2).collect()}
+    first = [row(1, "s1"), row(2, "s1"), row(5, "s2")]
+    assert run(first) == {"s1": (day(2), 1), "s2": (day(5), 1)}
+    late = [row(5, "s3"), row(1, "s4"), row(2, "s1", arr=9), row(1, "s2", arr=9)]
+    assert run(first + late) == {"s1": (day(2), 9), "s2": (day(5), 1), "s3": (day(5), 1), "s4": (day(1), 1)}
+    assert run(first + late) == {"s1": (day(2), 9), "s2": (day(5), 1), "s3": (day(5), 1), "s4": (day(1), 1)}
+
+
+def test_late_alias_calls_are_merged(spark, scratch):
+    state = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+    at = lambda d: dt.datetime(2024, 1, d)
+    run = lambda rows: {r.alias: (r.mapped_visitor_id, r.first_seen_at) for r in alias_map_incremental(
+        spark, [(spark.createDataFrame(rows, "previous_id string, user_id string, received_at timestamp"), "previous_id")], state).collect()}
+    first = [("b", "c", at(3)), ("a", "b", at(5))]
+    assert run(first)["a"] == ("c", at(5))
+    # An earlier call arrives late: b was z's first, and a follows it.
+    found = run([*first, ("b", "z", at(1)), ("e", "a", at(5))])
+    assert (found["a"], found["b"], found["e"]) == (("z", at(5)), ("z", at(1)), ("z", at(5)))
+
+
+def test_state_table_survives_stops_and_compacts(spark, scratch):
+    table = StateTable(spark, os.path.join(scratch, f"state-{uuid.uuid4().hex}"), "k int, v int", latest(["k"]))
+    assert table.rows().collect() == []
+    for version in range(COMPACT_AFTER + 2):
+        table.add(spark.createDataFrame([(version % 5, version), (100, version)], "k int, v int"), version)
+    last = COMPACT_AFTER + 1
+    want = {100: last} | {v % 5: v for v in range(last + 1)}
+    assert {r.k: r.v for r in table.rows().collect()} == want
+    broken = spark.range(100).select(F.col("id").cast("int").alias("k"), F.raise_error(F.lit("stopped")).cast("int").alias("v"))
+    with pytest.raises(Exception, match="stopped"):
+        table.add(broken, last + 1)
+    assert {r.k: r.v for r in table.rows().collect()} == want
+    for _ in range(2):  # the same batch, once more after a stop
+        table.add(spark.createDataFrame([(7, 7)], "k int, v int"), last + 1)
+    assert {r.k: r.v for r in table.rows().collect()} == want | {7: 7}
