@@ -31,8 +31,10 @@ ORGANIC_UNKNOWN_SOURCES = ("google", "yahoo!")
 DIRECT_MEDIUMS = ("direct", "", "invite")
 OTHER_CHANNEL = "(Other)"
 
-# Whole numbers as text: an optional sign and at most 18 digits (fits a bigint).
+# Whole numbers as text: an optional sign and at most 18 digits (fits a bigint). Instants
+# are kept in microseconds, so milliseconds have a smaller range.
 _INTEGER_TEXT = r"^[+-]?[0-9]{1,18}\z"
+_MOST_MILLIS = (2**63 - 1) // 1000
 
 
 def email_domain(email: Column) -> Column:
@@ -47,9 +49,10 @@ def is_freemail(domain: Column, domains: Sequence[str] = FREEMAIL_DOMAINS, prefi
 
 
 def epoch_millis_text_to_timestamp(text: Column) -> Column:
-    """The UTC instant of an epoch-millisecond string; '', NULL and non-integers give NULL."""
+    """The UTC instant of an epoch-millisecond string; '', NULL, non-integers and
+    numbers beyond the range of instants give NULL."""
     whole = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
-    return F.timestamp_millis(whole)
+    return F.timestamp_millis(F.when(F.abs(whole) <= _MOST_MILLIS, whole))
 
 
 def is_bot_agent(agent: Column) -> Column:

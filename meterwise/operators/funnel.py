@@ -46,8 +46,8 @@ def channel_grouping(attribution: DataFrame) -> DataFrame:
     )
 
 
-def weekly_visits(sessions: DataFrame, channels: DataFrame, bots: DataFrame) -> DataFrame:
-    """Distinct (day, Sunday week, channel, visitor) of non-bot website sessions.
+def website_visits(sessions: DataFrame, channels: DataFrame, bots: DataFrame) -> DataFrame:
+    """(day, Sunday week, channel, visitor) of every non-bot website session.
 
     A visitor joins every one of its attribution rows; without one its channel
     is NULL. Sessions with a NULL device id never count.
@@ -61,10 +61,14 @@ def weekly_visits(sessions: DataFrame, channels: DataFrame, bots: DataFrame) ->
         .join(channels.select("blended_user_id", "channel_grouping"), "blended_user_id", "left")
         .select("pageview_date", sunday_week(F.col("pageview_date")).alias("week_start"), "channel_grouping",
                 "blended_user_id")
-        .distinct()
     )
 
 
+def weekly_visits(sessions: DataFrame, channels: DataFrame, bots: DataFrame) -> DataFrame:
+    """The distinct rows of ``website_visits``."""
+    return website_visits(sessions, channels, bots).distinct()
+
+
 def visitor_weeks(visits: DataFrame) -> DataFrame:
     """Distinct (week_start, channel, visitor): the cohort grain of every conversion count."""
     return visits.select("week_start", "channel_grouping", "blended_user_id").distinct()
@@ -76,16 +80,16 @@ def weekly_unique_visitors(visits: DataFrame) -> DataFrame:
     )
 
 
-def approx_weekly_unique_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors; sketches merge map-side, so
-    nothing but one small sketch per group crosses the shuffle."""
+def approx_weekly_unique_visitors(visits: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimate of distinct visitors. ``visits`` may repeat rows: sketches
+    are made where they are read, and only one per group and task is shuffled."""
     return visits.groupBy("week_start", "channel_grouping").agg(
         F.approx_count_distinct("blended_user_id", rsd).alias("approx_unique_users")
     )
 
 
-def contact_lifecycle(contacts: DataFrame) -> DataFrame:
-    """Email domain, freemail flag and the nine stage times of each CRM contact."""
+def contact_lifecycle(contacts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Email domain, freemail flag and the nine stage times of each CRM contact, and columns to ``keep``."""
     domain = email_domain(F.col("email"))
     return contacts.select(
         "contact_id",
@@ -94,6 +98,7 @@ def contact_lifecycle(contacts: DataFrame) -> DataFrame:
         domain.alias("email_domain"),
         is_freemail(domain).alias("is_freemail"),
         *[epoch_millis_text_to_timestamp(F.col(f"{s}_ms")).alias(f"{s}_at") for s in STAGES],
+        *keep,
     )
 
 
@@ -214,40 +219,75 @@ def customer_deal_conversions(
 FUNNEL_KEYS = ["week_start", "channel_grouping"]
 
 
-def funnel_conversion_rates(visits: DataFrame, lifecycle: DataFrame, deals: DataFrame) -> DataFrame:
+def _funnel_marks() -> tuple[dict[str, Column], dict[str, Column]]:
+    """What a contact, and one of its deals, counts for in a week that its visitor came.
+
+    ``deal`` is an entry of the contact's ``deals``.
+    """
+    def reached(stage: str) -> Column:
+        return _since_week(f"{stage}_at") & _since_week("created_at")
+
+    def after_deal(stage: str) -> Column:
+        return reached(stage) & (F.to_date(f"{stage}_at") >= F.to_date("deal.deal_created_at"))
+
+    live = F.col("deal.is_deleted") == F.lit(False)
+    contact = {
+        "leads": reached("lead"),
+        "mqls": reached("mql"),
+        "pqls": reached("pql"),
+        "sql_contacts": reached("sql"),
+        "sql_leads": reached("sql") & F.col("lead_at").isNotNull(),
+        "sql_non_leads": reached("sql") & F.col("lead_at").isNull(),
+    }
+    deal = {
+        "sql_deals": reached("sql") & live,
+        "opps": after_deal("opportunity") & live,
+        "opps_from_sqls": after_deal("opportunity") & live & _since_week("sql_at"),
+        "opps_from_other_pathways": after_deal("opportunity") & live & ~_since_week("sql_at"),
+        "customer_deals": after_deal("customer"),
+        "customer_deals_from_opps": after_deal("customer") & _since_week("opportunity_at"),
+        "customer_deals_from_other_pathways": after_deal("customer") & ~_since_week("opportunity_at"),
+    }
+    return contact, deal
+
+
+def funnel_conversion_rates(visits: DataFrame, contacts: DataFrame) -> DataFrame:
     """The weekly funnel dashboard: visitors, stage and deal conversions, and seven rates.
 
-    Every input is already aggregated to (week, channel), so the left joins are
-    between small tables. A count with no match stays NULL (not 0), and a rate is
-    NULL when its denominator is 0 or NULL. Visitors with no attribution row form
-    the NULL channel, which matches no conversion (a plain, not null-safe, join).
+    ``contacts`` is a contact lifecycle with its ``deals``. Visitors meet their contacts
+    once; each visitor, contact and deal of a week and channel then becomes one row that
+    says what it counts for, and the rows are summed. A count without any match in its
+    group of counts is NULL (not 0), and a rate is NULL when its denominator is 0 or NULL.
+    Visitors with no attribution row form the NULL channel, which has no conversions.
     """
-    stages = (
-        stage_conversions(visits, lifecycle)
-        .groupBy(*FUNNEL_KEYS)
-        .pivot("stage", ["lead", "mql", "pql"])
-        .agg(F.first("contacts"))
-        .select(*FUNNEL_KEYS, F.col("lead").alias("leads"), F.col("mql").alias("mqls"), F.col("pql").alias("pqls"))
+    contact_marks, deal_marks = _funnel_marks()
+    names = [*contact_marks, *deal_marks]
+    people = contacts.filter(F.col("user_id").isNotNull()).withColumn("blended_user_id", F.col("user_id").cast("string"))
+    met = visitor_weeks(visits).join(people, "blended_user_id", "left")
+
+    def marked(kind: str, key: str, marks: dict[str, Column]) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("id"), *(F.coalesce(marks.get(n, F.lit(False)), F.lit(False)).alias(n) for n in names))
+
+    # An entry without a deal stands for the visitor and the contact themselves.
+    deals = F.concat(F.array(F.lit(None)), F.coalesce("deals", F.array()))
+    entries = met.withColumn("deal", F.explode(deals))
+    own = F.array(marked("visitor", "blended_user_id", {}), marked("contact", "contact_id", contact_marks))
+    rows = entries.select(
+        *FUNNEL_KEYS,
+        F.inline(F.when(F.col("deal").isNull(), own).otherwise(F.array(marked("deal", "deal.deal_id", deal_marks)))),
+    ).filter(F.col("id").isNotNull())
+    distinct = rows.groupBy(*FUNNEL_KEYS, "kind", "id").agg(*(F.max(n).alias(n) for n in names))
+    counts = distinct.groupBy(*FUNNEL_KEYS).agg(
+        F.count_if(F.col("kind") == "visitor").alias("unique_users"), *(F.count_if(n).alias(n) for n in names)
+    )
+    whole = {n: n for n in names} | dict.fromkeys(("sql_leads", "sql_non_leads"), "sql_contacts")
+    whole |= dict.fromkeys(("opps_from_sqls", "opps_from_other_pathways"), "opps")
+    whole |= dict.fromkeys(("customer_deals_from_opps", "customer_deals_from_other_pathways"), "customer_deals")
+    base = counts.select(
+        *FUNNEL_KEYS,
+        "unique_users",
+        *(F.when(F.col("channel_grouping").isNotNull() & (F.col(whole[n]) > 0), F.col(n)).alias(n) for n in names),
     )
-    parts = [
-        stages,
-        sales_qualified_conversions(visits, lifecycle),
-        sales_qualified_deals(visits, lifecycle, deals),
-        opportunity_conversions(visits, lifecycle, deals).select(*FUNNEL_KEYS, "opps_from_sqls", "opps_from_other_pathways"),
-        customer_deal_conversions(visits, lifecycle, deals).select(
-            *FUNNEL_KEYS,
-            F.col("from_opp_stage").alias("customer_deals_from_opps"),
-            F.col("from_other_pathways").alias("customer_deals_from_other_pathways"),
-        ),
-    ]
-    base = weekly_unique_visitors(visits)
-    for i, p in enumerate(parts):
-        # Every part derives from the same visits, so its keys are renamed first:
-        # otherwise Spark cannot tell the two sides' key columns apart.
-        renamed = p.select(*[F.col(c).alias(f"_k{i}_{c}") for c in FUNNEL_KEYS], *[c for c in p.columns if c not in FUNNEL_KEYS])
-        base = base.join(renamed, [base[c] == renamed[f"_k{i}_{c}"] for c in FUNNEL_KEYS], "left").drop(
-            *[f"_k{i}_{c}" for c in FUNNEL_KEYS]
-        )
 
     def rate(num: str, den: str) -> Column:
         return F.try_divide(F.col(num).cast("double"), F.nullif(F.col(den), F.lit(0)).cast("double"))

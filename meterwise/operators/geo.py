@@ -26,7 +26,6 @@ from meterwise.functions.ip import (
     ipv4_number,
     ipv4_prefix16,
 )
-from meterwise.operators.lookups import bounded_broadcast
 
 LOCATION_COLUMNS = ["country_code", "region", "city", "latitude", "longitude"]
 
@@ -59,7 +58,7 @@ def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "context_ip") -> D
     """
     number = ipv4_number(F.col(ip_col))
     parsed = df.withColumn("_number", number).withColumn("_block", ipv4_prefix16(F.col("_number")))
-    lookup = bounded_broadcast(ranges_by_block(ranges))
+    lookup = ranges_by_block(ranges)
     cond = (
         (parsed["_block"] == lookup["_block"])
         & (parsed["_number"] >= lookup["ip_start"])
@@ -92,7 +91,7 @@ def country_weekly_visitors(located: DataFrame) -> DataFrame:
     )
 
 
-def approx_country_weekly_visitors(located: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_country_weekly_visitors(located: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Like ``country_weekly_visitors`` with a HyperLogLog++ device count: fixed memory per
     group, and the partial sketches merge before the shuffle."""
     return (

@@ -11,11 +11,9 @@ bounded by the partition count, not by the data, and is broadcast.
 
 Spark samples the range boundaries once per exchange, and both uses of the
 partitioned rows (the rows themselves and the per-partition last rows) must
-see the same boundaries. Both read the same columns, so Spark plans one
-exchange and reuses it; where exchange reuse is switched off, the partitioned
-rows are checkpointed to the shared checkpoint folder first instead. A lost
-executor recomputes map output with the same boundaries, which the shuffle
-keeps.
+see the same boundaries. Spark plans two exchanges when later steps need
+different columns of the two, so the partitioned rows are written once to the
+shared checkpoint folder and both uses read them there.
 """
 
 from __future__ import annotations
@@ -59,9 +57,8 @@ def previous_in_order(
     ranged = df.repartitionByRange(_partition_count(df, partitions), *sort_cols).withColumn(
         _PART, F.spark_partition_id()
     )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        checkpoint_root(spark)
-        ranged = ranged.checkpoint(eager=True)
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
 
     # Within one partition: the key's previous row, and whether there is one.
     w = Window.partitionBy(_PART, key).orderBy(*[F.col(c) for c in order], *tie)
@@ -73,10 +70,7 @@ def previous_in_order(
 
     # One row per non-empty partition: its last (key, order) row, shifted to
     # the next non-empty partition.
-    # The struct carries every column so that this use of ``ranged`` reads the
-    # same columns as the rows do and Spark reuses the one sampled exchange.
-    rest = [c for c in df.columns if c not in sort_cols]
-    last = ranged.groupBy(_PART).agg(F.max(F.struct(*sort_cols, *rest)).alias("_last"))
+    last = ranged.groupBy(_PART).agg(F.max(F.struct(*sort_cols)).alias("_last"))
     by_part = Window.orderBy(_PART)
     carried = last.select(
         _PART,

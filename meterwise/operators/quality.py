@@ -24,6 +24,8 @@ NULL_TOTAL = "null_total"
 MISSING_SKU = "missing_sku"
 REPEATED = "repeated"
 
+CLEAN, QUARANTINE = "clean", "quarantine"
+
 SKU_PARTS = ("usage_compute", "usage_storage", "usage_backup", "usage_transfer")
 QUARANTINE_COLUMNS = ("timestamp_hour", "organization_id", "account_id", "recorded_at")
 
@@ -49,18 +51,15 @@ def classify_meter_rows(usage: DataFrame) -> DataFrame:
     )
 
 
-def clean_meter_rows(classified: DataFrame) -> DataFrame:
-    """The usable rows, each once, with its ``usage_month`` (the UTC month of the hour)."""
-    columns = [c for c in classified.columns if c not in ("usage_month", "copies", "reason")]
-    return classified.filter(F.col("reason").isNull()).select(*columns, "usage_month")
-
+def sorted_meter_rows(classified: DataFrame) -> DataFrame:
+    """One row per input row, with its ``outcome`` ('clean' or 'quarantine') and ``reason``.
 
-def quarantined_meter_rows(classified: DataFrame) -> DataFrame:
-    """One row per rejected input row: every copy of an unusable row, and every
-    copy beyond the first of a usable one, each with its reason."""
+    A usable row is clean once and its further copies are quarantined; every copy of an
+    unusable row is quarantined.
+    """
     rejected = F.when(F.col("reason").isNotNull(), F.col("copies")).otherwise(F.col("copies") - 1)
-    reason = F.coalesce(F.col("reason"), F.lit(REPEATED))
-    return (
-        classified.filter(F.col("reason").isNotNull() | (F.col("copies") > 1))
-        .select(*QUARANTINE_COLUMNS, F.explode(F.array_repeat(reason, rejected.cast("int"))).alias("reason"))
-    )
+    rejections = F.array_repeat(F.coalesce(F.col("reason"), F.lit(REPEATED)), rejected.cast("int"))
+    usable = F.when(F.col("reason").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>"))
+    columns = [c for c in classified.columns if c not in ("copies", "reason")]
+    rows = classified.select(*columns, F.explode(F.concat(usable, rejections)).alias("reason"))
+    return rows.withColumn("outcome", F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE))

@@ -53,23 +53,27 @@ def first_customer_period(qualifying: DataFrame) -> DataFrame:
     return qualifying.groupBy("entity_id").agg(F.min("month").alias("first_customer_month"))
 
 
-def usage_calendar(entity_months: DataFrame) -> DataFrame:
-    """Every month from the earliest to the latest usage month."""
-    return month_calendar(entity_months, "month")
+def with_missing_months(counts: DataFrame) -> DataFrame:
+    """``counts`` (one row per month) with a row of zeros for each month between that has none.
+
+    Each row is followed by the months up to the next one, so the counts are read once.
+    The window holds one row per month, whatever the data size.
+    """
+    names = [c for c in counts.columns if c != "month"]
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = F.explode(F.sequence("month", until, F.expr("interval 1 month")))
+    return (
+        counts.filter(F.col("month").isNotNull())
+        .select(F.col("month").alias("_counted"), months.alias("_month"), *names)
+        .select(F.col("_month").alias("month"), *[F.when(F.col("_month") == F.col("_counted"), F.col(c)).otherwise(0).cast("bigint").alias(c) for c in names])
+    )
 
 
 def monthly_active_customers(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Active entities per calendar month, 0 for months without any (not cumulative)."""
-    active = (
-        qualifying_entity_months(entity_months, threshold)
-        .groupBy("month")
-        .agg(F.count("*").alias("active_customers"))
-    )
-    calendar = usage_calendar(entity_months)
-    # The calendar has one row per month; the counts at most one row per month.
-    return calendar.join(F.broadcast(active), "month", "left").select(
-        "month", F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers")
-    )
+    active = F.count_if(F.col("usage_total") >= F.lit(threshold))
+    return with_missing_months(entity_months.groupBy("month").agg(active.alias("active_customers")))
 
 
 def _ge(x: Column, t: float) -> Column:
@@ -150,10 +154,7 @@ def customer_acquisition_history(entity_months: DataFrame, threshold: float = AC
         F.count_if(F.col("is_customer_churn_period")).alias("churning_customers"),
         F.count_if(F.col("is_customer_soft_churn_period")).alias("soft_churning_customers"),
     )
-    names = ["active_customers", "net_new_customers", "churning_customers", "soft_churning_customers"]
-    return usage_calendar(entity_months).join(F.broadcast(counts), "month", "left").select(
-        "month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-    )
+    return with_missing_months(counts)
 
 
 def usage_by_billing_status(usage: DataFrame, revenue_statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
@@ -254,38 +255,35 @@ def run_rate_accuracy(run_rate: DataFrame, tolerance: float = RUN_RATE_TOLERANCE
 def usage_cohort_retention(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Share of each acquisition cohort active again N months after its first active month.
 
-    Cohort sizes and the (cohort, offset) grid are tiny (months x months); the
-    only large step is the join of active entity-months to their entity's
-    cohort, a shuffle join on entity_id.
+    An entity's cohort is taken over its own months, so the entity-months are read once;
+    everything after that runs on one row per cohort and month. Months in which no entity
+    of a cohort has usage count 0.
     """
-    active = qualifying_entity_months(entity_months, threshold).select("entity_id", "month")
-    cohorts = first_customer_period(active)
-    sizes = cohorts.groupBy(F.col("first_customer_month").alias("cohort_month")).agg(
-        F.count("*").alias("cohort_size")
+    active = F.col("usage_total") >= F.lit(threshold)
+    cohort = F.min(F.when(active, F.col("month"))).over(Window.partitionBy("entity_id"))
+    counts = (
+        entity_months.select("month", active.alias("_active"), cohort.alias("cohort_month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count_if("_active").alias("active_entities"))
+        .withColumn("_last", F.max("month").over(Window.partitionBy(F.lit(1))))
+        .filter(F.col("month") >= F.col("cohort_month"))
     )
-    last_month = entity_months.agg(F.max("month")).scalar()
-    grid = sizes.select(
+    in_cohort = Window.partitionBy("cohort_month").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_cohort), -1), F.col("_last"))
+    months = counts.select(
         "cohort_month",
-        "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int"))).alias(
-            "months_since"
-        ),
-    )
-    returning = (
-        active.join(cohorts, "entity_id")
-        .select(
-            F.col("first_customer_month").alias("cohort_month"),
-            F.months_between("month", "first_customer_month").cast("int").alias("months_since"),
-        )
-        .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_entities"))
-    )
-    return grid.join(returning, ["cohort_month", "months_since"], "left").select(
+        "month",
+        "active_entities",
+        F.first("active_entities").over(in_cohort).cast("bigint").alias("cohort_size"),
+        until.alias("_until"),
+    ).withColumn("_month", F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))))
+    again = F.when(F.col("_month") == F.col("month"), F.col("active_entities")).otherwise(0).cast("bigint")
+    return months.select(
         "cohort_month",
-        "months_since",
-        F.col("cohort_size").cast("bigint").alias("cohort_size"),
-        F.coalesce("active_entities", F.lit(0)).cast("bigint").alias("active_entities"),
-        (F.coalesce("active_entities", F.lit(0)) / F.col("cohort_size")).alias("retention_rate"),
+        F.months_between("_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        again.alias("active_entities"),
+        (again / F.col("cohort_size")).alias("retention_rate"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.operators import funnel as ops
@@ -22,12 +24,12 @@ def _channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.channel_grouping(attribution)
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _visits(spark: SparkSession, data_dir: str, visits: Callable[..., DataFrame] = ops.weekly_visits) -> DataFrame:
     use_utc(spark)
     sessions = read_table(
         spark, data_dir, "web_sessions", ["session_start_tstamp", "blended_user_id", "anonymous_id", "first_event"]
     )
-    return ops.weekly_visits(sessions, _channels(spark, data_dir), _bots(spark, data_dir))
+    return visits(sessions, _channels(spark, data_dir), _bots(spark, data_dir))
 
 
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def weekly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct non-bot visitors per Sunday week and channel, for large dashboards."""
-    return ops.approx_weekly_unique_visitors(_visits(spark, data_dir))
+    return ops.approx_weekly_unique_visitors(_visits(spark, data_dir, ops.website_visits))
 
 
 def contact_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +105,9 @@ def customer_deal_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.customer_deal_conversions(_visits(spark, data_dir), _lifecycle(spark, data_dir), _deals(spark, data_dir))
 
 
-def funnel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly marketing funnel dashboard per channel."""
-    return ops.funnel_conversion_rates(_visits(spark, data_dir), _lifecycle(spark, data_dir), _deals(spark, data_dir))
+def funnel_conversion_rates(spark: SparkSession, data_dir: str, freemail: tuple[bool, ...] = (True, False)) -> DataFrame:
+    """The weekly marketing funnel dashboard per channel, over contacts whose freemail
+    flag is among the selected values (all by default)."""
+    columns = ["contact_id", "created_at", "email", "user_id", *STAGE_TEXT, "deals"]
+    contacts = ops.contact_lifecycle(read_table(spark, data_dir, "crm_contacts", columns), keep=["deals"])
+    return ops.funnel_conversion_rates(_visits(spark, data_dir), ops.filter_contacts(contacts, freemail))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meterwise.operators import churn, forecast, quality
 from meterwise.operators import usage as ops
@@ -100,32 +100,23 @@ class QuarantineMismatch(RuntimeError):
 def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw meter rows and split them into a clean and a quarantine table.
 
-    Usable rows go, each once, to ``<out_dir>/clean``, partitioned by
-    ``usage_month`` so that monthly reports read only their months; rejected
-    rows go with their reason to ``<out_dir>/quarantine``. The run fails if
-    clean plus rejected rows differ from the input rows. ``out_dir`` defaults to
-    a fresh folder under the session's checkpoint root. Returns the quarantine
-    table.
+    Both are written in one pass, as partitions of ``out_dir``: usable rows go, each once,
+    to ``outcome=clean`` and rejected rows, with their reason, to ``outcome=quarantine``,
+    each by ``usage_month`` so that monthly reports read only their months. The run fails
+    if the rows written differ in number from the input rows. ``out_dir`` defaults to a
+    fresh folder under the session's checkpoint root. Returns the quarantine table.
     """
     use_utc(spark)
     folder = (out_dir or run_folder(spark, "usage_quarantine")).rstrip("/")
     raw = read_table(spark, data_dir, "usage_hours")
-    # Both tables come from the same classification; keep it for the second write
-    # (lost blocks are recomputed from the raw table).
-    classified = quality.classify_meter_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quality.clean_meter_rows(classified).write.mode("overwrite").partitionBy("usage_month").parquet(
-            f"{folder}/clean"
-        )
-        quality.quarantined_meter_rows(classified).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    finally:
-        classified.unpersist()
-    clean = spark.read.parquet(f"{folder}/clean")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    totals = [raw.count(), clean.count(), quarantine.count()]
-    if totals[0] != totals[1] + totals[2]:
-        raise QuarantineMismatch(f"{totals[0]} input rows but {totals[1]} clean and {totals[2]} quarantined")
-    return quarantine
+    counted = Observation()
+    rows = quality.sorted_meter_rows(quality.classify_meter_rows(raw)).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("errorifexists").partitionBy("outcome", "usage_month").parquet(folder)
+    written, given = counted.get["rows"], raw.count()
+    if written != given:
+        raise QuarantineMismatch(f"{given} input rows but {written} clean and quarantined")
+    tables = spark.read.schema(rows.schema).parquet(folder)
+    return tables.filter(F.col("outcome") == quality.QUARANTINE).select(*quality.QUARANTINE_COLUMNS, "reason")
 
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
