@@ -309,32 +309,31 @@ def crm_parent_accounts(accounts: DataFrame, crm_accounts: DataFrame, fallback:
 
     ``accounts`` has (account_id, crm_account_id); ``crm_accounts`` has
     (crm_account_id, name, parent_account_id, parent_link, is_deleted). CRM ids
-    match on their first 15 characters (short and long forms of one id). A NULL
+    match on their first 15 characters (short and long forms of one id). A record counts
+    as undeleted only when its flag says so, not when it has none. A NULL
     parent id falls back to the id written after the host in the parent link
-    (``fallback='link'``) or to the CRM account's own id (``'account_id'``).
+    (``fallback='link'``) or to the application account's own id (``'account_id'``).
     """
-    live = crm_accounts.filter(F.coalesce(F.col("is_deleted"), F.lit(False)) == F.lit(False))
+    live = crm_accounts.filter(F.col("is_deleted") == F.lit(False))
     link_id = F.regexp_extract(F.col("parent_link"), r"https?://[^/\s\"']+/([A-Za-z0-9]{15,18})", 1)
-    if fallback == "link":
-        parent_key = F.coalesce(F.col("parent_account_id"), F.when(link_id != "", link_id))
-    elif fallback == "account_id":
-        parent_key = F.coalesce(F.col("parent_account_id"), F.col("crm_account_id"))
-    else:
+    fallbacks = {"link": F.when(link_id != "", link_id), "account_id": F.col("account_id").cast("string")}
+    if fallback not in fallbacks:
         raise ValueError("fallback must be 'link' or 'account_id'")
     crm = live.select(
         F.left("crm_account_id", F.lit(15)).alias("_crm15"),
         "crm_account_id",
         F.col("name").alias("crm_account_name"),
-        F.left(parent_key, F.lit(15)).alias("_parent15"),
+        "parent_account_id",
+        "parent_link",
     )
     parents = live.select(
         F.left("crm_account_id", F.lit(15)).alias("_parent15"),
         F.col("crm_account_id").alias("parent_crm_account_id"),
         F.col("name").alias("parent_account_name"),
     )
-    linked = accounts.withColumn("_crm15", F.left("crm_account_id", F.lit(15))).drop("crm_account_id")
+    linked = accounts.select("account_id", F.left("crm_account_id", F.lit(15)).alias("_crm15")).join(crm, "_crm15", "left")
     return (
-        linked.join(crm, "_crm15", "left")
+        linked.withColumn("_parent15", F.left(F.coalesce("parent_account_id", fallbacks[fallback]), F.lit(15)))
         .join(parents, "_parent15", "left")
         .select("account_id", "crm_account_id", "crm_account_name", "parent_crm_account_id", "parent_account_name")
     )
@@ -380,12 +379,15 @@ def session_facts(
     study_sessions: DataFrame,
     videos: DataFrame,
     as_of: dt.datetime,
-    schedules: DataFrame | None = None,
+    schedules: DataFrame,
+    app_accounts: DataFrame,
+    crm_accounts: DataFrame,
     one_row_per_session: bool = False,
 ) -> DataFrame:
     """The session facts table: furthest-step events with session totals, adjusted cost
     and hold, the event's account and workspace, the application's session, study and
-    account, the newest recording and, when given, the study schedule.
+    account, the newest recording, the study's schedule, and the undeleted application
+    account of the event's account with its CRM account and top parent.
 
     ``as_of`` stamps the load time so reruns are comparable. With
     ``one_row_per_session`` only the latest furthest-step event of each session
@@ -417,14 +419,20 @@ def session_facts(
         .join(sessions, "session_uuid", "left")
         .join(newest_video, "session_id", "left")
     )
-    if schedules is not None:
-        facts = facts.join(
-            latest_study_schedule(schedules).groupBy("study_id").agg(F.max("study_duration").alias("study_duration")),
-            "study_id",
-            "left",
-        )
-    else:
-        facts = facts.withColumn("study_duration", F.lit(None).cast("string"))
+    planned = latest_study_schedule(schedules).groupBy("study_id").agg(F.max("study_duration").alias("study_duration"))
+    # Accounts are few next to events; if several share an id, the one with the smallest key counts.
+    live = app_accounts.filter(F.col("is_deleted") == F.lit(False))
+    crm_names = crm_parent_accounts(live, crm_accounts).groupBy("account_id").agg(
+        F.min(F.struct("crm_account_id", "crm_account_name", "parent_crm_account_id", "parent_account_name")).alias("_crm")
+    )
+    customers = (
+        live.select("account_uuid", "account_id", F.col("name").alias("account_name"))
+        .join(crm_names, "account_id", "left")
+        .groupBy("account_uuid")
+        .agg(F.min(F.struct("account_id", "account_name", "_crm")).alias("_customer"))
+        .select("account_uuid", "_customer.account_name", "_customer._crm.*")
+    )
+    facts = facts.join(planned, "study_id", "left").join(customers, "account_uuid", "left")
     if one_row_per_session:
         # The latest event (then greatest event id; NULLs lowest) per session,
         # as one partial aggregate rather than a ranking window over the session.
@@ -436,7 +444,8 @@ def session_facts(
         "current_session_state", "session_duration", "reconciled_point_cost", "reconciled_point_hold",
         "total_refunded_points", "adjusted_point_cost", "adjusted_point_hold", "session_id", "study_id",
         "app_account_id", "reference_id", "app_session_state", "app_session_created_at", "video_duration_sec",
-        "video_length", "study_duration", F.col("study_id").isNotNull().alias("study_found"),
+        "video_length", "study_duration", "account_name", "crm_account_id", "crm_account_name", "parent_crm_account_id",
+        "parent_account_name", F.col("study_id").isNotNull().alias("study_found"),
         F.lit(as_of).alias("loaded_at"),
     )
 

@@ -1,10 +1,15 @@
-"""Session ledger jobs over ``ledger_events`` and ``study_sessions``."""
+"""Session ledger jobs over ``ledger_events`` and ``study_sessions``.
+
+``session_reconcile`` stores the reconciled ledger as a table. The jobs after it read that
+table when its name is given as ``table``, and so don't reconcile the ledger again.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterwise.operators import ledger as ops
 from meterwise.session import use_utc
@@ -31,7 +36,10 @@ def _states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reconciled(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The reconciled ledger: the stored ``table`` when one is named, else made from the raw tables."""
+    if table is not None:
+        return spark.table(table)
     return ops.session_reconcile(_ledger(spark, data_dir), _states(spark, data_dir))
 
 
@@ -58,19 +66,19 @@ def session_reconcile(spark: SparkSession, data_dir: str, table: str = RECONCILE
     return spark.table(table)
 
 
-def session_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_lifecycle(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Each reconciled event with its session's furthest step, state, totals and milestones."""
-    return ops.session_lifecycle(_reconciled(spark, data_dir))
+    return ops.session_lifecycle(_reconciled(spark, data_dir, table))
 
 
-def session_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_settlement(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Reconciled events at each session's furthest step with totals and adjusted cost and hold."""
-    return ops.session_settlement(_reconciled(spark, data_dir))
+    return ops.session_settlement(_reconciled(spark, data_dir, table))
 
 
-def session_credit_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_credit_states(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Each session's credits: consumed, in flight, refunded or relaunchable."""
-    return ops.session_credit_states(_reconciled(spark, data_dir))
+    return ops.session_credit_states(_reconciled(spark, data_dir, table))
 
 
 def latest_session_video(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,23 +87,38 @@ def latest_session_video(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_facts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                  one_row_per_session: bool = False) -> DataFrame:
+                  one_row_per_session: bool = False, table: str | None = None) -> DataFrame:
     """The session facts table: furthest-step events enriched with the session, study,
-    account and recording lookups the tables hold; optionally only each session's
-    latest furthest-step event."""
+    account, CRM, schedule and recording lookups the tables hold; optionally only each
+    session's latest furthest-step event."""
     use_utc(spark)
     sessions = read_table(spark, data_dir, "study_sessions", [*SESSION_COLUMNS, "recordings"])
     stamp = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return ops.session_facts(
-        _reconciled(spark, data_dir),
+        _reconciled(spark, data_dir, table),
         read_table(spark, data_dir, "ledger_events", ["event_uuid", "account_uuid"]),
         sessions.drop("recordings"),
         ops.latest_session_video(sessions.select("session_id", "recordings")),
         stamp,
+        read_table(spark, data_dir, "study_schedules"),
+        read_table(spark, data_dir, "app_accounts"),
+        read_table(spark, data_dir, "crm_accounts"),
         one_row_per_session=one_row_per_session,
     )
 
 
+def latest_study_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest-id undeleted schedule of each study, labelled with its minutes."""
+    return ops.latest_study_schedule(read_table(spark, data_dir, "study_schedules"))
+
+
+def crm_parent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undeleted application accounts with their CRM account and its top parent."""
+    accounts = read_table(spark, data_dir, "app_accounts", ["account_id", "crm_account_id", "is_deleted"])
+    live = accounts.filter(F.col("is_deleted") == F.lit(False))
+    return ops.crm_parent_accounts(live, read_table(spark, data_dir, "crm_accounts"))
+
+
 def current_subscriptions(spark: SparkSession, data_dir: str, view: str = CURRENT_SUBSCRIPTIONS_VIEW) -> DataFrame:
     """Each account's current subscription, published as a view for reporting."""
     use_utc(spark)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # CSV settings shared by writers and readers so that an export reads back as
 # written: a header row, text kept with its spaces, NULL written as \N (the
 # usual marker, so that an empty string stays an empty string), and quoted
-# line breaks.
+# line breaks. A text that looks like the marker gets one more backslash.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -23,7 +24,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     ``path`` must be a new folder; an existing one is an error rather than
     something to overwrite.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    texts = {c: F.when(F.col(f"`{c}`").rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(texts).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def append_json(df: DataFrame, path: str) -> None:

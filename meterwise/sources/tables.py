@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -38,4 +39,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row, using an explicit schema (no inference pass)."""
     from meterwise.sources.sinks import CSV_OPTIONS
 
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, mode="PERMISSIVE")
+    df = spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, mode="PERMISSIVE")
+    marked = r"^\\(\\+N)\z"  # a text that looks like the marker of NULL
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), marked, "$1") for c, kind in df.dtypes if kind == "string"})

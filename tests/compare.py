@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "usage_hours subscription_snapshots product_events web_page_views alias_calls web_sessions "
-    "visitor_attribution crm_contacts ledger_events study_sessions credit_orders ip_ranges"
+    "visitor_attribution crm_contacts ledger_events study_sessions credit_orders study_schedules crm_accounts app_accounts ip_ranges"
 ).split()
 
 

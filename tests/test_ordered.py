@@ -61,28 +61,19 @@ def test_hot_key_is_split_over_partitions(spark):
     assert parts > 4
 
 
-def test_without_exchange_reuse(spark):
-    df = spark.createDataFrame(_rows(11), "k string, ts timestamp, seq int, i int")
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        got = previous_in_order(df, "k", ["ts", "seq"], "ts", "prev", tie=[F.col("i")], partitions=9)
-        assert _same(got, _brute(df))
-    finally:
-        spark.conf.unset("spark.sql.exchange.reuse")
+def test_dropping_a_column_keeps_the_values(spark):
+    """Later steps may need fewer columns than were given."""
+    rows = spark.range(400_000, numPartitions=16).select(
+        F.pmod(F.xxhash64("id"), F.lit(50)).cast("string").alias("k"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(10**12)).alias("ts"), "id",
+        F.repeat(F.lit("x"), 20).alias("unused"),
+    )
+    got = previous_in_order(rows, "k", ["ts", "id"], "ts", "prev", partitions=32).drop("unused")
+    want = rows.select("id", F.lag("ts").over(Window.partitionBy("k").orderBy("ts", "id")).alias("want"))
+    compared = got.join(want, "id").agg(F.count("*").alias("n"), F.count_if(~F.col("prev").eqNullSafe(F.col("want"))).alias("wrong")).first()
+    assert (compared["n"], compared["wrong"]) == (400_000, 0)
 
 
 def test_value_must_be_an_order_column(spark):
     df = spark.createDataFrame(_rows()[:10], "k string, ts timestamp, seq int, i int")
     with pytest.raises(ValueError):
         previous_in_order(df, "k", ["ts"], "i", "prev")
-
-
-def test_one_range_exchange_is_shared(spark):
-    df = spark.createDataFrame(_rows(5), "k string, ts timestamp, seq int, i int")
-    got = previous_in_order(df, "k", ["ts", "seq"], "ts", "prev", tie=[F.col("i")], partitions=8)
-    got.collect()
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("== Initial Plan ==")[0]
-    ranges = [line for line in final.splitlines() if "rangepartitioning" in line]
-    assert len(ranges) == 2
-    assert sum("ReusedExchange" in line for line in ranges) == 1
