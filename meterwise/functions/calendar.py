@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,21 @@ def month_calendar(df: DataFrame, month_col: str, name: str = "month") -> DataFr
     return bounds.select(
         F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))).alias(name)
     )
+
+
+def with_missing_months(counts: DataFrame) -> DataFrame:
+    """``counts`` (one row per month) with a row of zeros for each month between that has none.
+
+    Each row is followed by the months up to the next one, so the counts are read once.
+    The window holds one row per month, whatever the data size.
+    """
+    kinds = {c: kind for c, kind in counts.dtypes if c != "month"}
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = F.explode(F.sequence("month", "_until", F.expr("interval 1 month")))
+    return (
+        counts.filter(F.col("month").isNotNull())
+        .withColumn("_until", until)
+        .select(F.col("month").alias("_counted"), months.alias("_month"), *kinds)
+        .select(F.col("_month").alias("month"), *[F.when(F.col("_month") == F.col("_counted"), F.col(c)).otherwise(0).cast(kind).alias(c) for c, kind in kinds.items()])
+    )

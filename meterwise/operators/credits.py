@@ -150,3 +150,24 @@ def monthly_credit_accounting(
         F.sum("_credits").cast(TOTAL).alias("credits_used"),
         F.sum("_invoiced").cast(TOTAL).alias("invoiced_credits"),
     )
+
+
+def account_credit_statement(orders: DataFrame, study_sessions: DataFrame, since: dt.datetime = ACCOUNTING_SINCE) -> DataFrame:
+    """Per customer account and completion month: credits ordered, dollars invoiced, and value spent on sessions.
+
+    What an order bought belongs to the account that placed it; what its payments spent
+    belongs to the account of the payment's session.
+    """
+    names = ["credits_ordered", "invoiced_dollars", "prepaid_spent", "live_minutes_spent"]
+    kept = _qualifying(orders, since).withColumn("month", F.trunc(F.to_date("completed_at"), "month"))
+
+    def entries(rows: DataFrame, **amounts: Column) -> DataFrame:
+        return rows.select("account_id", "month", *(F.coalesce(amounts.get(n, F.lit(None)).cast(TOTAL), F.lit(0).cast(TOTAL)).alias(n) for n in names))
+
+    ordered = entries(kept, credits_ordered=F.col("credit_total"), invoiced_dollars=_sum_skipping_nulls(F.col("invoices"), "dollar_total"))
+    payments = kept.select("month", F.inline("payments")).filter(F.col("type") == PREPAID_PAYMENT)
+    spent = entries(
+        payments.join(study_sessions.select("session_id", "account_id"), "session_id"),
+        prepaid_spent=F.col("prepaid_credit_value_spent"), live_minutes_spent=F.col("live_minutes_value_spent"),
+    )
+    return ordered.unionByName(spent).groupBy("account_id", "month").agg(*(F.sum(n).cast(TOTAL).alias(n) for n in names))

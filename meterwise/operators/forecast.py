@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Months of history the trend is fitted to, and months forecast past the last one.
@@ -73,3 +75,28 @@ def mrr_forecast(priced: DataFrame, history_months: int = HISTORY_MONTHS, horizo
         F.col("last_mrr"),
         F.col("n").cast("int").alias("fitted_months"),
     )
+
+
+def mrr_forecast_backtest(priced: DataFrame, history_months: Sequence[int] = (3, 6, 12, 24)) -> DataFrame:
+    """Error of the trailing trend's forecast for each month that has a full history before it.
+
+    ``priced`` has (month, mrr), one row per month, so the windows are small whatever the
+    data size. Returns one row per history length and held-out month.
+    """
+    series = priced.filter(F.col("mrr").isNotNull()).select("month", "mrr", _month_number(F.col("month")).alias("_x"))
+    forecasts = []
+    for n in history_months:
+        before = Window.orderBy("_x").rangeBetween(-n, -1)
+        x = F.col("_x").cast("double")
+        line = F.regr_intercept("mrr", x).over(before) + F.regr_slope("mrr", x).over(before) * x
+        forecasts.append(F.struct(F.lit(n).cast("int").alias("history_months"), line.alias("forecast_mrr"), F.count("mrr").over(before).alias("_months")))
+    error = F.col("forecast_mrr") - F.col("mrr")
+    return (
+        series.select("month", "mrr", F.array(*forecasts).alias("_forecasts"))
+        .select("month", "mrr", F.inline("_forecasts"))
+        .filter(F.col("_months") == F.col("history_months"))
+        .select(
+            "history_months", "month", "forecast_mrr", F.col("mrr").alias("actual_mrr"), F.round(error, 2).alias("forecast_error"),
+            F.round(F.abs(error) / F.nullif(F.abs("mrr"), F.lit(0.0)), 6).alias("relative_error"),
+        )
+    )

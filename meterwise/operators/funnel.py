@@ -315,3 +315,22 @@ def funnel_conversion_rates(visits: DataFrame, contacts: DataFrame) -> DataFrame
         rate("opps_from_sqls", "sql_deals").alias("opp_conversion_rate"),
         rate("customer_deals_from_opps", "opps_from_sqls").alias("customer_deal_conversion_rate"),
     )
+
+
+def lead_cohort_conversion(lifecycle: DataFrame) -> DataFrame:
+    """Per month of becoming a lead, the contacts that reached each later stage, and the median days to customer."""
+    def reached(stage: str) -> Column:
+        return F.coalesce(F.col(f"{stage}_at") >= F.col("lead_at"), F.lit(False))
+
+    counts = {"mqls": "mql", "pqls": "pql", "sqls": "sql", "opportunities": "opportunity", "customers": "customer"}
+    days = (F.unix_micros("customer_at") - F.unix_micros("lead_at")) / F.lit(86_400_000_000)
+    return (
+        lifecycle.filter(F.col("lead_at").isNotNull())
+        .groupBy(F.trunc("lead_at", "month").alias("cohort_month"))
+        .agg(
+            F.count("*").alias("leads"),
+            *(F.count_if(reached(stage)).alias(name) for name, stage in counts.items()),
+            F.median(F.when(reached("customer"), days)).alias("median_days_to_customer"),
+        )
+        .select("cohort_month", "leads", *counts, (F.col("customers") / F.col("leads")).alias("customer_rate"), "median_days_to_customer")
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import sunday_week
@@ -214,8 +214,6 @@ def top_referrer_hosts(attributed: DataFrame, top: int = 10) -> DataFrame:
     The ranking window is partitioned by week over one row per (week, host),
     so its partitions hold distinct hosts, not events.
     """
-    from pyspark.sql import Window
-
     host = url_host_part(F.col("referrer"))
     per_host = (
         attributed.select(sunday_week(F.col("received_at")).alias("week_start"), host.alias("referrer_part"), "mapped_visitor_id")
@@ -311,3 +309,74 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     return nodes.join(centre, "node", "left").select(
         F.col("node").alias("id"), F.coalesce("label", "node").alias("cluster_id")
     )
+
+
+def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFrame:
+    """Each visitor's visits: runs of events with less than ``timeout_minutes`` between neighbours.
+
+    Events in one slot of that length always belong together, so they are first reduced to
+    one row per visitor and slot. The windows then hold slots, not events, which bounds them
+    for a visitor with very many events too.
+    """
+    timeout = timeout_minutes * 60_000_000
+    micros = F.unix_micros("received_at")
+    events = attributed.groupBy("mapped_visitor_id", "event_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.max(F.coalesce(F.col("event") == "website_page", F.lit(False))).alias("_page"),
+        F.collect_set("anonymous_id").alias("_devices"),
+    )
+    slots = events.groupBy("mapped_visitor_id", F.floor(micros / timeout).alias("_slot")).agg(
+        F.min("received_at").alias("_start"),
+        F.max("received_at").alias("_end"),
+        F.count("*").alias("_events"),
+        F.count_if("_page").alias("_pages"),
+        F.array_distinct(F.flatten(F.collect_set("_devices"))).alias("_devices"),
+    )
+    in_order = Window.partitionBy("mapped_visitor_id").orderBy("_slot")
+    idle = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_order))
+    numbered = slots.withColumn("_new", F.coalesce(idle >= timeout, F.lit(True)).cast("bigint")).withColumn(
+        "session_number", F.sum("_new").over(in_order)
+    )
+    return numbered.groupBy("mapped_visitor_id", "session_number").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_pages").alias("page_views"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_devices")))).cast("bigint").alias("devices"),
+    )
+
+
+def campaign_conversions(attributed: DataFrame) -> DataFrame:
+    """Visitors of each campaign, and the converting ones credited to it by first touch, last touch and equal shares.
+
+    A visitor's touches are counted per campaign before they meet, so a visitor with very
+    many of them is one row per campaign.
+    """
+    campaign = F.nullif(F.trim(F.lower("utm_campaign")), F.lit(""))
+    bought = attributed.filter(F.col("event") == "payment_submitted").groupBy("mapped_visitor_id").agg(F.min("received_at").alias("_bought"))
+    touches = (
+        attributed.filter(F.col("event") == "website_page")
+        .select("mapped_visitor_id", "event_id", campaign.alias("campaign"), "received_at")
+        .filter(F.col("campaign").isNotNull())
+        .groupBy("mapped_visitor_id", "event_id", "campaign")
+        .agg(F.min("received_at").alias("received_at"))
+    )
+    credited = F.coalesce(F.col("received_at") < F.col("_bought"), F.lit(False))
+    each = touches.join(bought, "mapped_visitor_id", "left").groupBy("mapped_visitor_id", "campaign").agg(
+        F.count_if(credited).alias("_touches"),
+        F.min(F.when(credited, F.struct("event_id", "campaign"))).alias("_first"),
+        F.max(F.when(credited, F.struct("event_id", "campaign"))).alias("_last"),
+    )
+    visitor = Window.partitionBy("mapped_visitor_id")
+    shares = each.select(
+        "campaign",
+        (F.min("_first").over(visitor)["campaign"] == F.col("campaign")).alias("_is_first"),
+        (F.max("_last").over(visitor)["campaign"] == F.col("campaign")).alias("_is_last"),
+        F.try_divide(F.col("_touches"), F.sum("_touches").over(visitor)).alias("_share"),
+    )
+    return shares.groupBy("campaign").agg(
+        F.count("*").alias("visitors"),
+        F.count_if("_is_first").alias("first_touch"),
+        F.count_if("_is_last").alias("last_touch"),
+        F.coalesce(F.sum("_share"), F.lit(0.0)).alias("equal_share"),
+    )

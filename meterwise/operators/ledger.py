@@ -453,3 +453,79 @@ def session_facts(
 def ledger_columns(extra: Sequence[str] = ()) -> list[str]:
     """Ledger columns the reconciliation reads, plus ``extra``."""
     return [*LEDGER_COLUMNS, *[c for c in extra if c not in LEDGER_COLUMNS]]
+
+
+def credit_runway(ledger: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per account, the credits left and the days that they last at the pace of the last ``window_days``.
+
+    The pace counts session conclusions and refunds up to the latest of them in the table.
+    """
+    charge = F.col("event_name").isin(CONCLUDED, REFUND)
+    as_of = ledger.filter(charge).agg(F.max("published_at")).scalar()
+    events = ledger.filter(F.col("published_at") <= as_of)
+    last = F.max(F.struct("published_at", "point_hold", "event_uuid", "points_available")).alias("_last")
+    balances = events.groupBy("account_uuid").agg(last).select("account_uuid", "_last.points_available")
+    recent = events.filter(charge & (F.col("published_at") > as_of - F.make_dt_interval(F.lit(window_days))))
+    burned = (
+        recent.groupBy("account_uuid", "event_uuid").agg(F.max("point_cost_for_event").alias("_cost"))  # copies count once
+        .groupBy("account_uuid").agg(F.sum("_cost").alias("_burned"))
+    )
+    spent, left = F.coalesce("_burned", F.lit(0)), F.col("points_available")
+    days = F.when(spent > 0, F.when(left <= 0, F.lit(0.0)).otherwise(F.lit(float(window_days)) * left / spent))
+    return balances.join(burned, "account_uuid", "left").select("account_uuid", "points_available", spent.alias("points_burned"), days.alias("runway_days"))
+
+
+def study_delivery(study_sessions: DataFrame, schedules: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """Per study: sessions run and completed, recorded against scheduled minutes, overruns and credits spent."""
+    sessions = study_sessions.filter(F.col("is_deleted") == F.lit(False))
+    alive = F.filter("recordings", lambda r: (r["is_deleted"] == F.lit(False)) & r["created_at"].isNotNull())
+    newest = F.array_max(F.transform(alive, lambda r: F.struct(r["created_at"], r["duration_seconds"])))
+    planned = schedules.filter(F.col("is_deleted") == F.lit(False)).groupBy("study_id").agg(F.max(F.struct("schedule_id", "duration_minutes")).alias("_schedule"))
+    minutes = F.when(F.col("_schedule.duration_minutes") > 0, F.col("_schedule.duration_minutes"))
+    per_study = (
+        sessions.select("study_id", "state", newest["duration_seconds"].alias("_seconds"))
+        .join(planned.select("study_id", minutes.alias("scheduled_minutes")), "study_id", "left")
+        .groupBy("study_id", "scheduled_minutes")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("state") == "completed").alias("completed_sessions"),
+            (F.sum("_seconds") / 60).alias("recorded_minutes"),
+            F.count_if(F.col("_seconds") > F.col("scheduled_minutes") * 60).alias("overrun_sessions"),
+        )
+    )
+    studies = sessions.select(F.col("session_uid").alias("session_uuid"), "study_id").distinct()
+    spent = (
+        reconciled.select("session_uuid", "event_uuid", "point_cost_for_event").join(studies, "session_uuid")
+        .groupBy("study_id", "event_uuid").agg(F.max("point_cost_for_event").alias("_cost"))
+        .groupBy("study_id").agg(F.sum("_cost").alias("_spent"))
+    )
+    return per_study.join(spent, "study_id", "left").select(
+        "study_id", "sessions", "completed_sessions", "scheduled_minutes", "recorded_minutes", "overrun_sessions",
+        F.coalesce("_spent", F.lit(0)).alias("points_spent"),
+    )
+
+
+CRM_HOST = "https://crm.example/"
+
+
+def parent_account_credits(subscriptions: DataFrame, app_accounts: DataFrame, crm_accounts: DataFrame, crm_host: str = CRM_HOST) -> DataFrame:
+    """Credits purchased, spent, held and left of each top CRM account, over all its application accounts.
+
+    ``subscriptions`` are the accounts' current ones. An account without a parent is its
+    own; accounts that the CRM doesn't know are summed under NULL.
+    """
+    crm = crm_accounts.filter(F.col("is_deleted") == F.lit(False))
+    linked = F.when(F.contains("parent_link", F.lit(crm_host)), F.substring_index("parent_link", crm_host, -1))
+    parents = crm.groupBy(F.left("crm_account_id", F.lit(15)).alias("_short")).agg(F.min(F.struct("crm_account_id", "name")).alias("_parent"))
+    tops = crm.withColumn("_short", F.left(F.coalesce("parent_account_id", linked), F.lit(15))).join(parents, "_short", "left").select(
+        "crm_account_id", F.coalesce("_parent", F.struct("crm_account_id", "name")).alias("_top")
+    )
+    accounts = app_accounts.filter(F.col("is_deleted") == F.lit(False)).groupBy("account_uuid").agg(
+        F.min(F.struct("account_id", "crm_account_id")).alias("_app")
+    ).select("account_uuid", "_app.crm_account_id")
+    names = ["session_units_purchased", "points_available", "point_cost", "point_hold"]
+    return (
+        subscriptions.distinct().join(accounts, "account_uuid", "left").join(tops, "crm_account_id", "left")
+        .groupBy(F.col("_top.crm_account_id").alias("parent_crm_account_id"))
+        .agg(F.max("_top.name").alias("parent_name"), F.count_distinct("account_uuid").alias("accounts"), *(F.sum(n).alias(n) for n in names))
+    )

@@ -9,10 +9,10 @@ on the subscription key and no window has to hold a subscription's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.calendar import epoch_millis_of_date, midnight, month_calendar
+from meterwise.functions.calendar import epoch_millis_of_date, midnight, month_calendar, month_start, with_missing_months
 
 MONEY = "decimal(18,2)"
 UPGRADE = "upgrade"
@@ -167,3 +167,69 @@ def monthly_arr_movements(accounting: DataFrame) -> DataFrame:
         F.sum("arr_change_adjusted").alias("arr_change_adjusted"),
         F.sum("curr_arr").alias("ending_arr"),
     )
+
+
+STATE_COLUMNS = ["subscription_state", "trial_status", "mrr", "arr"]
+
+
+def subscription_history(snapshots: DataFrame) -> DataFrame:
+    """One row per period in which a subscription's state, trial status, MRR and ARR stayed the same.
+
+    Each day has one state, the greatest by arr, mrr, state and trial status. A window then
+    holds one row per day of a subscription, however often the day was snapshotted.
+    """
+    key = ["account_id", "subscription_id"]
+    state = F.max(F.struct("arr", "mrr", "subscription_state", "trial_status")).alias("state")
+    by_day = Window.partitionBy(*key).orderBy("dt")
+    days = snapshots.groupBy(*key, "dt").agg(state)
+    changed = F.row_number().over(by_day).eqNullSafe(1) | ~F.col("state").eqNullSafe(F.lag("state").over(by_day))
+    periods = days.withColumn("_changed", changed).filter("_changed").withColumn("valid_to", F.lead("dt").over(by_day))
+    return periods.select(
+        *key, F.col("dt").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        *(F.col(f"state.{c}").alias(c) for c in STATE_COLUMNS),
+    )
+
+
+def revenue_retention(snapshots: DataFrame, months: int = 12) -> DataFrame:
+    """Per month, what the accounts that paid ``months`` earlier pay now, and the retention rates.
+
+    An account's ARR counts once in its own month and once, as the start, in the month that
+    looks back on it, so the comparison is one aggregate per account and month.
+    """
+    latest = F.max(F.struct("dt", _zeroed(F.col("arr")).alias("arr"))).alias("_latest")
+    per_subscription = (
+        snapshots.filter(F.col("is_internal") == F.lit(False))
+        .groupBy("account_id", "subscription_id", month_start(F.col("dt")).alias("month"))
+        .agg(latest)
+    )
+    per_account = per_subscription.groupBy("account_id", "month").agg(F.sum("_latest.arr").alias("arr"))
+    none = F.lit(None).cast("decimal(28,2)")
+    entries = F.array(
+        F.struct("month", none.alias("then"), F.col("arr").alias("now"), F.lit(1).alias("_rows")),
+        F.struct(F.add_months("month", months).alias("month"), F.col("arr").alias("then"), none.alias("now"), F.lit(0).alias("_rows")),
+    )
+    compared = per_account.select("account_id", F.inline(entries)).groupBy("account_id", "month").agg(
+        F.sum("then").alias("then"), F.coalesce(F.sum("now"), F.lit(0)).alias("now"), F.max("_rows").alias("_rows")
+    )
+    paid, more = F.col("then") > 0, F.col("now") - F.col("then")
+
+    def total(value: Column, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(paid & condition, value)), F.lit(0)).cast("decimal(38,2)")
+
+    sums = compared.groupBy("month").agg(
+        total(F.col("then"), F.lit(True)).alias("starting_arr"),
+        total(more, more > 0).alias("expansion_arr"),
+        total(F.col("then"), F.col("now") == 0).alias("churned_arr"),
+        total(-more, (more < 0) & (F.col("now") != 0)).alias("contraction_arr"),
+        total(F.col("now"), F.lit(True)).alias("ending_arr"),
+        F.max("_rows").alias("_rows"),
+    )
+    everywhere = Window.partitionBy(F.lit(1))  # one row per month
+    seen = F.when(F.col("_rows") > 0, F.col("month"))
+    bounded = with_missing_months(sums).select("*", F.min(seen).over(everywhere).alias("_first"), F.max(seen).over(everywhere).alias("_last"))
+    start = F.nullif(F.col("starting_arr"), F.lit(0)).cast("double")
+    return bounded.filter((F.col("month") >= F.add_months("_first", months)) & (F.col("month") <= F.col("_last"))).select(
+        "month", "starting_arr", "expansion_arr", "contraction_arr", "churned_arr", "ending_arr",
+        (F.col("ending_arr").cast("double") / start).alias("net_retention"),
+        ((F.col("starting_arr") - F.col("contraction_arr") - F.col("churned_arr")).cast("double") / start).alias("gross_retention"),
+    )

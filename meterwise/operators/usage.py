@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.calendar import month_calendar, month_start
+from meterwise.functions.calendar import month_start, with_missing_months
 from meterwise.functions.keys import entity_id
 
 # Monthly usage, in credits, at or above which an entity counts as an active customer.
@@ -53,23 +53,6 @@ def first_customer_period(qualifying: DataFrame) -> DataFrame:
     return qualifying.groupBy("entity_id").agg(F.min("month").alias("first_customer_month"))
 
 
-def with_missing_months(counts: DataFrame) -> DataFrame:
-    """``counts`` (one row per month) with a row of zeros for each month between that has none.
-
-    Each row is followed by the months up to the next one, so the counts are read once.
-    The window holds one row per month, whatever the data size.
-    """
-    names = [c for c in counts.columns if c != "month"]
-    following = F.lead("month").over(Window.orderBy("month"))
-    until = F.coalesce(F.add_months(following, -1), F.col("month"))
-    months = F.explode(F.sequence("month", until, F.expr("interval 1 month")))
-    return (
-        counts.filter(F.col("month").isNotNull())
-        .select(F.col("month").alias("_counted"), months.alias("_month"), *names)
-        .select(F.col("_month").alias("month"), *[F.when(F.col("_month") == F.col("_counted"), F.col(c)).otherwise(0).cast("bigint").alias(c) for c in names])
-    )
-
-
 def monthly_active_customers(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Active entities per calendar month, 0 for months without any (not cumulative)."""
     active = F.count_if(F.col("usage_total") >= F.lit(threshold))
@@ -301,3 +284,88 @@ def approx_usage_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFr
         .agg(F.count("usage_total").alias("rows"), q.alias("q"))
         .select("month", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def customer_count_bridge(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
+    """Per calendar month, how the customer count came from the one of the month before.
+
+    An active entity-month counts in its own month as a new, returning or kept customer and
+    opens the next month, where the customer may be lost, silently when it has no usage row
+    at all. So customers who just stop sending usage are counted, without rows for the
+    months that they lack.
+    """
+    by_entity = Window.partitionBy("entity_id").orderBy("month")
+    active = F.coalesce(F.col("usage_total") >= F.lit(threshold), F.lit(False))
+    rows = entity_months.select("entity_id", "month", active.alias("_active")).select(
+        "month",
+        "_active",
+        F.max(F.when(F.col("_active"), F.col("month"))).over(by_entity.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("month").over(by_entity).alias("_next"),
+        F.lead("_active").over(by_entity).alias("_next_active"),
+    )
+    following = F.add_months("month", 1)
+    seen = F.coalesce(F.col("_next") == following, F.lit(False))
+    names = ["opening_customers", "new_customers", "returning_customers", "lost_customers", "silent_customers", "closing_customers", "_rows"]
+
+    def entry(month: Column, **counts: Column) -> Column:
+        return F.struct(month.alias("month"), *(counts.get(n, F.lit(False)).cast("bigint").alias(n) for n in names))
+
+    now = entry(
+        F.col("month"),
+        new_customers=F.col("_active") & F.col("_before").isNull(),
+        returning_customers=F.col("_active") & F.coalesce(F.col("_before") < F.add_months("month", -1), F.lit(False)),
+        closing_customers=F.col("_active"),
+        _rows=F.lit(True),
+    )
+    then = entry(
+        following,
+        opening_customers=F.col("_active"),
+        lost_customers=F.col("_active") & ~(seen & F.coalesce("_next_active", F.lit(False))),
+        silent_customers=F.col("_active") & ~seen,
+    )
+    months = rows.select(F.inline(F.array(now, then))).groupBy("month").agg(*(F.sum(n).alias(n) for n in names))
+    last = F.max(F.when(F.col("_rows") > 0, F.col("month"))).over(Window.partitionBy(F.lit(1)))
+    return with_missing_months(months.withColumn("_last", last).filter("month <= _last").drop("_last", "_rows"))
+
+
+CLOSE_DAYS = (0, 5, 15, 30)
+
+
+def month_close_restatement(
+    usage: DataFrame, close_days: Sequence[int] = CLOSE_DAYS, prices: Mapping[str, float] = CREDIT_PRICES,
+    revenue_statuses: Sequence[str] = REVENUE_STATUSES,
+) -> DataFrame:
+    """Each month's recurring revenue as booked at the close, and as it is now.
+
+    The books close some days after the month ends. A row is put under the first close
+    that it was recorded before; the sums per month, status and close are small, and each
+    close then adds up those of the closes up to its own.
+    """
+    month = month_start(F.col("timestamp_hour"))
+    closes = sorted(close_days)
+    ends = [F.to_timestamp(F.date_add(F.add_months(month, 1), days)) for days in closes]
+    first = F.coalesce(*(F.when(F.col("recorded_at") < end, F.lit(n)) for n, end in enumerate(ends)), F.lit(len(closes)))
+    sums = usage.groupBy(month.alias("month"), "billing_status", first.alias("_first")).agg(
+        F.count("*").alias("_rows"), *(F.sum(f"usage_{s}").alias(f"usage_{s}") for s in SKUS)
+    )
+    # The last entry has all rows and stands for the final revenue.
+    upto = sums.withColumn("_close", F.explode(F.sequence(F.col("_first"), F.lit(len(closes)))))
+    by_status = upto.groupBy("month", "_close", "billing_status").agg(
+        F.sum("_rows").alias("_rows"), *(F.sum(f"usage_{s}").alias(f"usage_{s}") for s in SKUS)
+    )
+    revenue = F.coalesce(F.col("billing_status").isin(*revenue_statuses), F.lit(False))
+    priced = by_status.groupBy("month", "_close").agg(
+        F.sum("_rows").alias("_rows"),
+        *(F.sum(F.when(revenue, F.col(f"usage_{s}") * F.lit(float(prices[s]))).otherwise(F.lit(0.0))).alias(s) for s in SKUS),
+    ).withColumn("_mrr", sum((F.col(s) for s in SKUS[1:]), F.col(SKUS[0])))
+    months = priced.groupBy("month").agg(F.map_from_entries(F.collect_list(F.struct("_close", F.struct("_mrr", "_rows")))).alias("_at"))
+    days = F.posexplode(F.array(*(F.lit(d) for d in closes))).alias("_n", "close_days")
+    booked, final = F.try_element_at("_at", F.col("_n")), F.element_at("_at", F.lit(len(closes)))
+    return months.select("month", "_at", days).select(
+        "month",
+        F.col("close_days").cast("int").alias("close_days"),
+        booked["_mrr"].alias("booked_mrr"),
+        final["_mrr"].alias("final_mrr"),
+        F.round(final["_mrr"] - booked["_mrr"], 2).alias("restated_mrr"),
+        (final["_rows"] - F.coalesce(booked["_rows"], F.lit(0))).alias("late_rows"),
+    )

@@ -65,3 +65,20 @@ def monthly_credit_accounting(spark: SparkSession, data_dir: str, export_dir: st
     target = export_dir or run_folder(spark, "monthly_credit_accounting")
     write_csv(report, target)
     return read_csv(spark, target, ACCOUNTING_SCHEMA)
+
+
+STATEMENT_SCHEMA = "account_id bigint, month date, " + ", ".join(
+    f"{c} {ops.TOTAL}" for c in ("credits_ordered", "invoiced_dollars", "prepaid_spent", "live_minutes_spent")
+)
+
+
+def account_credit_statement(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Monthly credit statement per customer account, exported as CSV with a header.
+
+    The export goes where ``monthly_credit_accounting`` puts its own.
+    """
+    cols = ["account_id", "state", "created_at", "completed_at", "credit_total", "invoices", "payments"]
+    sessions = read_table(spark, data_dir, "study_sessions", ["session_id", "account_id"])
+    target = export_dir or run_folder(spark, "account_credit_statement")
+    write_csv(ops.account_credit_statement(_orders(spark, data_dir, cols), sessions), target)
+    return read_csv(spark, target, STATEMENT_SCHEMA)

@@ -111,3 +111,8 @@ def funnel_conversion_rates(spark: SparkSession, data_dir: str, freemail: tuple[
     columns = ["contact_id", "created_at", "email", "user_id", *STAGE_TEXT, "deals"]
     contacts = ops.contact_lifecycle(read_table(spark, data_dir, "crm_contacts", columns), keep=["deals"])
     return ops.funnel_conversion_rates(_visits(spark, data_dir), ops.filter_contacts(contacts, freemail))
+
+
+def lead_cohort_conversion(spark: SparkSession, data_dir: str, freemail: tuple[bool, ...] = (False,)) -> DataFrame:
+    """Per month of becoming a lead, how many business contacts reach each later stage."""
+    return ops.lead_cohort_conversion(ops.filter_contacts(_lifecycle(spark, data_dir), freemail))

@@ -99,3 +99,13 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         part = df.select(F.col(child).alias("a"), F.col("user_id").alias("b"))
         links = part if links is None else links.unionByName(part)
     return ops.identity_clusters(links)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved visitor's visits, split wherever the visitor was idle for half an hour."""
+    return ops.visitor_sessions(_attributed(spark, data_dir))
+
+
+def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying visitors credited to each marketing campaign."""
+    return ops.campaign_conversions(_attributed(spark, data_dir))

@@ -119,9 +119,33 @@ def crm_parent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.crm_parent_accounts(live, read_table(spark, data_dir, "crm_accounts"))
 
 
-def current_subscriptions(spark: SparkSession, data_dir: str, view: str = CURRENT_SUBSCRIPTIONS_VIEW) -> DataFrame:
-    """Each account's current subscription, published as a view for reporting."""
+def _current_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     cols = ["account_uuid", "subscription_uuid", "workspace_uuid", "event_uuid", "event_type", "published_at",
             "points_available", "point_cost", "point_hold"]
-    return publish_view(ops.current_subscriptions(read_table(spark, data_dir, "ledger_events", cols)), view)
+    return ops.current_subscriptions(read_table(spark, data_dir, "ledger_events", cols))
+
+
+def current_subscriptions(spark: SparkSession, data_dir: str, view: str = CURRENT_SUBSCRIPTIONS_VIEW) -> DataFrame:
+    """Each account's current subscription, published as a view for reporting."""
+    return publish_view(_current_subscriptions(spark, data_dir), view)
+
+
+def parent_account_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits purchased, spent, held and left per top CRM account."""
+    accounts, crm = (read_table(spark, data_dir, t) for t in ("app_accounts", "crm_accounts"))
+    return ops.parent_account_credits(_current_subscriptions(spark, data_dir), accounts, crm)
+
+
+def credit_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the credits left and how many days they last at the recent pace."""
+    use_utc(spark)
+    cols = ["account_uuid", "event_uuid", "event_name", "published_at", "point_hold", "points_available", "point_cost_for_event"]
+    return ops.credit_runway(read_table(spark, data_dir, "ledger_events", cols))
+
+
+def study_delivery(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Per study: sessions, recorded against scheduled minutes, overruns and credits spent."""
+    use_utc(spark)
+    sessions = read_table(spark, data_dir, "study_sessions", ["session_uid", "study_id", "state", "is_deleted", "recordings"])
+    return ops.study_delivery(sessions, read_table(spark, data_dir, "study_schedules"), _reconciled(spark, data_dir, table))

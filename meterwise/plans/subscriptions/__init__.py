@@ -44,3 +44,15 @@ def arr_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_arr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARR waterfall per month end and movement bucket."""
     return ops.monthly_arr_movements(ops.arr_accounting(_snapshots(spark, data_dir, PAIR_INPUT)))
+
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per period in which a subscription's state and recurring revenue stayed the same."""
+    cols = ["dt", "account_id", "subscription_id", *ops.STATE_COLUMNS]
+    return ops.subscription_history(_snapshots(spark, data_dir, cols))
+
+
+def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month net and gross revenue retention per month."""
+    cols = ["dt", "account_id", "subscription_id", "arr", "is_internal", "trial_ends_at", "upgrade_status"]
+    return ops.revenue_retention(_snapshots(spark, data_dir, cols))

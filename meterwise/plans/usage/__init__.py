@@ -134,3 +134,19 @@ def churn_propensity_calibration(spark: SparkSession, data_dir: str) -> DataFram
 def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR for the next three months: the trailing year's trend with a 95% prediction interval."""
     return forecast.mrr_forecast(ops.priced_monthly_usage(_billing(spark, data_dir)))
+
+
+def customer_count_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bridge from opening to closing customers, with those who just stop sending usage."""
+    return ops.customer_count_bridge(_entity_months(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's recurring revenue still changes after the books close."""
+    use_utc(spark)
+    return ops.month_close_restatement(read_table(spark, data_dir, "usage_hours", ["timestamp_hour", "billing_status", "recorded_at", *SKU_COLUMNS]))
+
+
+def mrr_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the trailing-trend MRR forecast per held-out month and history length."""
+    return forecast.mrr_forecast_backtest(ops.priced_monthly_usage(_billing(spark, data_dir)))
