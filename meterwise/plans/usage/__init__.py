@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import churn, forecast, quality
@@ -109,13 +109,12 @@ def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     use_utc(spark)
     folder = (out_dir or run_folder(spark, "usage_quarantine")).rstrip("/")
     raw = read_table(spark, data_dir, "usage_hours")
-    counted = Observation()
-    rows = quality.sorted_meter_rows(quality.classify_meter_rows(raw)).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows = quality.sorted_meter_rows(quality.classify_meter_rows(raw))
     rows.write.mode("errorifexists").partitionBy("outcome", "usage_month").parquet(folder)
-    written, given = counted.get["rows"], raw.count()
+    tables = spark.read.schema(rows.schema).parquet(folder)
+    written, given = tables.count(), raw.count()  # read from the files' footers
     if written != given:
         raise QuarantineMismatch(f"{given} input rows but {written} clean and quarantined")
-    tables = spark.read.schema(rows.schema).parquet(folder)
     return tables.filter(F.col("outcome") == quality.QUARANTINE).select(*quality.QUARANTINE_COLUMNS, "reason")
 
 
