@@ -53,10 +53,12 @@ def invoice_totals_by_order(orders: DataFrame) -> DataFrame:
     return invoice_totals(orders)
 
 
-def payment_totals_by_type(orders: DataFrame, study_sessions: DataFrame) -> DataFrame:
-    """Prepaid and live-minute value spent on known sessions, per payment type and state."""
+def payment_totals_by_type(orders: DataFrame, study_sessions: DataFrame, account_id: int | None = None) -> DataFrame:
+    """Prepaid and live-minute value spent on known sessions, per payment type and state;
+    only on the sessions of one account when its id is given."""
     payments = orders.select(F.inline("payments")).filter(F.col("session_id").isNotNull())
-    known = study_sessions.select("session_id")
+    known = study_sessions if account_id is None else study_sessions.filter(F.col("account_id") == account_id)
+    known = known.select("session_id")
     return (
         payments.join(known, "session_id", "left_semi")
         .groupBy("type", "state")

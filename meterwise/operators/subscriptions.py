@@ -60,11 +60,11 @@ def normalize_subscription_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _month_end_pairs(snapshots: DataFrame) -> DataFrame:
+def _month_end_pairs(snapshots: DataFrame, expired: bool = False) -> DataFrame:
     """Non-internal month-end snapshots beside the previous month end's snapshots.
 
     The previous row attaches only when the current row has not expired before
-    its own date. Carries the current row's state columns for classification.
+    its own date, or to any current row when ``expired`` ones count too. Carries the current row's state columns for classification.
     """
     norm_arr = _zeroed(F.col("arr"))
     current = snapshots.filter((F.col("dt") == F.last_day("dt")) & (F.col("is_internal") == F.lit(False))).select(
@@ -89,8 +89,9 @@ def _month_end_pairs(snapshots: DataFrame) -> DataFrame:
         (current["account_id"] == previous["_p_account"])
         & (current["subscription_id"] == previous["_p_subscription"])
         & (current["_prev_month_end"] == previous["prev_dt"])
-        & (current["expires_at"].isNull() | (current["expires_at"] >= midnight(current["dt"])))
     )
+    if not expired:
+        cond = cond & (current["expires_at"].isNull() | (current["expires_at"] >= midnight(current["dt"])))
     return current.join(previous, cond, "left").select(
         "dt",
         "prev_dt",
@@ -141,12 +142,16 @@ ARR_COLUMNS = PAIR_COLUMNS[:6] + ["curr_arr_bucket", "arr_change", "arr_change_a
 
 
 def arr_accounting(snapshots: DataFrame, strict_movements: bool = False) -> DataFrame:
-    """Month-end ARR movement per subscription: bucket, change, and trial-adjusted change."""
+    """Month-end ARR movement per subscription: bucket, change, and trial-adjusted change.
+
+    With ``strict_movements`` the rules of ``arr_bucket`` are strict, and a subscription that
+    has expired is still compared with its previous month end, so its churn is seen.
+    """
     zero = F.lit(0).cast(MONEY)
     change = F.coalesce("curr_arr", zero) - F.coalesce("prev_arr", zero)
     trial_later = (F.col("trial_status") == "trial") & (F.trunc("trial_ends_at", "month") > F.trunc("dt", "month"))
     return (
-        _month_end_pairs(snapshots)
+        _month_end_pairs(snapshots, expired=strict_movements)
         .select(
             *PAIR_COLUMNS[:6],
             arr_bucket(strict_movements).alias("curr_arr_bucket"),

@@ -67,6 +67,20 @@ def _lt(x: Column, t: float) -> Column:
     return F.coalesce(x < F.lit(t), F.lit(False))
 
 
+def with_silent_months(entity_months: DataFrame) -> DataFrame:
+    """``entity_months`` with a total of 0 for each month without usage after an entity's first one.
+
+    The months run to the last one of any entity, so customers that stop sending usage
+    can churn in the reports on activity.
+    """
+    by_entity = Window.partitionBy("entity_id").orderBy("month")
+    last = entity_months.agg(F.max("month")).scalar()
+    until = F.coalesce(F.add_months(F.lead("month").over(by_entity), -1), last)
+    filled = entity_months.withColumn("_until", until).withColumn("_month", F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))))
+    total = F.when(F.col("_month") == F.col("month"), F.col("usage_total")).otherwise(F.lit(0.0))
+    return filled.select("entity_id", F.col("_month").alias("month"), total.alias("usage_total"))
+
+
 def customer_activity_levels(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
     """Per observed entity-month: this and the two previous observed totals
     (0 when there is no such month), six threshold flags, and the entity's first

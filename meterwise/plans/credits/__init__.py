@@ -37,10 +37,10 @@ def invoice_totals_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.invoice_totals_by_order(_orders(spark, data_dir, ["order_id", "invoices"]))
 
 
-def payment_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepaid and live-minute value spent on sessions per payment type and state."""
-    sessions = read_table(spark, data_dir, "study_sessions", ["session_id"])
-    return ops.payment_totals_by_type(_orders(spark, data_dir, ["payments"]), sessions)
+def payment_totals_by_type(spark: SparkSession, data_dir: str, account_id: int | None = None) -> DataFrame:
+    """Prepaid and live-minute value spent on sessions, of one account or all, per payment type and state."""
+    sessions = read_table(spark, data_dir, "study_sessions", ["session_id", "account_id"])
+    return ops.payment_totals_by_type(_orders(spark, data_dir, ["payments"]), sessions, account_id)
 
 
 def prepaid_spend_by_order(spark: SparkSession, data_dir: str) -> DataFrame:

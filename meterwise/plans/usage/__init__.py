@@ -14,9 +14,11 @@ USAGE_COLUMNS = ["timestamp_hour", "organization_id", "account_id", "usage_total
 SKU_COLUMNS = ["usage_compute", "usage_storage", "usage_backup", "usage_transfer"]
 
 
-def _entity_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entity_months(spark: SparkSession, data_dir: str, densify: bool = False) -> DataFrame:
+    """Usage per entity and month; with ``densify``, months without usage count as 0."""
     use_utc(spark)
-    return ops.monthly_entity_usage(read_table(spark, data_dir, "usage_hours", USAGE_COLUMNS))
+    months = ops.monthly_entity_usage(read_table(spark, data_dir, "usage_hours", USAGE_COLUMNS))
+    return ops.with_silent_months(months) if densify else months
 
 
 def _billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +47,11 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_active_customers(_entity_months(spark, data_dir))
 
 
-def customer_activity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activity_levels(spark: SparkSession, data_dir: str, densify: bool = False) -> DataFrame:
     """Per entity and observed month: usage now and in the two previous observed
-    months, threshold-crossing flags, and first and last active months."""
-    return ops.customer_activity_levels(_entity_months(spark, data_dir))
+    months, threshold-crossing flags, and first and last active months. With
+    ``densify``, months without usage are observed too."""
+    return ops.customer_activity_levels(_entity_months(spark, data_dir, densify))
 
 
 def customer_lifecycle_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +60,10 @@ def customer_lifecycle_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.drop("is_curr_period_customer")
 
 
-def customer_acquisition_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly active, newly acquired, churning and soft-churning customers."""
-    return ops.customer_acquisition_history(_entity_months(spark, data_dir))
+def customer_acquisition_history(spark: SparkSession, data_dir: str, densify: bool = False) -> DataFrame:
+    """Monthly active, newly acquired, churning and soft-churning customers. With
+    ``densify``, customers that just stop sending usage churn too."""
+    return ops.customer_acquisition_history(_entity_months(spark, data_dir, densify))
 
 
 def usage_by_billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
