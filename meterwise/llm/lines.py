@@ -5,28 +5,42 @@ them appears unchanged in the longer one, shifted by no more than the edits befo
 after it allow (Li et al., "Pass-Join", 2011). Lines are therefore indexed by their
 segments and probed with the substrings that can meet a segment of a line of their own
 or a slightly shorter length; what meets is verified by a banded bit-parallel distance.
+
+The longer a line, the more of it may differ. From 20 words on, edits of whole words count
+too: a line has a segment for every ten words, and two lines are near with fewer edits than
+that. Ten words in a row are then the same in both, wherever they stand; the smallest hash
+of the runs of six words in them is a key that both lines have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.groups import block_pairs, checkpointed, whole_groups
+from meterwise.llm.words import window_hashes, word_hashes, words_of
 
 # A line's place as one number: documents in the order of their ids, then line numbers.
 _PLACE = "decimal(38,0)"
 # Rows of the bitmap that tells which lines' texts are needed; each has 64 bits.
 _SLOTS = 1 << 19
+# Words in a segment of a long line, and in the runs whose hashes are its keys.
+_SEGMENT, _RUN = 10, 6
+# Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
-def within(a: str, b: str, edits: int) -> bool:
+def within(a: Sequence, b: Sequence, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``edits`` insertions, deletions and replacements.
 
+    Both are strings, or both are lists of words.
+
     After the common ends are cut off, ``near[d]`` holds the places in ``a`` that are
     reached from the part of ``b`` read so far with d edits, as bits of a band that
     moves along the diagonal; it is empty as soon as the limit is broken.
@@ -42,7 +56,8 @@ def within(a: str, b: str, edits: int) -> bool:
     band = (1 << 2 * edits + 1) - 1
     near = [((1 << d + 1) - 1) << edits for d in range(edits + 1)]
     for j, c in enumerate(b):
-        same = sum(1 << t for t in range(max(0, edits - j), 2 * edits + 1) if a[j - edits + t : j - edits + t + 1] == c)
+        first = max(0, j - edits)
+        same = sum(1 << t for t, x in enumerate(a[first : j + edits + 1], first - j + edits) if x == c)
         before, last = 0, 0
         for d, now in enumerate(near):
             near[d] = last = (now & same | before >> 1 | before | last << 1) & band
@@ -52,8 +67,8 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(near[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def _common(a: str, b: str) -> int:
-    """Characters that two strings share at their start."""
+def _common(a: Sequence, b: Sequence) -> int:
+    """Characters or words that two lines share at their start."""
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -64,6 +79,37 @@ def _common(a: str, b: str) -> int:
     return low
 
 
+def line_words(line: str) -> list[bytes]:
+    """The words whose edits count in a long line."""
+    return words_of(line if line.isascii() else _UNSPACED.sub(r" \1 ", line))
+
+
+def word_edits(a: Sequence, b: Sequence) -> int:
+    """Edits of words with which two lines are still near: one fewer than the shorter one has segments."""
+    return max(0, min(len(a), len(b)) // _SEGMENT - 1)
+
+
+def run_keys(lines: pa.Array) -> pa.Array:
+    """Each line's number of words, and its keys with their places.
+
+    Two lines with ten words in a row in common share a key there. Lines of fewer than two
+    segments have no keys.
+    """
+    words = [line_words(line) for line in lines.to_pylist()]
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    long = [w for w in words if len(w) >= 2 * _SEGMENT]
+    line = np.repeat(np.flatnonzero(counts >= 2 * _SEGMENT), [len(w) for w in long])
+    hashes = window_hashes(word_hashes([x for w in long for x in w]), _RUN)
+    places = max(0, len(line) - _SEGMENT + 1)
+    least = np.arange(places) + np.argmin([hashes[i : i + places] for i in range(_SEGMENT - _RUN + 1)], axis=0)
+    least = np.unique(least[line[:places] == line[len(line) - places :]])
+    line, starts = line[least], np.cumsum(np.where(counts >= 2 * _SEGMENT, counts, 0)) - counts
+    ends = np.cumsum(np.bincount(line, minlength=len(words)))
+    marks = pa.StructArray.from_arrays([pa.array(hashes[least].view(np.int64)), pa.array(least - starts[line], pa.int32())], ["key", "at"])
+    keys = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), marks)
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), keys], ["words", "keys"])
+
+
 def _segment(line: Column, length: Column, i: int, shift: int, count: int) -> Column:
     """Key of the substring of ``line`` that meets segment ``i`` of a line of ``length``, moved by ``shift``."""
     start, end = F.floor(length * i / count), F.floor(length * (i + 1) / count)
@@ -96,21 +142,44 @@ def _meeting(lines: DataFrame, edits: int) -> DataFrame:
     A line's keys are computed where it is read, and its copies are reduced to one row of
     keys before the shuffle; texts don't travel. The rows are held against each other by a
     semi join, which Spark can split where very many lines share a key.
+
+    An edited character changes two words at most, so in a line with enough words ten in a
+    row are left unchanged by ``edits``; such a line needs no segments of characters.
     """
+    enough = (_SEGMENT - 1) * (edits + 1) + 2 * edits + 1
+    runs = F.arrow_udf(run_keys, "words int, keys array<struct<key: bigint, at: int>>")
+    lines = lines.select("line_id", "line", runs("line").alias("_runs"))
     size = F.length("line")
     own = [_segment(F.col("line"), size, i, 0, edits + 1) for i in range(edits + 1)]
     moved = [_segment(F.col("line"), size - less, i, shift, edits + 1) for less, i, shift in _probes(edits)]
-    keys = [k.alias(f"_k{n}") for n, k in enumerate(own + moved)]
-    distinct = lines.select("line_id", *keys).groupBy("line_id").agg(*(F.min(f"_k{n}").alias(f"_k{n}") for n in range(len(keys))))
-    rows = F.explode(F.array(*(F.struct(F.col(f"_k{n}").alias("key"), (F.col("line_id") + int(n <= edits)).alias("marked")) for n in range(len(keys)))))
-    keyed = distinct.select(rows.alias("_row")).select("_row.key", "_row.marked")
+    keys = [F.when(F.col("_runs.words") < enough, k).alias(f"_k{n}") for n, k in enumerate(own + moved)]
+    names = ["_runs", *(f"_k{n}" for n in range(len(keys)))]
+    distinct = lines.select("line_id", "_runs", *keys).groupBy("line_id").agg(*(F.min(n).alias(n) for n in names))
+
+    def row(key: Column, indexed: bool, words: Column, at: Column) -> Column:
+        return F.struct(key.alias("key"), (F.col("line_id") + int(indexed)).alias("marked"), words.alias("words"), at.alias("at"))
+
+    short = F.array(*(row(F.col(f"_k{n}"), n <= edits, F.lit(0), F.lit(0)) for n in range(len(keys))))
+    rows = F.explode(F.concat(short, F.transform("_runs.keys", lambda k: row(k["key"], True, F.col("_runs.words"), k["at"]))))
+    keyed = distinct.select(rows.alias("_row")).select("_row.*").filter("key is not null")
     # Both sides have the same columns, so the rows are shuffled once and read twice.
-    other = keyed.select(F.col("key").alias("_key"), F.col("marked").alias("_other"))
+    other = keyed.select(F.col("key").alias("_key"), F.col("marked").alias("_other"), F.col("words").alias("_words"), F.col("at").alias("_at"))
     line_id, other_id = (F.col(c).bitwiseAND(F.lit(-2)) for c in ("marked", "_other"))
-    met = keyed.join(other, (F.col("key") == F.col("_key")) & (line_id != other_id), "left_semi")
+    # Edits move what they leave unchanged by no more than their number, seen from either end.
+    most = F.greatest(F.floor(F.least("words", "_words") / _SEGMENT) - 1, F.lit(2 * edits))
+    moved_by, longer_by = F.col("at") - F.col("_at"), F.col("words") - F.col("_words")
+    near = (F.abs(moved_by) + F.abs(longer_by - moved_by)) <= most
+    met = keyed.join(other, (F.col("key") == F.col("_key")) & (line_id != other_id) & near, "left_semi")
     return met.groupBy("key", line_id.alias("line_id")).agg(F.max(F.col("marked").bitwiseAND(F.lit(1)) == 1).alias("indexed"))
 
 
+def _different(meeting: DataFrame) -> DataFrame:
+    """``meeting`` with one key for each set of lines, as near lines share many keys."""
+    line = [F.xxhash64("line_id", "indexed", F.lit(n)) for n in range(2)]
+    sets = meeting.groupBy("key").agg(F.bit_xor(line[0]).alias("_a"), F.bit_xor(line[1]).alias("_b"))
+    return meeting.join(sets.groupBy("_a", "_b").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """First place and text of the lines with the given ids, and of some others: (line_id, first, line).
 
@@ -124,13 +193,14 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -> DataFrame:
-    """Ids of distinct lines that are within ``edits`` of another one that appears earlier.
+    """Ids of distinct lines that are near another one that appears earlier.
 
-    ``lines`` has (line_id, place, line), copies included. Only lines of at least
-    ``shortest`` characters are compared, so that few edits leave most of a line unchanged.
+    ``lines`` has (line_id, place, line), copies included. Lines are near within ``edits``
+    of characters or ``word_edits`` of words. Only lines of at least ``shortest`` characters
+    are compared, so that few edits leave most of a line unchanged.
     """
     long = lines.filter(F.length("line") >= shortest)
-    meeting = checkpointed(_meeting(long, edits))
+    meeting = checkpointed(_different(checkpointed(_meeting(long, edits))))
     texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
     group = ["key", "block_a", "block_b"]
     dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
@@ -138,15 +208,20 @@ def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in whole_groups(frames, group):
             columns = [frame[c].tolist() for c in ("first", "line", "line_id", "indexed", "block_own")]
+            columns.append([line_words(line) for line in columns[1]])
+            columns.append([set(words) for words in columns[-1]])
             cross = (frame["block_a"] != frame["block_b"]).to_numpy()
             later = set()
             for lo, hi in zip(starts, [*starts[1:], len(frame)]):
                 rows = sorted(zip(*(c[lo:hi] for c in columns)), key=lambda r: r[0])
-                for n, (_, line, line_id, indexed, own) in enumerate(rows):
+                for n, (_, line, line_id, indexed, own, words, some) in enumerate(rows):
                     if line_id in later:
                         continue
-                    for _, other, other_id, other_indexed, other_own in rows[:n]:
-                        if other_id != line_id and (indexed or other_indexed) and (not cross[lo] or own != other_own) and within(other, line, edits):
+                    for _, other, other_id, other_indexed, other_own, other_words, other_some in rows[:n]:
+                        if other_id == line_id or not (indexed or other_indexed) or cross[lo] and own == other_own:
+                            continue
+                        most = word_edits(other_words, words)  # each word that only one line has takes an edit
+                        if within(other, line, edits) or most and len(some - other_some) <= most and within(other_words, words, most):
                             later.add(line_id)
                             break
             yield pd.DataFrame({"line_id": np.fromiter(later, np.int64, len(later))})
@@ -159,7 +234,8 @@ def removed_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFr
 
     Of equal lines the first stays: the one in the document with the smallest id, at the
     smallest line number. A line of at least ``shortest`` characters also goes, with all
-    its copies, when it is within ``edits`` of another line that appears earlier. Lines
+    its copies, when another line that appears earlier is within ``edits`` of it, or differs
+    in few of its words: one in a line of 20 words, and one more for every ten. Lines
     without a word stay and count for nothing; a document without anything to remove, or
     without an id, has no row. Rows that repeat a ``doc_id`` are taken as one document
     whose equal line numbers are copies of each other.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from meterwise.llm.lines import removed_lines, within, without_lines
+from meterwise.llm.lines import line_words, removed_lines, within, without_lines
 
 SCHEMA = "doc_id bigint, text string, line string"
 
@@ -26,6 +26,12 @@ def edited(line, n, r):
     return line
 
 
+def with_other_words(words, n, r):
+    """``words`` with ``n`` of them replaced, spread over the line."""
+    at = set(r.sample(range(len(words)), n))
+    return [f"other{r.randrange(10**6)}" if i in at else w for i, w in enumerate(words)]
+
+
 def test_bounded_distance():
     r = random.Random(1)
     for _ in range(6000):
@@ -56,5 +62,27 @@ def test_removed_lines_equal_a_direct_comparison(spark):
         assert kept[i] == (None if lines is None else "\n".join(lines))
 
 
+def test_long_lines_with_replaced_words(spark):
+    """The limit grows with the line: one word of 20, two of 30, and so on; against all pairs."""
+    r = random.Random(8)
+    vocabulary = ["".join(r.choices("abcdefghijklmnop", k=r.randint(4, 11))) for _ in range(900)]
+    lines = []
+    for size in (15, 20, 29, 30, 45, 90, 150):
+        for _ in range(4):
+            words = r.choices(vocabulary, k=size)
+            lines.append(" ".join(words))
+            for edits in (1, size // 10 - 1, size // 10):
+                lines.append(" ".join(with_other_words(words, edits, r)))
+    lines += ["".join(map(chr, range(0x4E00, 0x4E28))), "".join(map(chr, [*range(0x4E00, 0x4E10), 0x5000, 0x5001, 0x5002, *range(0x4E13, 0x4E28)]))]
+    want = []
+    for n, line in enumerate(lines):
+        a = line_words(line)
+        if any(len(b) == len(a) and distance(b, a) <= len(a) // 10 - 1 for b in map(line_words, lines[:n])):
+            want.append(n)
+    assert {4 * i + 1 for i in range(4, 28)} | {len(lines) - 1} <= set(want)  # a copy with one other word
+    found = removed_lines(spark.createDataFrame([(n, line, "") for n, line in enumerate(lines)], SCHEMA))
+    assert sorted(x.doc_id for x in found.collect()) == want
+
+
 def test_empty_table(spark):
     assert removed_lines(spark.createDataFrame([], SCHEMA)).collect() == []
