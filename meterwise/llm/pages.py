@@ -146,6 +146,8 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             continue
         tag, closing = match[2].lower(), bool(match[1])
         if tag in _SKIPPED and not closing:
+            if tag == "svg" and match[3].endswith("/"):
+                continue  # an empty drawing; the other tags stay open in spite of a slash
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
             continue

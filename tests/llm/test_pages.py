@@ -28,6 +28,12 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"{text}\n\n{text}"
 
 
+def test_text_after_an_empty_drawing():
+    text = "This paragraph has a good number of words that are not links at all, so it reads like an article."
+    for drawing in ("<svg/>", '<svg class="icon" />', "<svg><title>No</title></svg>"):
+        assert main_text(f"<article>{drawing}<p>{text}</p></article>") == text
+
+
 def test_tree_agrees_with_its_table():
     assert all(_belongs(row[:-1]) == bool(row[-1]) for row in training_rows())
 
