@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import lines, mixing, packing, pages, passages, private, repetition, shards, simhash, vectors
+from meterwise.llm import lines, metric_tree, mixing, packing, pages, passages, private, repetition, shards, simhash, vectors, whitening
 from meterwise.sources.tables import read_table
 
 
@@ -76,3 +76,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings: equal labels and a cosine of at least 0.98."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]), least_cosine=0.98)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in their 32 leading principal components, each of variance 1."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), components=32, scale=64)
+
+
+def greatest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner products, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).filter(whitening.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x))
+    return metric_tree.top_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, count=5)
