@@ -17,10 +17,11 @@ there tells which other regions it must visit.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,11 @@ PAGE, TREE, BRANCHES, QUERIES = 256, 8192, 32, 65_536
 _PAGES = "tree bigint, page int, above int, centre array<double>, radius double, to_above double, ids array<bigint>, to_centre array<double>, points array<double>"
 
 
-def lifted(vectors: list[np.ndarray], size: int, longest: float | None = None) -> np.ndarray:
+def lifted(vectors: Sequence[np.ndarray], size: int, longest: float | None = None) -> np.ndarray:
     """Vectors as rows with one more component, which gives all the same length; 0 if none is asked for."""
+    lengths = np.fromiter(map(len, vectors), np.int64, len(vectors))
     rows = np.zeros((len(vectors), size + 1))
-    for row, vector in zip(rows, vectors):
-        row[: len(vector)] = vector
+    rows[np.arange(size + 1) < lengths[:, None]] = np.concatenate([*vectors, []])
     if longest is not None:
         rows[:, size] = np.sqrt(np.maximum(longest**2 - (rows**2).sum(axis=1), 0))
     return rows
@@ -127,16 +128,19 @@ def _products(points: np.ndarray, query: np.ndarray, reach: float) -> np.ndarray
     return np.array([sum(int(x) * y for x, y in zip(point, whole)) for point in points[:, :-1]], object)
 
 
-def _trees(vectors: DataFrame, centres: np.ndarray, size: int, longest: float) -> DataFrame:
-    """Vectors with their region and their distance from its centre."""
+def _in_regions(vectors: DataFrame, centres: np.ndarray, size: int, longest: float) -> DataFrame:
+    """Vectors with the region of their nearest centre and their distance from it."""
 
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            points = lifted(frame["vector"].tolist(), size, longest)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("vector")
+            vectors = np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy()))[:-1]
+            points = lifted(vectors, size, longest)
             region = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
-            yield frame.assign(region=region, away=np.sqrt(((points - centres[region]) ** 2).sum(axis=1)))
+            away = _apart(points, centres[region])
+            yield batch.append_column("region", pa.array(region, pa.int32())).append_column("away", pa.array(away))
 
-    return vectors.mapInPandas(deal, "vec_id bigint, vector array<double>, region int, away double")
+    return vectors.mapInArrow(deal, "vec_id bigint, vector array<double>, _asked boolean, region int, away double")
 
 
 def top_products(vectors: DataFrame, queries: Column, count: int = 5, learn_from: int = 10_000, regions: int = 256) -> DataFrame:
@@ -153,13 +157,14 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 5, learn_from
     """
     used = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("_asked"))
     used = used.filter(F.col("vec_id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False)))
+    used = checkpointed(used)  # read several times
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     total, size, longest = used.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)), F.coalesce(F.max(length), F.lit(0.0))).first()
     longest *= 1 + 1e-12
     sample = used.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(learn_from, regions, -(-total // TREE)) or 1).select("vector").collect()
     centres = lifted([np.array(r[0]) for r in sample] or [np.zeros(0)], size, longest)
 
-    dealt = checkpointed(_trees(used.select("vec_id", "vector"), centres, size, longest))
+    dealt = checkpointed(_in_regions(used, centres, size, longest))
     held = {r["region"]: (r["trees"], r["radius"]) for r in dealt.groupBy("region").agg(F.ceil(F.count("*") / TREE).alias("trees"), F.max("away").alias("radius")).collect()}  # one row for each region
     trees = np.array([held.get(region, (0, 0.0))[0] for region in range(len(centres))], np.int64)
     radii = np.array([held.get(region, (0, 0.0))[1] for region in range(len(centres))])
