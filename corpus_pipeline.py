@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one, exactly or with few edits for their length."""
-    left = lines.without_lines(docs, lines.removed_lines(docs, edits=2, shortest=24))
+    left = lines.without_lines(docs, lines.removed_lines(docs, edits=2, span=12))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

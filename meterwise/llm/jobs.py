@@ -19,7 +19,7 @@ def vocabulary() -> str:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines and those that repeat, exactly or with few edits for their length, a line that appears earlier."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    removed = lines.removed_lines(docs, edits=2, shortest=24)
+    removed = lines.removed_lines(docs, edits=2, span=12)
     return (
         docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
         .join(removed, "doc_id", "left")

@@ -15,16 +15,17 @@ of the runs of six words in them is a key that both lines have.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.groups import block_pairs, checkpointed, whole_groups
-from meterwise.llm.words import window_hashes, word_hashes, words_of
+from meterwise.llm.words import mixed, window_hashes, words_of
 
 # A line's place as one number: documents in the order of their ids, then line numbers.
 _PLACE = "decimal(38,0)"
@@ -32,8 +33,18 @@ _PLACE = "decimal(38,0)"
 _SLOTS = 1 << 19
 # Words in a segment of a long line, and in the runs whose hashes are its keys.
 _SEGMENT, _RUN = 10, 6
-# Characters of scripts that put no spaces between words; each counts as a word.
-_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# Characters of text for each bucket of keys and for each step of making them, and how many
+# lines of one batch need no bucket to meet.
+_BUCKET, _CHUNK, _OFTEN = 1 << 25, 1 << 17, 32
+# Numbers of words that mark keys without a place, and those of lines that are known to meet.
+_ANYWHERE, _KNOWN = -1, -2
+# Scripts that put no spaces between words, as first and last characters; each character counts as a word.
+_UNSPACED_FROM = np.array([0x0E00, 0x1000, 0x1780, 0x3040, 0x3400, 0xF900, 0x20000])
+_UNSPACED_TO = np.array([0x0EFF, 0x109F, 0x17FF, 0x30FF, 0x9FFF, 0xFAFF, 0x3FFFF])
+_UNSPACED = re.compile("([" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(_UNSPACED_FROM, _UNSPACED_TO)) + "])")
+# An odd number and its inverse modulo 2**64, for hashes of substrings.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def within(a: Sequence, b: Sequence, edits: int) -> bool:
@@ -89,42 +100,74 @@ def word_edits(a: Sequence, b: Sequence) -> int:
     return max(0, min(len(a), len(b)) // _SEGMENT - 1)
 
 
-def run_keys(lines: pa.Array) -> pa.Array:
-    """Each line's number of words, and its keys with their places.
+def character_edits(length, edits: int, span: int):
+    """Edits of characters with which a line of ``length`` is still near another: one for every ``span``, up to ``edits``."""
+    return np.minimum(length // span, edits)
 
-    Two lines with ten words in a row in common share a key there. Lines of fewer than two
-    segments have no keys.
+
+@lru_cache(maxsize=4)
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, base, np.uint64)) * np.uint64(pow(int(base), -1, 1 << 64))
+
+
+def _substring_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hashes of any parts of ``codes``, from their starts and ends."""
+    size = 1 << max(18, int(len(codes) + 1).bit_length())
+    power, back = _powers(_BASE, size), _powers(_INVERSE, size)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * power[: len(codes)], out=total[1:])
+    return lambda start, end: mixed((total[end] - total[start]) * back[start])
+
+
+def line_keys(lines: list[str], edits: int, span: int) -> tuple[np.ndarray, ...]:
+    """Keys that near lines share: (key, line, words, at, indexed), one entry for each.
+
+    ``line`` is the line's place in ``lines``, ``words`` its number of words and ``at`` the word
+    where the key stands. Lines of up to a few dozen words have a key for each of their segments,
+    which is indexed, and one for each of their substrings that can meet a segment of a line that
+    is as long or slightly shorter. From two segments of words on, a line has keys from the runs
+    of words in it; two lines with ten words in a row in common share one there.
+
+    An edited character changes two words at most, so in a line with enough words ten in a row
+    are left unchanged by ``edits``; such a line needs no segments of characters.
     """
-    words = [line_words(line) for line in lines.to_pylist()]
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    long = [w for w in words if len(w) >= 2 * _SEGMENT]
-    line = np.repeat(np.flatnonzero(counts >= 2 * _SEGMENT), [len(w) for w in long])
-    hashes = window_hashes(word_hashes([x for w in long for x in w]), _RUN)
-    places = max(0, len(line) - _SEGMENT + 1)
-    least = np.arange(places) + np.argmin([hashes[i : i + places] for i in range(_SEGMENT - _RUN + 1)], axis=0)
-    least = np.unique(least[line[:places] == line[len(line) - places :]])
-    line, starts = line[least], np.cumsum(np.where(counts >= 2 * _SEGMENT, counts, 0)) - counts
-    ends = np.cumsum(np.bincount(line, minlength=len(words)))
-    marks = pa.StructArray.from_arrays([pa.array(hashes[least].view(np.int64)), pa.array(least - starts[line], pa.int32())], ["key", "at"])
-    keys = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), marks)
-    return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), keys], ["words", "keys"])
-
-
-def _segment(line: Column, length: Column, i: int, shift: int, count: int) -> Column:
-    """Key of the substring of ``line`` that meets segment ``i`` of a line of ``length``, moved by ``shift``."""
-    start, end = F.floor(length * i / count), F.floor(length * (i + 1) / count)
-    return F.xxhash64(F.lit(i), length, F.substring(line, start.cast("int") + 1 + shift, (end - start).cast("int")))
-
-
-def _probes(edits: int) -> list[tuple[int, int, int]]:
-    """(how much shorter the other line is, segment, shift) that a line within ``edits`` must meet."""
-    return [
-        (shorter, i, shift)
-        for shorter in range(edits + 1)
-        for i in range(edits + 1)
-        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)
-        if shorter or shift
-    ]
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    starts = np.cumsum(lengths) - lengths
+    hashed = _substring_hashes(codes)
+
+    # Words: runs of characters other than white space; in unspaced scripts each character is one.
+    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    alone = codes >= _UNSPACED_FROM[0]
+    alone[alone] = np.searchsorted(_UNSPACED_FROM, codes[alone], "right") > np.searchsorted(_UNSPACED_TO, codes[alone], "left")
+    cut = np.zeros(len(codes) + 1, bool)  # where a word can't go on
+    cut[1:-1] = space[1:] | space[:-1] | alone[1:] | alone[:-1]
+    cut[starts] = cut[-1] = True
+    first, last = np.flatnonzero(cut[:-1] & ~space), np.flatnonzero(cut[1:] & ~space) + 1
+    line = np.searchsorted(starts, first, "right") - 1
+    words = np.bincount(line, minlength=len(lines))
+
+    long = (words >= 2 * _SEGMENT)[line]
+    runs = window_hashes(hashed(first[long], last[long]), _RUN)
+    of, before = line[long], np.cumsum(np.where(words >= 2 * _SEGMENT, words, 0)) - words
+    places = max(0, len(of) - _SEGMENT + 1)
+    least = np.arange(places) + np.argmin([runs[i : i + places] for i in range(_SEGMENT - _RUN + 1)], axis=0) if places else np.empty(0, np.int64)
+    least = np.unique(least[of[:places] == of[len(of) - places :]])
+    found = [(runs[least], of[least], least - before[of[least]], np.ones(len(least), bool))]
+
+    short = np.flatnonzero(words < (_SEGMENT - 1) * (edits + 1) + 2 * edits + 1)
+    for k in range(1, edits + 1):
+        for shorter in range(k + 1):
+            rows = short[character_edits(lengths[short] - shorter, edits, span) == k]
+            size = lengths[rows] - shorter
+            for i in range(k + 1):
+                start, end = size * i // (k + 1), size * (i + 1) // (k + 1)
+                for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1):
+                    part = hashed(starts[rows] + start + shift, starts[rows] + end + shift)
+                    own = np.full(len(rows), shorter == shift == 0)
+                    found.append((mixed(part + (size * 64 + k * 8 + i).astype(np.uint64)), rows, np.zeros(len(rows), np.int64), own))
+    key, line, at, indexed = (np.concatenate(x) for x in zip(*found))
+    return key, line, np.where(np.arange(len(key)) < len(least), words[line], 0), at, indexed
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -136,41 +179,80 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "line_no", F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("line_id"), "line")
 
 
-def _meeting(lines: DataFrame, edits: int) -> DataFrame:
+def _meeting(lines: DataFrame, edits: int, span: int) -> DataFrame:
     """(key, line_id, indexed) of every line whose key another line has too.
 
-    A line's keys are computed where it is read, and its copies are reduced to one row of
-    keys before the shuffle; texts don't travel. The rows are held against each other by a
-    semi join, which Spark can split where very many lines share a key.
-
-    An edited character changes two words at most, so in a line with enough words ten in a
-    row are left unchanged by ``edits``; such a line needs no segments of characters.
+    Keys are far more than lines, and few of them meet another, so they travel packed: each
+    batch of lines sends one row to each of many buckets, and a bucket's keys are sorted in
+    one go. Buckets are as many as keep each of them small. A key that many lines of one
+    batch share needs no bucket to know that it meets: these lines are spread over all
+    buckets, and two of them stand for the others where the key belongs.
     """
-    enough = (_SEGMENT - 1) * (edits + 1) + 2 * edits + 1
-    runs = F.arrow_udf(run_keys, "words int, keys array<struct<key: bigint, at: int>>")
-    lines = lines.select("line_id", "line", runs("line").alias("_runs"))
-    size = F.length("line")
-    own = [_segment(F.col("line"), size, i, 0, edits + 1) for i in range(edits + 1)]
-    moved = [_segment(F.col("line"), size - less, i, shift, edits + 1) for less, i, shift in _probes(edits)]
-    keys = [F.when(F.col("_runs.words") < enough, k).alias(f"_k{n}") for n, k in enumerate(own + moved)]
-    names = ["_runs", *(f"_k{n}" for n in range(len(keys)))]
-    distinct = lines.select("line_id", "_runs", *keys).groupBy("line_id").agg(*(F.min(n).alias(n) for n in names))
-
-    def row(key: Column, indexed: bool, words: Column, at: Column) -> Column:
-        return F.struct(key.alias("key"), (F.col("line_id") + int(indexed)).alias("marked"), words.alias("words"), at.alias("at"))
-
-    short = F.array(*(row(F.col(f"_k{n}"), n <= edits, F.lit(0), F.lit(0)) for n in range(len(keys))))
-    rows = F.explode(F.concat(short, F.transform("_runs.keys", lambda k: row(k["key"], True, F.col("_runs.words"), k["at"]))))
-    keyed = distinct.select(rows.alias("_row")).select("_row.*").filter("key is not null")
-    # Both sides have the same columns, so the rows are shuffled once and read twice.
-    other = keyed.select(F.col("key").alias("_key"), F.col("marked").alias("_other"), F.col("words").alias("_words"), F.col("at").alias("_at"))
-    line_id, other_id = (F.col(c).bitwiseAND(F.lit(-2)) for c in ("marked", "_other"))
-    # Edits move what they leave unchanged by no more than their number, seen from either end.
-    most = F.greatest(F.floor(F.least("words", "_words") / _SEGMENT) - 1, F.lit(2 * edits))
-    moved_by, longer_by = F.col("at") - F.col("_at"), F.col("words") - F.col("_words")
-    near = (F.abs(moved_by) + F.abs(longer_by - moved_by)) <= most
-    met = keyed.join(other, (F.col("key") == F.col("_key")) & (line_id != other_id) & near, "left_semi")
-    return met.groupBy("key", line_id.alias("line_id")).agg(F.max(F.col("marked").bitwiseAND(F.lit(1)) == 1).alias("indexed"))
+    size = lines.agg(F.coalesce(F.sum(F.length("line")), F.lit(0))).first()[0]
+    buckets = max(size // _BUCKET + 1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rows = np.unique(batch.column("line_id").to_numpy(), return_index=True)
+            lines = batch.column("line").take(pa.array(rows)).to_pylist()
+            parts, cuts = [], np.flatnonzero(np.diff(np.cumsum([0, *map(len, lines)]) // _CHUNK))
+            for lo, hi in zip([0, *cuts], [*cuts, len(lines)]):  # small arrays stay in the processor's cache
+                key, line, words, at, indexed = line_keys(lines[lo:hi], edits, span)
+                parts.append((key, ids[lo + line] + indexed, words, at))
+            key, marked, words, at = (np.concatenate(x) for x in zip(*parts))
+            bucket, key = (key % np.uint64(buckets)).astype(np.int64), (key // np.uint64(buckets)).astype(np.uint32)
+            _, same, sizes = np.unique(key.astype(np.int64) * buckets + bucket, return_inverse=True, return_counts=True)
+            often = np.flatnonzero(sizes[same] > _OFTEN)
+            stands = often[np.unique(np.stack([same[often], np.arange(len(often)) % 2]), axis=1, return_index=True)[1]]
+            # These lines are known to meet: ``words`` says so, and ``at`` where their key belongs.
+            spread = (marked[often].view(np.uint64) // np.uint64(2) % np.uint64(buckets)).astype(np.int64)
+            rest = np.flatnonzero(sizes[same] <= _OFTEN)
+            words = np.where(words > 32_000, _ANYWHERE, words)
+            columns = [
+                np.concatenate([bucket[rest], bucket[stands], spread]),
+                np.concatenate([key[rest], key[stands], key[often]]).view(np.int32),
+                np.concatenate([marked[rest], marked[stands], marked[often]]),
+                np.concatenate([words[rest], np.full(len(stands), _ANYWHERE), np.full(len(often), _KNOWN)]).astype(np.int16),
+                np.concatenate([at[rest], at[stands], bucket[often]]).astype(np.int32),
+            ]
+            order = np.argsort(columns[0], kind="stable")
+            to, starts = np.unique(columns[0][order], return_index=True)
+            offsets = pa.array([*starts, len(order)], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(to), *(pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns[1:])], ["bucket", "key", "marked", "words", "at"])
+
+    def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, bounds in whole_groups(frames, ["bucket"]):
+            for lo, hi in zip(bounds, [*bounds[1:], len(frame)]):
+                key, marked, words, at = (np.concatenate(frame[c].iloc[lo:hi].tolist()) for c in ("key", "marked", "words", "at"))
+                home = np.where(words == _KNOWN, at, frame["bucket"].iloc[lo]).astype(np.int64)
+                yield _met(home << 32 | key.view(np.uint32), marked, words.astype(np.int64), at, edits)
+
+    packed = lines.select("line_id", "line").mapInArrow(pack, "bucket bigint, key array<int>, marked array<bigint>, words array<smallint>, at array<int>")
+    met = packed.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket").sortWithinPartitions("bucket").mapInPandas(meet, "key bigint, line_id bigint, indexed boolean")
+    return met.groupBy("key", "line_id").agg(F.max("indexed").alias("indexed"))
+
+
+def _met(key: np.ndarray, marked: np.ndarray, words: np.ndarray, at: np.ndarray, edits: int) -> pd.DataFrame:
+    """The entries of one bucket whose key another line has at a place that edits can explain."""
+    order = np.lexsort((marked, key))
+    key, marked, words, at = key[order], marked[order], words[order], at[order]
+    line, known = marked & -2, words == _KNOWN
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, np.int64)
+    sizes = np.diff([*starts, len(key)])
+    ends = np.repeat(starts + sizes, sizes)
+    meets = known | (ends - np.repeat(starts, sizes) > 2 * _OFTEN)
+    a, apart = np.flatnonzero(~meets & (np.repeat(sizes, sizes) > 1)), 0
+    while len(a):
+        apart += 1
+        a = a[a + apart < ends[a]]
+        b = a + apart
+        # Edits move what they leave unchanged by no more than their number, seen from either end.
+        most = np.maximum(np.minimum(words[a], words[b]) // _SEGMENT - 1, 2 * edits)
+        moved, longer = at[a] - at[b], words[a] - words[b]
+        near = (np.abs(moved) + np.abs(longer - moved) <= most) | (words[a] < 0) | (words[b] < 0)
+        near &= (line[a] != line[b]) & ((marked[a] | marked[b]) & 1 == 1)
+        meets[a[near]] = meets[b[near]] = True
+    return pd.DataFrame({"key": key[meets], "line_id": line[meets], "indexed": marked[meets] & 1 == 1})
 
 
 def _different(meeting: DataFrame) -> DataFrame:
@@ -192,15 +274,14 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.groupBy("line_id").agg(F.min("place").alias("first"), F.min("line").alias("line"))
 
 
-def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -> DataFrame:
+def later_lines(lines: DataFrame, edits: int, span: int, block: int = 512) -> DataFrame:
     """Ids of distinct lines that are near another one that appears earlier.
 
-    ``lines`` has (line_id, place, line), copies included. Lines are near within ``edits``
-    of characters or ``word_edits`` of words. Only lines of at least ``shortest`` characters
-    are compared, so that few edits leave most of a line unchanged.
+    ``lines`` has (line_id, place, line), copies included. Lines are near within the
+    ``character_edits`` of the shorter one or ``word_edits`` of words.
     """
-    long = lines.filter(F.length("line") >= shortest)
-    meeting = checkpointed(_different(checkpointed(_meeting(long, edits))))
+    long = lines.filter(F.length("line") >= span)  # no edit is allowed in a shorter one
+    meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span))))
     texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
     group = ["key", "block_a", "block_b"]
     dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
@@ -221,7 +302,7 @@ def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -
                         if other_id == line_id or not (indexed or other_indexed) or cross[lo] and own == other_own:
                             continue
                         most = word_edits(other_words, words)  # each word that only one line has takes an edit
-                        if within(other, line, edits) or most and len(some - other_some) <= most and within(other_words, words, most):
+                        if within(other, line, int(character_edits(min(len(other), len(line)), edits, span))) or most and len(some - other_some) <= most and within(other_words, words, most):
                             later.add(line_id)
                             break
             yield pd.DataFrame({"line_id": np.fromiter(later, np.int64, len(later))})
@@ -229,20 +310,21 @@ def later_lines(lines: DataFrame, edits: int, shortest: int, block: int = 512) -
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInPandas(verify, "line_id bigint").distinct()
 
 
-def removed_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFrame:
+def removed_lines(docs: DataFrame, edits: int = 2, span: int = 12) -> DataFrame:
     """The lines to take out of each document: (doc_id, removed), line numbers from 0 in order.
 
     Of equal lines the first stays: the one in the document with the smallest id, at the
-    smallest line number. A line of at least ``shortest`` characters also goes, with all
-    its copies, when another line that appears earlier is within ``edits`` of it, or differs
-    in few of its words: one in a line of 20 words, and one more for every ten. Lines
+    smallest line number. A line also goes, with all its copies, when another line that
+    appears earlier differs from it in few characters or words. The limit grows with the
+    shorter line: one character for every ``span`` up to ``edits``, then one word in a line of
+    20 words, and one more for every ten. Lines
     without a word stay and count for nothing; a document without anything to remove, or
     without an id, has no row. Rows that repeat a ``doc_id`` are taken as one document
     whose equal line numbers are copies of each other.
     """
     place = F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")
     lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place.cast(_PLACE))
-    near = checkpointed(later_lines(lines, edits, shortest)).withColumn("near", F.lit(True))
+    near = checkpointed(later_lines(lines, edits, span)).withColumn("near", F.lit(True))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     going = firsts.join(near, "line_id", "left").filter("copies > 1 or near").select("line_id", "first", "near")
     return (

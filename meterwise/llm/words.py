@@ -36,13 +36,13 @@ def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
             total = part.copy() if total is None else total * np.uint64(weight) + part
             done += length
         if length * 2 > n:
-            return _mixed(total)
+            return mixed(total)
         power = power[:-length] * np.uint64(weight) + power[length:]
         weight = (weight * weight + 2 * length) % (1 << 64)
         length *= 2
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the differences of near values over all bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))

@@ -51,7 +51,7 @@ def test_removed_lines_equal_a_direct_comparison(spark):
     for i, text in rows:
         for n, line in enumerate((text or "").split("\n")):
             if line.strip(" \t\r\v\f"):
-                if line in seen or len(line) >= 24 and any(len(x) >= 24 and abs(len(x) - len(line)) < 3 and distance(x, line) <= 2 for x in seen):
+                if line in seen or any(abs(len(x) - len(line)) < 3 and distance(x, line) <= min(2, len(x) // 12, len(line) // 12) for x in seen):
                     want.setdefault(i, []).append(n)
                 seen.append(line)
     removed = removed_lines(docs)
