@@ -52,9 +52,10 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
 
     Both are strings, or both are lists of words.
 
-    After the common ends are cut off, ``near[d]`` holds the places in ``a`` that are
-    reached from the part of ``b`` read so far with d edits, as bits of a band that
-    moves along the diagonal; it is empty as soon as the limit is broken.
+    After the common ends are cut off, columns of the distance table are computed as bits
+    (Myers, 1999; banded by Hyyrö, 2003): ``up`` and ``down`` mark where the distance grows and
+    falls from one row to the next, in a band of 2 * edits + 1 rows around the diagonal.
+    ``distance`` follows the band's last row, then the table's.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -62,20 +63,29 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     a, b = a[head:], b[head:]
     tail = _common(a[::-1], b[::-1])
     a, b = a[: len(a) - tail], b[: len(b) - tail]
-    if len(a) <= edits and len(b) <= edits:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) <= edits:
         return True
+    places: dict = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
     band = (1 << 2 * edits + 1) - 1
-    near = [((1 << d + 1) - 1) << edits for d in range(edits + 1)]
-    for j, c in enumerate(b):
-        first = max(0, j - edits)
-        same = sum(1 << t for t, x in enumerate(a[first : j + edits + 1], first - j + edits) if x == c)
-        before, last = 0, 0
-        for d, now in enumerate(near):
-            near[d] = last = (now & same | before >> 1 | before | last << 1) & band
-            before = now
-        if not last:
-            return False
-    return bool(near[edits] >> (len(a) - len(b) + edits) & 1)
+    up, down, distance = band >> edits << edits, 0, edits
+    for j, x in enumerate(b):
+        same = places.get(x, 0)
+        same = (same >> j - edits if j >= edits else same << edits - j) & band
+        diagonal = ((same & up) + up ^ up | same | down) & band
+        right_up, right_down = (down | ~(diagonal | up)) & band, diagonal & up
+        row = len(a) - 1 - j + edits  # the table's last row, as a bit of the band
+        if row >= 2 * edits:
+            distance += not diagonal >> 2 * edits
+            if distance > 2 * edits + len(b) - len(a):
+                return False
+        else:
+            distance += (right_up >> row & 1) - (right_down >> row & 1)
+        up, down = (right_down | ~(diagonal >> 1 | right_up)) & band, diagonal >> 1 & right_up
+    return distance <= edits
 
 
 def _common(a: Sequence, b: Sequence) -> int:
@@ -119,6 +129,82 @@ def _substring_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], n
     return lambda start, end: mixed((total[end] - total[start]) * back[start])
 
 
+def _chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """First and last place of runs of lines whose arrays fit the processor's cache; one run at least."""
+    cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, lines)]) // _CHUNK))
+    return zip([0, *cuts], [*cuts, len(lines)])
+
+
+def _joined(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all lines in one array, where each line starts, and its length."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    return codes, np.cumsum(lengths) - lengths, lengths
+
+
+def _words_in(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and line of every word, as in ``line_words``."""
+    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    alone = codes >= _UNSPACED_FROM[0]
+    alone[alone] = np.searchsorted(_UNSPACED_FROM, codes[alone], "right") > np.searchsorted(_UNSPACED_TO, codes[alone], "left")
+    cut = np.zeros(len(codes) + 1, bool)  # where a word can't go on
+    cut[1:-1] = space[1:] | space[:-1] | alone[1:] | alone[:-1]
+    cut[starts] = cut[-1] = True
+    first, last = np.flatnonzero(cut[:-1] & ~space), np.flatnonzero(cut[1:] & ~space) + 1
+    return first, last, np.searchsorted(starts, first, "right") - 1
+
+
+def _bits(hashes: np.ndarray, line: np.ndarray, lines: int, size: int) -> np.ndarray:
+    """For each line, a set of hashes as ``size`` numbers of 64 bits."""
+    bits = np.zeros((lines, size), np.uint64)
+    np.bitwise_or.at(bits, (line, (hashes >> np.uint64(6)) % np.uint64(size)), np.uint64(1) << (hashes & np.uint64(63)))
+    return bits
+
+
+class Comparison:
+    """Lines with what tells most of them apart at a glance.
+
+    An edited character changes two pairs of neighbouring characters at most, and an edited
+    word one word. Lines that differ in more of them need no edit distance.
+    """
+
+    def __init__(self, lines: list[str], edits: int, span: int) -> None:
+        self.lines, self.edits, self.span = lines, edits, span
+        parts = []
+        for lo, hi in _chunks(lines):
+            codes, starts, lengths = _joined(lines[lo:hi])
+            inner = np.ones(max(0, len(codes) - 1), bool)
+            inner[starts[1:] - 1] = False
+            at = np.flatnonzero(inner)
+            pairs = _bits(mixed(codes[at] * _BASE + codes[at + 1]), np.searchsorted(starts, at, "right") - 1, hi - lo, 4)
+            first, last, line = _words_in(codes, starts)
+            words = _bits(_substring_hashes(codes)(first, last), line, hi - lo, 8)
+            parts.append((lengths, np.bincount(line, minlength=hi - lo), pairs, words))
+        self.lengths, self.counts, self.pairs, self.words = (np.concatenate(x) for x in zip(*parts))
+        self.word_lists: dict[int, list[bytes]] = {}
+
+    def near(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Which pairs of places of lines may be near."""
+        letters = character_edits(np.minimum(self.lengths[later], self.lengths[earlier]), self.edits, self.span)
+        alike = (letters > 0) & (np.abs(self.lengths[later] - self.lengths[earlier]) <= letters)
+        alike[alike] = np.bitwise_count(self.pairs[later[alike]] & ~self.pairs[earlier[alike]]).sum(axis=1) <= 2 * letters[alike]
+        most = np.minimum(self.counts[later], self.counts[earlier]) // _SEGMENT - 1
+        same = (most > 0) & (np.abs(self.counts[later] - self.counts[earlier]) <= most) & ~alike
+        same[same] = np.bitwise_count(self.words[later[same]] & ~self.words[earlier[same]]).sum(axis=1) <= most[same]
+        return alike | same
+
+    def within_limits(self, later: int, earlier: int) -> bool:
+        """Whether two lines are near by the characters or the words that differ."""
+        a, b = self.lines[earlier], self.lines[later]
+        if within(a, b, min(min(len(a), len(b)) // self.span, self.edits)):
+            return True
+        if min(self.counts[later], self.counts[earlier]) < 2 * _SEGMENT:
+            return False
+        x, y = (self.word_lists.get(n) or self.word_lists.setdefault(n, line_words(self.lines[n])) for n in (earlier, later))
+        most = word_edits(x, y)
+        return len(set(y).difference(x)) <= most and within(x, y, most)
+
+
 def line_keys(lines: list[str], edits: int, span: int) -> tuple[np.ndarray, ...]:
     """Keys that near lines share: (key, line, words, at, indexed), one entry for each.
 
@@ -131,20 +217,9 @@ def line_keys(lines: list[str], edits: int, span: int) -> tuple[np.ndarray, ...]
     An edited character changes two words at most, so in a line with enough words ten in a row
     are left unchanged by ``edits``; such a line needs no segments of characters.
     """
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.cumsum(lengths) - lengths
+    codes, starts, lengths = _joined(lines)
     hashed = _substring_hashes(codes)
-
-    # Words: runs of characters other than white space; in unspaced scripts each character is one.
-    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    alone = codes >= _UNSPACED_FROM[0]
-    alone[alone] = np.searchsorted(_UNSPACED_FROM, codes[alone], "right") > np.searchsorted(_UNSPACED_TO, codes[alone], "left")
-    cut = np.zeros(len(codes) + 1, bool)  # where a word can't go on
-    cut[1:-1] = space[1:] | space[:-1] | alone[1:] | alone[:-1]
-    cut[starts] = cut[-1] = True
-    first, last = np.flatnonzero(cut[:-1] & ~space), np.flatnonzero(cut[1:] & ~space) + 1
-    line = np.searchsorted(starts, first, "right") - 1
+    first, last, line = _words_in(codes, starts)
     words = np.bincount(line, minlength=len(lines))
 
     long = (words >= 2 * _SEGMENT)[line]
@@ -195,8 +270,8 @@ def _meeting(lines: DataFrame, edits: int, span: int) -> DataFrame:
         for batch in batches:
             ids, rows = np.unique(batch.column("line_id").to_numpy(), return_index=True)
             lines = batch.column("line").take(pa.array(rows)).to_pylist()
-            parts, cuts = [], np.flatnonzero(np.diff(np.cumsum([0, *map(len, lines)]) // _CHUNK))
-            for lo, hi in zip([0, *cuts], [*cuts, len(lines)]):  # small arrays stay in the processor's cache
+            parts = []
+            for lo, hi in _chunks(lines):
                 key, line, words, at, indexed = line_keys(lines[lo:hi], edits, span)
                 parts.append((key, ids[lo + line] + indexed, words, at))
             key, marked, words, at = (np.concatenate(x) for x in zip(*parts))
@@ -287,25 +362,30 @@ def later_lines(lines: DataFrame, edits: int, span: int, block: int = 512) -> Da
     dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.empty(0, np.int64)
         for frame, starts in whole_groups(frames, group):
-            columns = [frame[c].tolist() for c in ("first", "line", "line_id", "indexed", "block_own")]
-            columns.append([line_words(line) for line in columns[1]])
-            columns.append([set(words) for words in columns[-1]])
+            ids, some, line = np.unique(frame["line_id"].to_numpy(), return_index=True, return_inverse=True)
+            texts = Comparison(frame["line"].iloc[some].tolist(), edits, span)
+            first, indexed, own = frame["first"].to_numpy()[some], frame["indexed"].to_numpy(), frame["block_own"].to_numpy()
+            rank = np.empty(len(ids), np.int64)
+            rank[np.argsort(first, kind="stable")] = np.arange(len(ids))
             cross = (frame["block_a"] != frame["block_b"]).to_numpy()
-            later = set()
-            for lo, hi in zip(starts, [*starts[1:], len(frame)]):
-                rows = sorted(zip(*(c[lo:hi] for c in columns)), key=lambda r: r[0])
-                for n, (_, line, line_id, indexed, own, words, some) in enumerate(rows):
-                    if line_id in later:
-                        continue
-                    for _, other, other_id, other_indexed, other_own, other_words, other_some in rows[:n]:
-                        if other_id == line_id or not (indexed or other_indexed) or cross[lo] and own == other_own:
-                            continue
-                        most = word_edits(other_words, words)  # each word that only one line has takes an edit
-                        if within(other, line, int(character_edits(min(len(other), len(line)), edits, span))) or most and len(some - other_some) <= most and within(other_words, words, most):
-                            later.add(line_id)
-                            break
-            yield pd.DataFrame({"line_id": np.fromiter(later, np.int64, len(later))})
+            ends = np.repeat([*starts[1:], len(frame)], np.diff([*starts, len(frame)]))
+            later = np.isin(ids, found)
+            a, apart = np.arange(len(frame)), 0
+            while len(a):
+                apart += 1
+                a = a[a + apart < ends[a]]
+                b = a + apart
+                meet = (indexed[a] | indexed[b]) & (~cross[a] | (own[a] != own[b])) & (line[a] != line[b])
+                x, y = line[a[meet]], line[b[meet]]
+                x, y = np.where(rank[x] > rank[y], x, y), np.where(rank[x] > rank[y], y, x)
+                x, y = x[~later[x]], y[~later[x]]
+                near = texts.near(x, y)
+                for i, j in set(zip(x[near].tolist(), y[near].tolist())):
+                    later[i] = later[i] or texts.within_limits(i, j)
+            found = np.union1d(found, ids[later])
+            yield pd.DataFrame({"line_id": ids[later]})
 
     return dealt.repartition(*group).sortWithinPartitions(*group).mapInPandas(verify, "line_id bigint").distinct()
 
