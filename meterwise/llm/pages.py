@@ -36,6 +36,13 @@ _ASIDE_NAMES = frozenset(
     "disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion "
     "recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+# Words that may stand beside them in one name; others give it another sense, as in "related-work" or "with-sidebar".
+_PLAIN_NAMES = frozenset(
+    "a area article articles b bar block body bottom box button buttons container content header icons inner item items left links list main "
+    "media page panel post posts primary right secondary section site text thread title top wrap wrapper".split()
+)
+# Elements that one end tag closes at most; deeper nesting is broken markup.
+_DEEPEST = 512
 
 # Labelled blocks of pages that mark no article, made up: words and linked share of the block
 # before, of the block and of the block after, and whether the block belongs to the main text.
@@ -96,15 +103,24 @@ def _set_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body") or tag in _MAIN and not in_main and "comment" not in attributes.lower():
         return False
-    names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups())))
-    words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return not _ASIDE_NAMES.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+    for name in " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups()))).split():
+        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
+        if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLAIN_NAMES:
+            return True
+    return bool(_HIDDEN.search(attributes))
 
 
 def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
-    """The page's text blocks in order: (text, words, linked share, set aside, in an article)."""
+    """The page's text blocks in order: (text, words, linked share, set aside, in an article).
+
+    What holds the article is never set aside. Of several articles that is the one in the
+    fewest elements set aside, then the one with the most words; readers' comments may be
+    articles too.
+    """
     found, parts, linked = [], [], []
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # (tag, set aside, in an article, in a link)
+    # (tag, places of the elements set aside, the article and what is set aside around it, in a link)
+    stack: list[tuple[str, tuple[int, ...], tuple[int, tuple[int, ...]] | None, bool]] = [("", (), None, False)]
+    opened, last = 0, page.rfind(">")
 
     def close_block() -> None:
         words = "".join(parts).split()
@@ -115,7 +131,7 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         linked.clear()
 
     def close(tag: str) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, max(0, len(stack) - _DEEPEST), -1):
             if stack[i][0] == tag:
                 del stack[i:]
                 return
@@ -125,8 +141,8 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     at = 0
     while at < len(page):
         mark = page.find("<", at)
-        match = _TAG.match(page, mark) if mark >= 0 else None
-        if mark >= 0 and not match and page[mark + 1 : mark + 2].isalpha():
+        match = _TAG.match(page, mark) if 0 <= mark < last else None
+        if 0 <= mark < last and not match and page[mark + 1 : mark + 2].isalpha():
             match = _UNQUOTED.match(page, mark)  # a quote that is never closed
         end = mark if match else (mark + 1 if mark >= 0 else len(page))
         if end > at:
@@ -160,10 +176,18 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         elif tag not in _VOID:
             if tag in ("p", "li", "a"):
                 close(tag)
-            _, aside, in_main, in_link = stack[-1]
-            stack.append((tag, aside or _set_aside(tag, match[3], in_main), in_main or tag in _MAIN, in_link or tag == "a"))
+            _, aside, article, in_link = stack[-1]
+            opened += 1
+            if _set_aside(tag, match[3], article is not None) and len(aside) < _DEEPEST:
+                aside = (*aside, opened)
+            stack.append((tag, aside, (opened, aside) if tag in _MAIN else article, in_link or tag == "a"))
     close_block()
-    return found
+    sizes: dict[tuple[int, tuple[int, ...]], int] = {}
+    for _, words, _, _, article in found:
+        if article:
+            sizes[article] = sizes.get(article, 0) + words
+    around = set(min(sizes, key=lambda article: (len(article[1]), -sizes[article]))[1]) if sizes else set()
+    return [(text, words, share, not around.issuperset(aside), article is not None) for text, words, share, aside, article in found]
 
 
 def main_text(page: str | None) -> str:

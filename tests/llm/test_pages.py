@@ -34,6 +34,28 @@ def test_text_after_an_empty_drawing():
         assert main_text(f"<article>{drawing}<p>{text}</p></article>") == text
 
 
+def test_names_that_only_sound_like_something_else():
+    text = "This paragraph has a good number of words that are not links at all, so it reads like an article."
+    comments = f'<section id="comments"><article><p>{text} {text}</p></article></section>'
+    for page in (
+        f'<div class="layout with-sidebar"><article><p>{text}</p></article>{comments}</div>',
+        f'<article class="post comments-open"><p>{text}</p></article>{comments}',
+        f'<div class="sidebar"><article><p>{text}</p></article>{comments}</div>',
+        f'<article><section class="related-work"><p>{text}</p></section><div class="related-posts"><p>{text}</p></div></article>',
+        f'<article><section id="social-history"><p>{text}</p></section></article>',
+    ):
+        assert main_text(page) == text, page
+
+
+def test_broken_pages_take_time_in_proportion():
+    import time
+
+    start = time.process_time()
+    for part in ("a<b ", "<i>", "</i>", '<a href="', "<b><div></b>", "<div class=ad>", "<!-", "<p"):
+        main_text("<div><b><div>" + "<i>" * 5000 + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 60
+
+
 def test_tree_agrees_with_its_table():
     assert all(_belongs(row[:-1]) == bool(row[-1]) for row in training_rows())
 
