@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from meterwise.llm.shards import balanced_shards, sized
 
 
@@ -42,3 +44,19 @@ def test_odd_rows(spark):
     found = balanced_shards(sized(spark.createDataFrame(rows, schema)), 4).collect()
     assert len(found) == len(rows)
     check(found, 4)
+
+
+def test_groups_of_ten_stay_whole(spark):
+    """Nine tenths of the documents have nine copies each."""
+    n = 8000
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 9 * n // 10, F.floor(F.col("id") / 10)).alias("link"))
+    found = balanced_shards(rows, shards=20).toPandas()
+    assert found.groupby("link")["shard"].nunique().max() == 1 and set(found["shard"].value_counts()) == {n // 20}
+
+
+def test_a_group_of_a_third_fills_shards(spark):
+    n = 6000
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit(1).cast("bigint")).when(F.col("id") % 3 == 1, F.floor(F.col("id") / 12) + 5).alias("link"))
+    found = balanced_shards(rows, shards=40).toPandas()
+    parts = found.groupby("link")["shard"].nunique()
+    assert parts[1] <= 15 and (parts.drop(1) > 1).mean() < 0.02 and set(found["shard"].value_counts()) == {n // 40}
