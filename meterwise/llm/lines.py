@@ -254,7 +254,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return split.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "line_no", F.xxhash64("line").bitwiseAND(F.lit(-2)).alias("line_id"), "line")
 
 
-def _meeting(lines: DataFrame, edits: int, span: int) -> DataFrame:
+def _meeting(lines: DataFrame, edits: int, span: int, characters: int) -> DataFrame:
     """(key, line_id, indexed) of every line whose key another line has too.
 
     Keys are far more than lines, and few of them meet another, so they travel packed: each
@@ -263,8 +263,7 @@ def _meeting(lines: DataFrame, edits: int, span: int) -> DataFrame:
     batch share needs no bucket to know that it meets: these lines are spread over all
     buckets, and two of them stand for the others where the key belongs.
     """
-    size = lines.agg(F.coalesce(F.sum(F.length("line")), F.lit(0))).first()[0]
-    buckets = max(size // _BUCKET + 1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(characters // _BUCKET + 1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -349,14 +348,15 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.groupBy("line_id").agg(F.min("place").alias("first"), F.min("line").alias("line"))
 
 
-def later_lines(lines: DataFrame, edits: int, span: int, block: int = 512) -> DataFrame:
+def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block: int = 512) -> DataFrame:
     """Ids of distinct lines that are near another one that appears earlier.
 
     ``lines`` has (line_id, place, line), copies included. Lines are near within the
-    ``character_edits`` of the shorter one or ``word_edits`` of words.
+    ``character_edits`` of the shorter one or ``word_edits`` of words. ``characters`` is
+    the length of all texts, which the work is dealt by.
     """
     long = lines.filter(F.length("line") >= span)  # no edit is allowed in a shorter one
-    meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span))))
+    meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span, characters))))
     texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
     group = ["key", "block_a", "block_b"]
     dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
@@ -404,7 +404,8 @@ def removed_lines(docs: DataFrame, edits: int = 2, span: int = 12) -> DataFrame:
     """
     place = F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")
     lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place.cast(_PLACE))
-    near = checkpointed(later_lines(lines, edits, span)).withColumn("near", F.lit(True))
+    characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    near = checkpointed(later_lines(lines, edits, span, characters)).withColumn("near", F.lit(True))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     going = firsts.join(near, "line_id", "left").filter("copies > 1 or near").select("line_id", "first", "near")
     return (
