@@ -55,3 +55,9 @@ def with_missing_months(counts: DataFrame) -> DataFrame:
         .select(F.col("month").alias("_counted"), months.alias("_month"), *kinds)
         .select(F.col("_month").alias("month"), *[F.when(F.col("_month") == F.col("_counted"), F.col(c)).otherwise(0).cast(kind).alias(c) for c, kind in kinds.items()])
     )
+
+
+def day_calendar(df: DataFrame, time_col: str, name: str = "day") -> DataFrame:
+    """Every day from the earliest to the latest value of ``time_col``, both included."""
+    bounds = df.agg(F.to_date(F.min(time_col)).alias("lo"), F.to_date(F.max(time_col)).alias("hi"))
+    return bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias(name))

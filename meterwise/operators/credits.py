@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.operators.ordered import greatest_so_far
+
 # Orders created before this instant are outside the accounting scope.
 ACCOUNTING_SINCE = dt.datetime(2019, 1, 17, tzinfo=dt.timezone.utc)
 COMPLETED = "completed"
@@ -79,14 +81,18 @@ def study_item_count(line_items: Column) -> Column:
     return F.coalesce(F.size(F.filter(line_items, lambda li: li["product_type"] == STUDY_ITEM)), F.lit(0))
 
 
-def prepaid_spend_by_order(orders: DataFrame, since: dt.datetime = ACCOUNTING_SINCE, dedupe_orders: bool = False) -> DataFrame:
-    """Prepaid credit value spent per (order, credit) for completed orders with a Study item.
+def prepaid_spend_by_order(
+    orders: DataFrame, since: dt.datetime = ACCOUNTING_SINCE, dedupe_orders: bool = False, account_id: int | None = None
+) -> DataFrame:
+    """Prepaid credit value spent per (order, credit) for completed orders with a Study item, of one account or all.
 
     Each prepaid payment counts once per Study line item of its order, as the
     order-to-line-item join it stands for repeats it; ``dedupe_orders`` counts it once.
     """
     studies = study_item_count(F.col("line_items"))
     multiplier = F.lit(1) if dedupe_orders else F.col("_studies")
+    if account_id is not None:
+        orders = orders.filter(F.col("account_id") == account_id)
     payments = (
         _qualifying(orders, since)
         .select("order_id", studies.alias("_studies"), F.explode("payments").alias("p"))
@@ -173,3 +179,22 @@ def account_credit_statement(orders: DataFrame, study_sessions: DataFrame, since
         prepaid_spent=F.col("prepaid_credit_value_spent"), live_minutes_spent=F.col("live_minutes_value_spent"),
     )
     return ordered.unionByName(spent).groupBy("account_id", "month").agg(*(F.sum(n).cast(TOTAL).alias(n) for n in names))
+
+
+def sessions_after_last_order(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each session with the latest order that its account had completed by the time it was created.
+
+    Sessions and orders are put in one order of time for each account, and every session takes
+    the greatest (completed_at, order_id) before it. An account with very many sessions is
+    spread over many tasks.
+    """
+    order = F.struct(F.col("completed_at").alias("order_completed_at"), "order_id", "credit_total")
+    done = orders.filter((F.col("state") == COMPLETED) & F.col("completed_at").isNotNull()).select(
+        "account_id", F.col("completed_at").alias("_at"), F.lit(0).alias("_kind"), order.alias("_order")
+    )
+    asked = sessions.select("account_id", F.col("created_at").alias("_at"), F.lit(1).alias("_kind"), "session_id", "created_at")
+    matched = greatest_so_far(done.unionByName(asked, allowMissingColumns=True), "account_id", ["_at", "_kind"], "_order", "_last")
+    days = F.floor((F.unix_micros("created_at") - F.unix_micros("_last.order_completed_at")) / F.lit(86_400_000_000)).cast("bigint")
+    return matched.filter("_kind = 1").select(
+        "session_id", "account_id", "created_at", "_last.order_id", "_last.order_completed_at", "_last.credit_total", days.alias("days_since_order")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.calendar import sunday_week
@@ -334,3 +334,26 @@ def lead_cohort_conversion(lifecycle: DataFrame) -> DataFrame:
         )
         .select("cohort_month", "leads", *counts, (F.col("customers") / F.col("leads")).alias("customer_rate"), "median_days_to_customer")
     )
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Most sessions open at the same moment of each hour.
+
+    Starts and ends are first added up for each instant. A running sum over the hours tells how
+    many sessions are open when an hour begins, and one within each hour finds its peak; so no
+    window holds more than the instants of one hour or the hours of the calendar.
+    """
+    start, end = F.col("session_start_tstamp"), F.col("session_end_tstamp")
+    steps = F.array(F.struct(start.alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step")))
+    hour = F.date_trunc("hour", "at")
+    changes = sessions.filter(start < end).select(F.inline(steps)).groupBy("at").agg(F.sum("step").alias("step")).withColumn("hour", hour)
+    hourly = changes.groupBy("hour").agg(F.sum("step").alias("step"), F.max("at").alias("last"))
+    # An end on the hour leaves no session open in it.
+    until = F.date_trunc("hour", F.max("last") - F.expr("interval 1 microsecond"))
+    hours = hourly.agg(F.min("hour").alias("lo"), until.alias("hi")).filter("lo is not null").select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour"))
+    before = F.sum(F.coalesce("step", F.lit(0))).over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    opening = hours.join(hourly.drop("last"), "hour", "left").select("hour", F.col("hour").alias("at"), F.coalesce(before, F.lit(0)).alias("step"))
+    # The sessions open before the hour are one more step at its first instant.
+    instants = changes.join(hours, "hour", "left_semi").select("hour", "at", "step").unionByName(opening).groupBy("hour", "at").agg(F.sum("step").alias("step"))
+    open_now = instants.withColumn("open", F.sum("step").over(Window.partitionBy("hour").orderBy("at")))
+    return open_now.groupBy("hour").agg(F.max("open").alias("peak_sessions"))

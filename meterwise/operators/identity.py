@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -346,21 +347,78 @@ def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFr
     )
 
 
-def campaign_conversions(attributed: DataFrame) -> DataFrame:
-    """Visitors of each campaign, and the converting ones credited to it by first touch, last touch and equal shares.
-
-    A visitor's touches are counted per campaign before they meet, so a visitor with very
-    many of them is one row per campaign.
-    """
+def _campaign_touches(attributed: DataFrame) -> DataFrame:
+    """Distinct (visitor, event, campaign) of page views that name a campaign, and when they were received."""
     campaign = F.nullif(F.trim(F.lower("utm_campaign")), F.lit(""))
-    bought = attributed.filter(F.col("event") == "payment_submitted").groupBy("mapped_visitor_id").agg(F.min("received_at").alias("_bought"))
-    touches = (
+    return (
         attributed.filter(F.col("event") == "website_page")
         .select("mapped_visitor_id", "event_id", campaign.alias("campaign"), "received_at")
         .filter(F.col("campaign").isNotNull())
         .groupBy("mapped_visitor_id", "event_id", "campaign")
         .agg(F.min("received_at").alias("received_at"))
     )
+
+
+def _first_payments(attributed: DataFrame) -> DataFrame:
+    return attributed.filter(F.col("event") == "payment_submitted").groupBy("mapped_visitor_id").agg(F.min("received_at").alias("_bought"))
+
+
+def campaign_moves(attributed: DataFrame) -> DataFrame:
+    """How often visitors moved from one campaign to another: (source, target, moves).
+
+    A NULL source is the start of a visitor's path. A path ends with the target '+' if the
+    visitor then paid, else with '-'; other targets are campaigns after a '='. Touches from the
+    payment on are ignored.
+    """
+    touches = _campaign_touches(attributed).join(_first_payments(attributed), "mapped_visitor_id", "left")
+    touches = touches.filter(F.col("_bought").isNull() | (F.col("received_at") < F.col("_bought")))
+    before = previous_in_order(touches, "mapped_visitor_id", ["event_id", "campaign"], "campaign", "source")
+    moves = before.groupBy("source", F.concat(F.lit("="), "campaign").alias("target")).agg(F.count("*").alias("moves"))
+    last = touches.groupBy("mapped_visitor_id").agg(
+        F.max(F.struct("event_id", "campaign"))["campaign"].alias("source"), F.when(F.max("_bought").isNull(), "-").otherwise("+").alias("target")
+    )
+    return moves.unionByName(last.groupBy("source", "target").agg(F.count("*").alias("moves")))
+
+
+def campaign_markov_credit(moves: DataFrame, most_campaigns: int = 10_000) -> DataFrame:
+    """Conversions that would be lost without each campaign: (campaign, removal_effect, credited_conversions).
+
+    The moves form an absorbing Markov chain. With G the expected visits to each campaign from
+    each other one and h the chance to convert from it, all paths through a campaign c convert
+    with the chance G[start, c] / G[c, c] * h[c]; that is what its removal costs. The chain has one
+    row for each pair of campaigns, whatever the number of visitors; more than
+    ``most_campaigns`` are refused, as their matrix would not fit.
+    """
+    spark = moves.sparkSession
+    names = [r[0] for r in moves.filter("source is not null").select("source").distinct().orderBy("source").limit(most_campaigns + 1).collect()]
+    if len(names) > most_campaigns:
+        raise ValueError(f"more than {most_campaigns} campaigns; group them before crediting conversions")
+    at = {name: i for i, name in enumerate(names)}
+    chain, start, paid, leaving = np.zeros((len(names),) * 2), np.zeros(len(names)), np.zeros(len(names)), np.zeros(len(names))
+    for source, target, count in moves.collect():  # no more rows than pairs of campaigns
+        if source is None:
+            start[at[target[1:]]] += count
+            continue
+        leaving[at[source]] += count
+        if target[0] == "=":
+            chain[at[source], at[target[1:]]] += count
+        elif target == "+":
+            paid[at[source]] += count
+    visits = np.linalg.inv(np.eye(len(names)) - chain / leaving[:, None])
+    lost = start @ visits / np.diag(visits) * (visits @ (paid / leaving))
+    effect = lost / paid.sum() if paid.sum() else np.zeros(len(names))
+    credited = paid.sum() * effect / effect.sum() if effect.sum() else effect
+    rows = [(name, float(e), float(c)) for name, e, c in zip(names, effect, credited)]
+    return spark.createDataFrame(rows, "campaign string, removal_effect double, credited_conversions double")
+
+
+def campaign_conversions(attributed: DataFrame) -> DataFrame:
+    """Visitors of each campaign, and the converting ones credited to it by first touch, last touch and equal shares.
+
+    A visitor's touches are counted per campaign before they meet, so a visitor with very
+    many of them is one row per campaign.
+    """
+    bought, touches = _first_payments(attributed), _campaign_touches(attributed)
     credited = F.coalesce(F.col("received_at") < F.col("_bought"), F.lit(False))
     each = touches.join(bought, "mapped_visitor_id", "left").groupBy("mapped_visitor_id", "campaign").agg(
         F.count_if(credited).alias("_touches"),

@@ -411,9 +411,8 @@ def session_facts(
         F.col("state").alias("app_session_state"),
         F.col("created_at").alias("app_session_created_at"),
     )
-    newest_video = videos.groupBy("session_id").agg(
-        F.max("video_duration_sec").alias("video_duration_sec"), F.max("video_length").alias("video_length")
-    )
+    # Of recordings that are equally new, the longest counts; its length and label stay together.
+    newest_video = videos.groupBy("session_id").agg(F.max(F.struct("video_duration_sec", "video_length")).alias("_video")).select("session_id", "_video.*")
     facts = (
         settled.join(accounts, "event_uuid", "left")
         .join(sessions, "session_uuid", "left")

@@ -87,3 +87,24 @@ def previous_in_order(
         .withColumn(out, prev)
         .drop(_PART, "_prev_value", "_first_in_part", "_carry_key", "_carry_value")
     )
+
+
+def greatest_so_far(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus column ``out``: the greatest ``value`` of the same ``key`` up to each row in ascending ``order``.
+
+    Rows are spread as in ``previous_in_order``. Each (range, key) pair passes its greatest
+    value on to the key's later ranges; these pairs are no more than the keys and the ranges
+    together. Rows without a key are left out.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.filter(F.col(key).isNotNull()).repartitionByRange(_partition_count(df, partitions), key, *order)
+    ranged = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(_PART, key)
+        .agg(F.max(value).alias("_most"))
+        .select(_PART, key, F.max("_most").over(earlier).alias("_carried"))
+        .filter("_carried is not null")
+    )
+    own = F.max(value).over(Window.partitionBy(_PART, key).orderBy(*order))
+    return ranged.withColumn(out, own).join(carried, [_PART, key], "left").withColumn(out, F.greatest(out, "_carried")).drop(_PART, "_carried")

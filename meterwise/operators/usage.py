@@ -383,3 +383,52 @@ def month_close_restatement(
         F.round(final["_mrr"] - booked["_mrr"], 2).alias("restated_mrr"),
         (final["_rows"] - F.coalesce(booked["_rows"], F.lit(0))).alias("late_rows"),
     )
+
+
+def customer_survival(entity_months: DataFrame, threshold: float = ACTIVE_THRESHOLD) -> DataFrame:
+    """Share of customers still active N months after their first active month (Kaplan-Meier).
+
+    A customer churns in the month after its last active one, unless that is the latest month
+    with any usage: then all that is known is that it has stayed so far. Such customers count
+    as at risk for as long as they were observed.
+    """
+    index = F.year("month") * 12 + F.month("month")
+    latest = entity_months.agg(F.max(index).alias("_latest"))
+    active = qualifying_entity_months(entity_months, threshold).groupBy("entity_id").agg(F.min(index).alias("_first"), F.max(index).alias("_last"))
+    stays = F.col("_last") == F.col("_latest")
+    left = active.join(F.broadcast(latest)).select(  # one row
+        (F.col("_last") - F.col("_first") + F.when(stays, 0).otherwise(1)).alias("months_since"), (~stays).alias("_churned")
+    )
+    ages = left.groupBy("months_since").agg(F.count("*").alias("_left"), F.count_if("_churned").alias("churned"))
+    # From here on there is one row for each month of age.
+    every = ages.agg(F.max("months_since").alias("_most")).filter("_most is not null").select(F.explode(F.sequence(F.lit(0), "_most")).alias("months_since"))
+    at_risk = F.sum(F.coalesce("_left", F.lit(0))).over(Window.orderBy(F.col("months_since").desc()))
+    counted = every.join(ages, "months_since", "left").select("months_since", at_risk.alias("at_risk"), F.coalesce("churned", F.lit(0)).alias("churned"))
+    return counted.withColumn("survival_rate", F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.orderBy("months_since")))
+
+
+def usage_anomalies(usage: DataFrame, weeks: int = 8, least: int = 4, limit: float = 5.0) -> DataFrame:
+    """Entity-days whose total is far from the same weekday's in the weeks before.
+
+    ``expected`` is the median of up to ``weeks`` earlier totals and ``spread`` their median
+    distance from it. Days with fewer than ``least`` earlier totals aren't judged; later days
+    have no influence. The windows hold one row for each day, not raw rows.
+    """
+    daily = (
+        usage.select(entity_id(F.col("account_id"), F.col("organization_id")).alias("entity_id"), F.to_date("timestamp_hour").alias("day"), "usage_total")
+        .groupBy("entity_id", "day")
+        .agg(F.round(F.sum("usage_total"), 6).alias("usage_total"))
+        .filter(F.col("usage_total").isNotNull())
+    )
+    number = F.unix_date("day")
+    before = Window.partitionBy("entity_id", F.dayofweek("day")).orderBy(number).rangeBetween(-7 * weeks, -7)
+    judged = daily.withColumn("_earlier", F.collect_list("usage_total").over(before)).filter(F.size("_earlier") >= least)
+    expected = judged.withColumn("expected", _median("_earlier"))
+    spread = expected.withColumn("_apart", F.transform("_earlier", lambda x: F.abs(x - F.col("expected")))).withColumn("spread", _median("_apart"))
+    return spread.filter(F.abs(F.col("usage_total") - F.col("expected")) > limit * F.col("spread")).select("entity_id", "day", "usage_total", "expected", "spread")
+
+
+def _median(values: str) -> Column:
+    """Median of a short array: the mean of the middle two for an even number."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.element_at(ordered, F.floor((size + 1) / 2).cast("int")) + F.element_at(ordered, F.floor(size / 2).cast("int") + 1)) / 2

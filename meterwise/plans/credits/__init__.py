@@ -23,8 +23,9 @@ def _orders(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return read_table(spark, data_dir, "credit_orders", columns)
 
 
-def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.prepaid_spend_by_order(_orders(spark, data_dir, ["order_id", "state", "created_at", "line_items", "payments"]))
+def _spend(spark: SparkSession, data_dir: str, dedupe_orders: bool = False, account_id: int | None = None) -> DataFrame:
+    orders = _orders(spark, data_dir, ["order_id", "account_id", "state", "created_at", "line_items", "payments"])
+    return ops.prepaid_spend_by_order(orders, dedupe_orders=dedupe_orders, account_id=account_id)
 
 
 def _non_refund(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,12 @@ def payment_totals_by_type(spark: SparkSession, data_dir: str, account_id: int |
     return ops.payment_totals_by_type(_orders(spark, data_dir, ["payments"]), sessions, account_id)
 
 
-def prepaid_spend_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepaid credit spent per order and credit for completed orders with Study items."""
-    return _spend(spark, data_dir)
+def prepaid_spend_by_order(spark: SparkSession, data_dir: str, dedupe_orders: bool = False, account_id: int | None = None) -> DataFrame:
+    """Prepaid credit spent per order and credit for completed orders with Study items, of one account or all.
+
+    A payment counts once for each Study item of its order, or once with ``dedupe_orders``.
+    """
+    return _spend(spark, data_dir, dedupe_orders, account_id)
 
 
 def non_refund_credit_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +86,9 @@ def account_credit_statement(spark: SparkSession, data_dir: str, export_dir: str
     target = export_dir or run_folder(spark, "account_credit_statement")
     write_csv(ops.account_credit_statement(_orders(spark, data_dir, cols), sessions), target)
     return read_csv(spark, target, STATEMENT_SCHEMA)
+
+
+def sessions_after_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every study session beside the latest order its account had completed before it."""
+    orders = _orders(spark, data_dir, ["order_id", "account_id", "state", "completed_at", "credit_total"])
+    return ops.sessions_after_last_order(read_table(spark, data_dir, "study_sessions", ["session_id", "account_id", "created_at"]), orders)

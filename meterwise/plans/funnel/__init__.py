@@ -116,3 +116,9 @@ def funnel_conversion_rates(spark: SparkSession, data_dir: str, freemail: tuple[
 def lead_cohort_conversion(spark: SparkSession, data_dir: str, freemail: tuple[bool, ...] = (False,)) -> DataFrame:
     """Per month of becoming a lead, how many business contacts reach each later stage."""
     return ops.lead_cohort_conversion(ops.filter_contacts(_lifecycle(spark, data_dir), freemail))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most web sessions open at once in each hour, for capacity planning."""
+    use_utc(spark)
+    return ops.peak_concurrent_sessions(read_table(spark, data_dir, "web_sessions", ["session_start_tstamp", "session_end_tstamp"]))

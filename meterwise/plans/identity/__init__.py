@@ -109,3 +109,8 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying visitors credited to each marketing campaign."""
     return ops.campaign_conversions(_attributed(spark, data_dir))
+
+
+def campaign_markov_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions that would be lost without each marketing campaign, from the order in which visitors met them."""
+    return ops.campaign_markov_credit(ops.campaign_moves(_attributed(spark, data_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.functions.calendar import day_calendar
 from meterwise.operators import churn, forecast, quality
 from meterwise.operators import usage as ops
 from meterwise.session import run_folder, use_utc
@@ -153,3 +154,20 @@ def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def mrr_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the trailing-trend MRR forecast per held-out month and history length."""
     return forecast.mrr_forecast_backtest(ops.priced_monthly_usage(_billing(spark, data_dir)))
+
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the metered period, for daily reports that keep days without usage."""
+    use_utc(spark)
+    return day_calendar(read_table(spark, data_dir, "usage_hours", ["timestamp_hour"]), "timestamp_hour")
+
+
+def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still active N months after joining."""
+    return ops.customer_survival(_entity_months(spark, data_dir))
+
+
+def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a customer's usage strays far from its own weekly pattern."""
+    use_utc(spark)
+    return ops.usage_anomalies(read_table(spark, data_dir, "usage_hours", USAGE_COLUMNS))
