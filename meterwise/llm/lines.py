@@ -178,10 +178,10 @@ class Comparison:
             at = np.flatnonzero(inner)
             pairs = _bits(mixed(codes[at] * _BASE + codes[at + 1]), np.searchsorted(starts, at, "right") - 1, hi - lo, 4)
             first, last, line = _words_in(codes, starts)
-            words = _bits(_substring_hashes(codes)(first, last), line, hi - lo, 8)
-            parts.append((lengths, np.bincount(line, minlength=hi - lo), pairs, words))
-        self.lengths, self.counts, self.pairs, self.words = (np.concatenate(x) for x in zip(*parts))
-        self.word_lists: dict[int, list[bytes]] = {}
+            hashes = _substring_hashes(codes)(first, last)
+            parts.append((lengths, np.bincount(line, minlength=hi - lo), pairs, _bits(hashes, line, hi - lo, 8), hashes))
+        self.lengths, self.counts, self.pairs, self.words, self.hashes = (np.concatenate(x) for x in zip(*parts))
+        self.ends = np.cumsum(self.counts)
 
     def near(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Which pairs of places of lines may be near."""
@@ -200,7 +200,7 @@ class Comparison:
             return True
         if min(self.counts[later], self.counts[earlier]) < 2 * _SEGMENT:
             return False
-        x, y = (self.word_lists.get(n) or self.word_lists.setdefault(n, line_words(self.lines[n])) for n in (earlier, later))
+        x, y = (self.hashes[self.ends[n] - self.counts[n] : self.ends[n]].tolist() for n in (earlier, later))
         most = word_edits(x, y)
         return len(set(y).difference(x)) <= most and within(x, y, most)
 
@@ -263,7 +263,8 @@ def _meeting(lines: DataFrame, edits: int, span: int, characters: int) -> DataFr
     batch share needs no bucket to know that it meets: these lines are spread over all
     buckets, and two of them stand for the others where the key belongs.
     """
-    buckets = max(characters // _BUCKET + 1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(characters // _BUCKET + 1, partitions)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,7 +303,7 @@ def _meeting(lines: DataFrame, edits: int, span: int, characters: int) -> DataFr
                 yield _met(home << 32 | key.view(np.uint32), marked, words.astype(np.int64), at, edits)
 
     packed = lines.select("line_id", "line").mapInArrow(pack, "bucket bigint, key array<int>, marked array<bigint>, words array<smallint>, at array<int>")
-    met = packed.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket").sortWithinPartitions("bucket").mapInPandas(meet, "key bigint, line_id bigint, indexed boolean")
+    met = packed.repartitionById(partitions, F.pmod("bucket", F.lit(partitions)).cast("int")).sortWithinPartitions("bucket").mapInPandas(meet, "key bigint, line_id bigint, indexed boolean")
     return met.groupBy("key", "line_id").agg(F.max("indexed").alias("indexed"))
 
 
@@ -371,7 +372,7 @@ def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block:
             rank[np.argsort(first, kind="stable")] = np.arange(len(ids))
             cross = (frame["block_a"] != frame["block_b"]).to_numpy()
             ends = np.repeat([*starts[1:], len(frame)], np.diff([*starts, len(frame)]))
-            later = np.isin(ids, found)
+            later, apart_lines = np.isin(ids, found), set()
             a, apart = np.arange(len(frame)), 0
             while len(a):
                 apart += 1
@@ -382,8 +383,10 @@ def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block:
                 x, y = np.where(rank[x] > rank[y], x, y), np.where(rank[x] > rank[y], y, x)
                 x, y = x[~later[x]], y[~later[x]]
                 near = texts.near(x, y)
-                for i, j in set(zip(x[near].tolist(), y[near].tolist())):
-                    later[i] = later[i] or texts.within_limits(i, j)
+                for pair in set(zip(x[near].tolist(), y[near].tolist())) - apart_lines:
+                    if not later[pair[0]]:
+                        later[pair[0]] = texts.within_limits(*pair)
+                        apart_lines.add(pair)
             found = np.union1d(found, ids[later])
             yield pd.DataFrame({"line_id": ids[later]})
 
