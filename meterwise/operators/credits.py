@@ -193,7 +193,7 @@ def sessions_after_last_order(sessions: DataFrame, orders: DataFrame) -> DataFra
         "account_id", F.col("completed_at").alias("_at"), F.lit(0).alias("_kind"), order.alias("_order")
     )
     asked = sessions.select("account_id", F.col("created_at").alias("_at"), F.lit(1).alias("_kind"), "session_id", "created_at")
-    matched = greatest_so_far(done.unionByName(asked, allowMissingColumns=True), "account_id", ["_at", "_kind"], "_order", "_last")
+    matched = greatest_so_far(done.unionByName(asked, allowMissingColumns=True), "account_id", ["_at", "_kind"], {"_last": "_order"})
     days = F.floor((F.unix_micros("created_at") - F.unix_micros("_last.order_completed_at")) / F.lit(86_400_000_000)).cast("bigint")
     return matched.filter("_kind = 1").select(
         "session_id", "account_id", "created_at", "_last.order_id", "_last.order_completed_at", "_last.credit_total", days.alias("days_since_order")

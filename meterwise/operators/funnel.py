@@ -357,3 +357,23 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     instants = changes.join(hours, "hour", "left_semi").select("hour", "at", "step").unionByName(opening).groupBy("hour", "at").agg(F.sum("step").alias("step"))
     open_now = instants.withColumn("open", F.sum("step").over(Window.partitionBy("hour").orderBy("at")))
     return open_now.groupBy("hour").agg(F.max("open").alias("peak_sessions"))
+
+
+def weekly_visitor_sketches(visits: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the visitors of each week and channel: (week_start, channel_grouping, sketch)."""
+    return visits.groupBy("week_start", "channel_grouping").agg(F.hll_sketch_agg("blended_user_id", log2_buckets).alias("sketch"))
+
+
+def visitors_of_week_ranges(sketches: DataFrame) -> DataFrame:
+    """Distinct visitors of each channel from any of its weeks to any later one, from the weekly sketches.
+
+    Each first week merges the later sketches one by one. The rows grow with the square of the
+    weeks, not with the visits.
+    """
+    later = sketches.select(F.col("channel_grouping").alias("_channel"), F.col("week_start").alias("last_week"), "sketch")
+    same_channel = F.col("channel_grouping").eqNullSafe(F.col("_channel"))
+    ranges = sketches.select("channel_grouping", F.col("week_start").alias("first_week")).join(later, same_channel & (F.col("first_week") <= F.col("last_week")))
+    so_far = Window.partitionBy("channel_grouping", "first_week").orderBy("last_week")
+    return ranges.withColumn("_merged", F.hll_union_agg("sketch").over(so_far)).select(
+        "channel_grouping", "first_week", "last_week", F.hll_sketch_estimate("_merged").alias("approx_visitors")
+    )

@@ -12,9 +12,12 @@ the current level.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,18 +158,22 @@ def normalize_web_pages(page_views: DataFrame) -> DataFrame:
     )
 
 
-def attribute_events(product_events: DataFrame, web_events: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every product and website event with its resolved visitor; unmatched events drop.
+def with_visitor(events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``events`` with their resolved visitor as ``mapped_visitor_id``; unmatched events drop.
 
     The key is the event's user id, else its device id. The join shuffles both
     sides on that key; a visitor holding a large share of the events is split by
     adaptive skew-join handling, since the mapping side has one row per alias.
     """
-    events = product_events.unionByName(web_events, allowMissingColumns=True)
     keyed = events.withColumn("_key", F.coalesce("user_id", "anonymous_id"))
-    m = mapping.select(F.col("alias").alias("_key"), "mapped_visitor_id")
+    return keyed.join(mapping.select(F.col("alias").alias("_key"), "mapped_visitor_id"), "_key").drop("_key")
+
+
+def attribute_events(product_events: DataFrame, web_events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every product and website event with its resolved visitor, as ``with_visitor`` finds it."""
+    events = with_visitor(product_events.unionByName(web_events, allowMissingColumns=True), mapping)
     event_id = F.concat(F.date_format("received_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("_"), F.col("id"))
-    return keyed.join(m, "_key").select(
+    return events.select(
         event_id.alias("event_id"),
         "anonymous_id",
         "mapped_visitor_id",
@@ -312,6 +319,15 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(slots: DataFrame, timeout: int) -> DataFrame:
+    """Slots of a visitor's events with the ``session_number`` of the visit that each belongs to."""
+    in_order = Window.partitionBy("mapped_visitor_id").orderBy("_slot")
+    idle = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_order))
+    return slots.withColumn("_new", F.coalesce(idle >= timeout, F.lit(True)).cast("bigint")).withColumn(
+        "session_number", F.sum("_new").over(in_order)
+    )
+
+
 def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Each visitor's visits: runs of events with less than ``timeout_minutes`` between neighbours.
 
@@ -333,12 +349,7 @@ def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFr
         F.count_if("_page").alias("_pages"),
         F.array_distinct(F.flatten(F.collect_set("_devices"))).alias("_devices"),
     )
-    in_order = Window.partitionBy("mapped_visitor_id").orderBy("_slot")
-    idle = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_order))
-    numbered = slots.withColumn("_new", F.coalesce(idle >= timeout, F.lit(True)).cast("bigint")).withColumn(
-        "session_number", F.sum("_new").over(in_order)
-    )
-    return numbered.groupBy("mapped_visitor_id", "session_number").agg(
+    return _numbered(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_events").alias("events"),
@@ -347,6 +358,68 @@ def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFr
     )
 
 
+def visit_steps(attributed: DataFrame, timeout_minutes: int = 30) -> DataFrame:
+    """Each visit's steps in order, as an array ``steps``; visits are those of ``visitor_sessions``.
+
+    A page view's step is the path of its address, any other event's its name.
+    """
+    timeout = timeout_minutes * 60_000_000
+    path = F.when(F.contains("url", F.lit("://")), F.regexp_extract("url", r"(?s)^.*?://[^/?#]*([^?#]*)", 1)).otherwise(F.col("url"))
+    step = F.when(F.col("event") == "website_page", F.coalesce(F.nullif(path, F.lit("")), F.lit("/"))).otherwise(F.col("event"))
+    events = attributed.groupBy("mapped_visitor_id", "event_id").agg(F.min("received_at").alias("received_at"), F.min(step).alias("step"))
+    slots = events.groupBy("mapped_visitor_id", F.floor(F.unix_micros("received_at") / timeout).alias("_slot")).agg(
+        F.min("received_at").alias("_start"), F.max("received_at").alias("_end"), F.collect_list(F.struct("event_id", "step")).alias("_steps")
+    )
+    visits = _numbered(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(F.array_sort(F.flatten(F.collect_list("_steps"))).alias("_steps"))
+    return visits.select("mapped_visitor_id", "session_number", F.col("_steps.step").alias("steps"))
+
+
+def visit_path_patterns(visits: DataFrame, least_percent: int = 1, longest: int = 4) -> DataFrame:
+    """Sequences of 2 to ``longest`` steps that at least ``least_percent`` of the visits contain, in order but with gaps.
+
+    Only visits with two steps or more count. Spark's PrefixSpan does the mining; its threshold is a
+    rounded fraction, so it is set a little lower and the exact one applied to what it finds.
+    """
+    sequences = visits.filter(F.size("steps") > 1).select(F.transform("steps", lambda s: F.array(s)).alias("sequence"))
+    sequences = _checkpointed(sequences)  # mined in several passes
+    total = sequences.count()
+    miner = PrefixSpan(minSupport=least_percent / 100 * (1 - 1e-9), maxPatternLength=longest, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(sequences).filter((F.size("sequence") > 1) & (F.col("freq") * 100 >= total * least_percent))
+    return found.select(
+        F.array_join(F.flatten("sequence"), " > ").alias("pattern"), F.size("sequence").alias("steps"),
+        F.col("freq").alias("visits"), (F.col("freq") / F.lit(total)).alias("share"),
+    )
+
+
+def ab_test_results(product_events: DataFrame, baseline: str = "control") -> DataFrame:
+    """Paying visitors of each variant of the A/B test, its lift over ``baseline`` and how sure that is.
+
+    ``product_events`` carry their visitor, who belongs to the variant of their earliest event that
+    names one. ``p_value`` is that of a two-sided z-test of two proportions with pooled variance.
+    """
+    named = F.when(F.col("first_ab_test") != "", F.struct("received_at", "id", "first_ab_test"))
+    paid = F.max(F.when(F.col("event") == "payment_submitted", F.col("received_at")))
+    visitors = product_events.groupBy("mapped_visitor_id").agg(F.min(named).alias("_first"), paid.alias("_paid")).filter("_first is not null")
+    per_variant = visitors.groupBy(F.col("_first.first_ab_test").alias("variant")).agg(
+        F.count("*").alias("visitors"), F.count_if(F.col("_paid") >= F.col("_first.received_at")).alias("conversions")
+    )
+    everywhere, is_baseline = Window.partitionBy(F.lit(1)), F.col("variant") == baseline  # one row per variant
+    of_baseline = {f"_{c}": F.max(F.when(is_baseline, F.col(c))).over(everywhere) for c in ("visitors", "conversions")}
+    rate, usual = F.col("conversions") / F.col("visitors"), F.col("_conversions") / F.col("_visitors")
+    pooled = (F.col("conversions") + F.col("_conversions")) / (F.col("visitors") + F.col("_visitors"))
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("visitors") + 1 / F.col("_visitors")))
+
+    @F.pandas_udf("double")
+    def both_tails(z: pd.Series) -> pd.Series:
+        return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore").astype("float64")
+
+    return per_variant.withColumns(of_baseline).select(
+        "variant", "visitors", "conversions", rate.alias("conversion_rate"),
+        F.when(~is_baseline, F.try_divide(rate, usual) - 1).alias("relative_lift"),
+        both_tails(F.when(~is_baseline & (pooled > 0) & (pooled < 1), (rate - usual) / error)).alias("p_value"),
+    )
+
+
 def _campaign_touches(attributed: DataFrame) -> DataFrame:
     """Distinct (visitor, event, campaign) of page views that name a campaign, and when they were received."""
     campaign = F.nullif(F.trim(F.lower("utm_campaign")), F.lit(""))

@@ -16,9 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.operators.ordered import greatest_so_far, sum_so_far
+
 # Ledger data before this instant is not trusted: only subscriptions provisioned
 # at or after it are reconciled.
 CLEAN_DATA_SINCE = dt.datetime(2020, 9, 18, tzinfo=dt.timezone.utc)
@@ -528,3 +530,65 @@ def parent_account_credits(subscriptions: DataFrame, app_accounts: DataFrame, cr
         .groupBy(F.col("_top.crm_account_id").alias("parent_crm_account_id"))
         .agg(F.max("_top.name").alias("parent_name"), F.count_distinct("account_uuid").alias("accounts"), *(F.sum(n).alias(n) for n in names))
     )
+
+
+def daily_credit_balances(ledger: DataFrame) -> DataFrame:
+    """Credits left, held and spent per account on every day from its first event to the ledger's last day.
+
+    A day without events repeats the balances of the day before. Only days with events are
+    windowed; the days between are filled in afterwards.
+    """
+    charge = F.when(F.col("event_name").isin(CONCLUDED, REFUND), F.col("point_cost_for_event"))
+    last_day = ledger.agg(F.to_date(F.max("published_at"))).scalar()
+    active = (
+        ledger.dropDuplicates(["event_uuid"])
+        .groupBy("account_uuid", F.to_date("published_at").alias("active_day"))
+        .agg(F.max(F.struct("published_at", "point_hold", "event_uuid", "points_available")).alias("_last"), F.coalesce(F.sum(charge), F.lit(0)).alias("_spent"))
+    )
+    following = F.lead("active_day").over(Window.partitionBy("account_uuid").orderBy("active_day"))
+    spans = active.withColumn("_next", following).withColumn("_until", F.coalesce(F.date_sub("_next", 1), last_day))
+    days = spans.select("*", F.explode(F.sequence("active_day", "_until")).alias("day"))
+    spent = F.when(F.col("day") == F.col("active_day"), F.col("_spent")).otherwise(F.lit(0))
+    return days.select("account_uuid", "day", "_last.points_available", "_last.point_hold", spent.alias("points_spent"))
+
+
+def credit_lots_used(ledger: DataFrame) -> DataFrame:
+    """Which credit grant paid for which session: (account_uuid, lot_event_uuid, session_uuid, points_used).
+
+    An account's grants, laid end to end from the oldest, and its sessions' uses, laid likewise,
+    cover one line of points; a grant pays for a session where the two overlap. Each overlap begins
+    where a grant or a use begins, with the latest grant and the latest use up to there, so running
+    sums and running maxima find it without comparing grants with sessions. What lies beyond
+    all grants has a NULL lot. An account with a large share of the ledger is split over many tasks.
+    """
+    name, points = F.col("event_name"), F.col("point_cost_for_event")
+    events = ledger.filter(name.isin(PROVISIONED, GRANT, CONCLUDED, REFUND)).dropDuplicates(["event_uuid"])
+    none = F.lit(None).cast("bigint")
+    granted = F.when(name == PROVISIONED, F.col("points_available")).otherwise(-points)
+    lots = events.filter(name.isin(PROVISIONED, GRANT)).select("account_uuid", F.col("published_at").alias("at"), F.col("event_uuid").alias("id"), granted.alias("lot"), none.alias("use"))
+    uses = (
+        events.filter(name.isin(CONCLUDED, REFUND) & F.col("session_uuid").isNotNull())
+        .groupBy("account_uuid", F.col("session_uuid").alias("id"))
+        .agg(F.min(F.when(name == CONCLUDED, F.col("published_at"))).alias("at"), F.sum(points).alias("use"))
+        .filter("at is not null")
+        .select("account_uuid", "at", "id", none.alias("lot"), "use")
+    )
+    laid = sum_so_far(lots.unionByName(uses).filter("lot > 0 or use > 0"), "account_uuid", ["at", "id"], {"lot_end": "lot", "use_end": "use"})
+
+    def piece(kind: str) -> Column:
+        end = F.col(f"{kind}_end")
+        return F.when(F.col(kind).isNotNull(), F.struct((end - F.col(kind)).alias("start"), end.alias("end"), "id"))
+
+    pieces = laid.select("account_uuid", piece("lot").alias("lot"), piece("use").alias("use"))
+    beyond = F.struct(F.coalesce(F.max("lot.end"), F.lit(0)).alias("start"), F.lit((1 << 63) - 1).alias("end"), F.lit(None).cast("string").alias("id"))
+    overdrawn = pieces.groupBy("account_uuid").agg(beyond.alias("lot")).withColumn("use", F.lit(None).cast(pieces.schema["use"].dataType))
+    starts = (
+        pieces.unionByName(overdrawn)
+        .groupBy("account_uuid", F.coalesce("lot.start", "use.start").alias("start"))
+        .agg(F.max("lot").alias("lot"), F.max("use").alias("use"))
+    )
+    met = greatest_so_far(starts, "account_uuid", ["start"], {"_lot": "lot", "_use": "use"})
+    used = F.least("_lot.end", "_use.end") - F.col("start")
+    return met.filter(F.col("_lot").isNotNull() & F.col("_use").isNotNull() & (used > 0)).select(
+        "account_uuid", F.col("_lot.id").alias("lot_event_uuid"), F.col("_use.id").alias("session_uuid"), used.alias("points_used")
+    )

@@ -18,7 +18,7 @@ shared checkpoint folder and both uses read them there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,22 +89,34 @@ def previous_in_order(
     )
 
 
-def greatest_so_far(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """``df`` plus column ``out``: the greatest ``value`` of the same ``key`` up to each row in ascending ``order``.
+def _so_far(
+    df: DataFrame, key: str, order: Sequence[str], values: Mapping[str, str], fold: Callable[[str], Column],
+    both: Callable[[Column, Column], Column], partitions: int | None,
+) -> DataFrame:
+    """``df`` with one more column for each of ``values`` (new name -> column): its fold over the
+    rows of the same ``key`` up to each row in ascending ``order``.
 
-    Rows are spread as in ``previous_in_order``. Each (range, key) pair passes its greatest
-    value on to the key's later ranges; these pairs are no more than the keys and the ranges
-    together. Rows without a key are left out.
+    Rows are spread as in ``previous_in_order``. Each (range, key) pair passes its own fold on to
+    the key's later ranges; these pairs are no more than the keys and the ranges together. Rows
+    without a key are left out.
     """
     checkpoint_root(df.sparkSession)
     ranged = df.filter(F.col(key).isNotNull()).repartitionByRange(_partition_count(df, partitions), key, *order)
     ranged = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy(_PART, key)
-        .agg(F.max(value).alias("_most"))
-        .select(_PART, key, F.max("_most").over(earlier).alias("_carried"))
-        .filter("_carried is not null")
-    )
-    own = F.max(value).over(Window.partitionBy(_PART, key).orderBy(*order))
-    return ranged.withColumn(out, own).join(carried, [_PART, key], "left").withColumn(out, F.greatest(out, "_carried")).drop(_PART, "_carried")
+    parts = ranged.groupBy(_PART, key).agg(*(fold(v).alias(f"_part_{out}") for out, v in values.items()))
+    carried = parts.select(_PART, key, *(fold(f"_part_{out}").over(earlier).alias(f"_carried_{out}") for out in values))
+    within = Window.partitionBy(_PART, key).orderBy(*order)
+    own = ranged.withColumns({out: fold(v).over(within) for out, v in values.items()})
+    joined = own.join(carried, [_PART, key], "left").withColumns({out: both(F.col(out), F.col(f"_carried_{out}")) for out in values})
+    return joined.drop(_PART, *(f"_carried_{out}" for out in values))
+
+
+def greatest_so_far(df: DataFrame, key: str, order: Sequence[str], values: Mapping[str, str], partitions: int | None = None) -> DataFrame:
+    """``df`` plus, for each (new name -> column) of ``values``, the greatest value of the same ``key`` up to each row."""
+    return _so_far(df, key, order, values, F.max, F.greatest, partitions)
+
+
+def sum_so_far(df: DataFrame, key: str, order: Sequence[str], values: Mapping[str, str], partitions: int | None = None) -> DataFrame:
+    """``df`` plus, for each (new name -> column) of ``values``, the running sum of the same ``key`` up to each row."""
+    return _so_far(df, key, order, values, F.sum, lambda own, before: F.coalesce(own, F.lit(0)) + F.coalesce(before, F.lit(0)), partitions)

@@ -238,3 +238,37 @@ def revenue_retention(snapshots: DataFrame, months: int = 12) -> DataFrame:
         (F.col("ending_arr").cast("double") / start).alias("net_retention"),
         ((F.col("starting_arr") - F.col("contraction_arr") - F.col("churned_arr")).cast("double") / start).alias("gross_retention"),
     )
+
+
+def trial_conversion(snapshots: DataFrame) -> DataFrame:
+    """Per month of trial start: trials, how they ended, the MRR they brought and the median days to paying.
+
+    A trial converts on its first day after the start date with a paying row. One that hasn't is
+    open while its latest day shows a trial, else lost. Snapshots are first reduced to one row for
+    each subscription and day.
+    """
+    key = ["account_id", "subscription_id"]
+    paying = F.col("trial_status") == "paying"
+    days = (
+        snapshots.filter(F.col("is_internal") == F.lit(False))
+        .groupBy(*key, "dt")
+        .agg(
+            F.min("trial_started_at").alias("_started_at"),
+            F.max(F.when(paying, F.coalesce("mrr", F.lit(0)))).alias("_mrr"),
+            F.max(F.coalesce(F.col("trial_status") == "trial", F.lit(False))).alias("_on_trial"),
+        )
+        .withColumn("started", F.to_date(F.min("_started_at").over(Window.partitionBy(*key))))
+        .filter("started is not null")
+    )
+    conversion = F.min(F.when((F.col("dt") > F.col("started")) & F.col("_mrr").isNotNull(), F.struct("dt", "_mrr")))
+    trials = days.groupBy(*key, "started").agg(conversion.alias("_paid"), F.max(F.struct("dt", "_on_trial"))["_on_trial"].alias("_open"))
+    converted = F.col("_paid").isNotNull()
+    return trials.groupBy(month_start(F.col("started")).alias("trial_month")).agg(
+        F.count("*").alias("trials"),
+        F.count_if(converted).alias("converted"),
+        F.count_if(~converted & F.col("_open")).alias("open_trials"),
+        F.count_if(~converted & ~F.col("_open")).alias("lost_trials"),
+        (F.count_if(converted) / F.count("*")).alias("conversion_rate"),
+        F.coalesce(F.sum("_paid._mrr"), F.lit(0)).cast("decimal(28,2)").alias("converted_mrr"),
+        F.median(F.date_diff("_paid.dt", "started")).alias("median_days_to_paying"),
+    )

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.operators import funnel as ops
 from meterwise.session import use_utc
+from meterwise.sources.sinks import overwrite_table
 from meterwise.sources.tables import read_table
 
+# Table that visitor_sketches rebuilds in full on each run.
+SKETCH_TABLE = "weekly_visitor_sketches"
+
 STAGE_TEXT = [f"{s}_ms" for s in ops.STAGES]
 
 
@@ -122,3 +126,9 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most web sessions open at once in each hour, for capacity planning."""
     use_utc(spark)
     return ops.peak_concurrent_sessions(read_table(spark, data_dir, "web_sessions", ["session_start_tstamp", "session_end_tstamp"]))
+
+
+def visitor_sketches(spark: SparkSession, data_dir: str, table: str = SKETCH_TABLE) -> DataFrame:
+    """Distinct visitors per channel for any range of weeks, answered from stored weekly summaries."""
+    overwrite_table(ops.weekly_visitor_sketches(_visits(spark, data_dir, ops.website_visits)), table)
+    return ops.visitors_of_week_ranges(spark.table(table))

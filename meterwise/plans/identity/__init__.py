@@ -114,3 +114,14 @@ def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_markov_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions that would be lost without each marketing campaign, from the order in which visitors met them."""
     return ops.campaign_markov_credit(ops.campaign_moves(_attributed(spark, data_dir)))
+
+
+def visit_path_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of pages and product actions that at least one visit in a hundred contains."""
+    return ops.visit_path_patterns(ops.visit_steps(_attributed(spark, data_dir)))
+
+
+def ab_test_results(spark: SparkSession, data_dir: str, baseline: str = "control") -> DataFrame:
+    """Paying visitors per variant of the product's A/B test, against the baseline variant."""
+    cols = ["id", "event", "received_at", "user_id", "anonymous_id", "first_ab_test"]
+    return ops.ab_test_results(ops.with_visitor(read_table(spark, data_dir, "product_events", cols), _mapping(spark, data_dir)), baseline)

@@ -149,3 +149,17 @@ def study_delivery(spark: SparkSession, data_dir: str, table: str | None = None)
     use_utc(spark)
     sessions = read_table(spark, data_dir, "study_sessions", ["session_uid", "study_id", "state", "is_deleted", "recordings"])
     return ops.study_delivery(sessions, read_table(spark, data_dir, "study_schedules"), _reconciled(spark, data_dir, table))
+
+
+def daily_credit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits left, held and spent per account on every calendar day."""
+    use_utc(spark)
+    cols = ["account_uuid", "event_uuid", "event_name", "published_at", "point_hold", "points_available", "point_cost_for_event"]
+    return ops.daily_credit_balances(read_table(spark, data_dir, "ledger_events", cols))
+
+
+def credit_lots_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which credit grant paid for which session, oldest credits first."""
+    use_utc(spark)
+    cols = ["account_uuid", "event_uuid", "session_uuid", "event_name", "published_at", "points_available", "point_cost_for_event"]
+    return ops.credit_lots_used(read_table(spark, data_dir, "ledger_events", cols))

@@ -56,3 +56,9 @@ def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month net and gross revenue retention per month."""
     cols = ["dt", "account_id", "subscription_id", "arr", "is_internal", "trial_ends_at", "upgrade_status"]
     return ops.revenue_retention(_snapshots(spark, data_dir, cols))
+
+
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of trial start, how many trials became paying subscriptions, how fast, and their MRR."""
+    cols = ["dt", "account_id", "subscription_id", "mrr", "is_internal", "trial_status", "trial_started_at"]
+    return ops.trial_conversion(_snapshots(spark, data_dir, cols))
