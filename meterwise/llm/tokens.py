@@ -20,12 +20,12 @@ class WordTokenizer:
 
     For such a tokenizer the ids of a text are those of its words, one after another.
     ``path`` names a file of the ``tokenizers`` library whose pre-tokenizer splits letters
-    from other characters and whose normalizer composes characters and lowers case.
+    from other characters and whose normalizer composes characters and lowers case. Strings of
+    special tokens in a text become those tokens, as in the tokenizer's own call.
     """
 
     def __init__(self, path: str):
         self._all = Tokenizer.from_file(path)
-        self._all.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._all.model
         self._known: dict[str, bytes] = {}
 

@@ -3,7 +3,7 @@
 Iterative quantisation (Gong & Lazebnik, 2011) learns a rotation after which the signs of
 a vector's components lose as little of it as possible; they are its code of up to 64
 bits. Near vectors differ in few bits, so a code is cut into blocks and kept in one table
-for each choice of ``WHOLE`` blocks (multi-index hashing, Norouzi et al., 2012): vectors
+for each choice of some blocks (multi-index hashing, Norouzi et al., 2012): vectors
 that agree in all bits of some choice meet there. Vectors whose codes are near are then
 compared themselves, in double precision.
 """
@@ -11,6 +11,8 @@ compared themselves, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -21,21 +23,43 @@ from pyspark.sql import functions as F
 from meterwise.llm.groups import block_pairs, checkpointed, whole_groups
 from meterwise.operators.identity import identity_clusters
 
-BLOCKS, WHOLE = 9, 3
-# Codes of vectors with a cosine of 0.98 differ in 4 of 64 bits on average, and in over 16 next to never.
-MOST_BITS = 16
-_EDGES = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-_MASKS = [np.uint64((1 << b) - (1 << a)) for a, b in zip(_EDGES, _EDGES[1:])]
-TABLES = list(combinations(range(BLOCKS), WHOLE))
+# (blocks, whole blocks that must agree), from the most selective tables to the most tolerant.
+CHOICES = ((9, 3), (9, 2), (12, 2), (12, 1))
 
 
-def _first_tables() -> np.ndarray:
-    """For each set of blocks in which two codes agree, as bits, the first table where they meet; -1 for none."""
-    sets = [{b for b in range(BLOCKS) if s >> b & 1} for s in range(1 << BLOCKS)]
-    return np.array([next((t for t, blocks in enumerate(TABLES) if s.issuperset(blocks)), -1) for s in sets])
+@dataclass(frozen=True)
+class Tables:
+    """Hamming tables over codes of 64 bits: one for each choice of ``whole`` out of ``blocks`` blocks.
 
+    Pairs of codes that differ in more than ``most_bits`` bits aren't compared further.
+    """
+
+    blocks: int = 9
+    whole: int = 3
+    most_bits: int = 16
+
+    @cached_property
+    def masks(self) -> list[np.uint64]:
+        edges = [64 * i // self.blocks for i in range(self.blocks + 1)]
+        return [np.uint64((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
+
+    @cached_property
+    def keys(self) -> list[int]:
+        """The bits that each table looks at."""
+        return [sum(int(self.masks[b]) for b in blocks) for blocks in combinations(range(self.blocks), self.whole)]
 
-_FIRST_TABLE = _first_tables()
+    @cached_property
+    def _first(self) -> np.ndarray:
+        """For each set of blocks in which two codes agree, as bits, the first table where they meet; -1 for none."""
+        tables = [sum(1 << b for b in blocks) for blocks in combinations(range(self.blocks), self.whole)]
+        first = np.full(1 << self.blocks, -1)
+        for t, blocks in reversed(list(enumerate(tables))):
+            first[np.arange(len(first)) & blocks == blocks] = t
+        return first
+
+    def first_table(self, differing: np.ndarray) -> np.ndarray:
+        """The first table where codes meet that differ in these bits; -1 for none."""
+        return self._first[sum(((differing & mask) == 0).astype(np.int64) << b for b, mask in enumerate(self.masks))]
 
 
 def _units(vectors: Sequence[np.ndarray], size: int | None = None) -> np.ndarray:
@@ -74,7 +98,32 @@ def codes(vectors: Sequence[np.ndarray], mean: np.ndarray, projection: np.ndarra
     return np.packbits(filled, axis=1, bitorder="little").view("<u8").ravel()
 
 
-def _near_pairs(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def chosen_tables(vectors: Sequence[np.ndarray], mean: np.ndarray, projection: np.ndarray, least_cosine: float, recall: float = 0.95, pairs: int = 4000) -> Tables:
+    """The most selective tables in which enough of the hardest pairs meet.
+
+    These pairs are made from the given vectors, each with a partner whose cosine with it is just
+    ``least_cosine``. Half of the partners lean towards another vector, the others anywhere.
+    Vectors with a strong common direction need more tolerant tables than evenly spread ones.
+    """
+    if not len(vectors):
+        return Tables()
+    random, units = np.random.default_rng(0), _units(vectors)
+    own = units[random.integers(len(units), size=pairs)]
+    side = random.standard_normal(own.shape)
+    side[::2] = units[random.integers(len(units), size=len(side[::2]))]
+    side -= (side * own).sum(axis=1, keepdims=True) * own
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
+    partner = least_cosine * own + np.sqrt(max(0.0, 1 - least_cosine**2)) * side
+    differing = codes(own, mean, projection) ^ codes(partner, mean, projection)
+    most_bits = max(Tables.most_bits, int(np.quantile(np.bitwise_count(differing), 0.99)))
+    for blocks, whole in CHOICES:
+        tables = Tables(blocks, whole, most_bits)
+        if (tables.first_table(differing) >= 0).mean() >= recall:
+            break
+    return tables
+
+
+def _near_pairs(frame: pd.DataFrame, starts: np.ndarray, tables: Tables) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of rows in one group whose codes are near and meet in no earlier table, in parts."""
     code, table = frame["code"].to_numpy().view(np.uint64), frame["part"].to_numpy()
     own, cross = frame["block_own"].to_numpy(), (frame["block_a"] != frame["block_b"]).to_numpy()
@@ -86,10 +135,9 @@ def _near_pairs(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[tuple[np.nd
         if not len(a):
             return
         differing = code[a] ^ code[a + apart]
-        near = (np.bitwise_count(differing) <= MOST_BITS) & (~cross[a] | (own[a] != own[a + apart]))
+        near = (np.bitwise_count(differing) <= tables.most_bits) & (~cross[a] | (own[a] != own[a + apart]))
         i, differing = a[near], differing[near]
-        agreeing = sum(((differing & mask) == 0).astype(np.int64) << b for b, mask in enumerate(_MASKS))
-        i = i[_FIRST_TABLE[agreeing] == table[i]]
+        i = i[tables.first_table(differing) == table[i]]
         yield i, i + apart
 
 
@@ -110,17 +158,16 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def vector_links(classes: DataFrame, least_cosine: float, block: int = 1024) -> DataFrame:
+def vector_links(classes: DataFrame, least_cosine: float, tables: Tables, block: int = 1024) -> DataFrame:
     """Links between distinct vectors: (a, b, links).
 
     ``classes`` has (node, label, code, copies, embedding). Each row says that ``a`` has
     ``links`` more vectors near it, copies included, and is connected to ``b``; a group of
     near vectors gives a few rows for each of them, not all its pairs.
     """
-    masks = [sum(int(_MASKS[b]) for b in blocks) for blocks in TABLES]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    tables = F.explode(F.array(*(F.struct(F.lit(t).alias("part"), F.col("code").bitwiseAND(F.lit(m)).alias("bits")) for t, m in enumerate(signed))))
-    keyed = classes.select("node", "label", "code", tables.alias("key")).select("node", "label", "code", "key.part", "key.bits")
+    signed = [m - (1 << 64) if m >> 63 else m for m in tables.keys]
+    keys = F.explode(F.array(*(F.struct(F.lit(t).alias("part"), F.col("code").bitwiseAND(F.lit(m)).alias("bits")) for t, m in enumerate(signed))))
+    keyed = classes.select("node", "label", "code", keys.alias("key")).select("node", "label", "code", "key.part", "key.bits")
     key = ["label", "part", "bits"]
     group = [*key, "block_a", "block_b"]
     columns = ["node", "label", "code", "part", "bits", "block_own", "block_a", "block_b"]
@@ -129,7 +176,7 @@ def vector_links(classes: DataFrame, least_cosine: float, block: int = 1024) ->
     def retrieve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in whole_groups(frames, group):
             near = np.zeros(len(frame), bool)
-            for a, b in _near_pairs(frame, starts):
+            for a, b in _near_pairs(frame, starts, tables):
                 near[a] = near[b] = True
             yield frame[near]
 
@@ -137,7 +184,7 @@ def vector_links(classes: DataFrame, least_cosine: float, block: int = 1024) ->
         for frame, starts in whole_groups(frames, group):
             units, copies = _units(frame["embedding"].tolist()), frame["copies"].to_numpy()
             links, root = np.zeros(len(frame)), np.arange(len(frame))
-            for a, b in _near_pairs(frame, starts):
+            for a, b in _near_pairs(frame, starts, tables):
                 linked = np.einsum("ij,ij->i", units[a], units[b]) >= least_cosine
                 a, b = a[linked], b[linked]
                 links += np.bincount(a, copies[b], len(frame)) + np.bincount(b, copies[a], len(frame))
@@ -156,7 +203,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, learn_from: int
     ``vectors`` has (vec_id, embedding, label); other columns are ignored. Vectors link when
     their labels are equal and their cosine is at least ``least_cosine``; equal vectors always
     do. ``n_links`` counts the others that a vector links with, ``component_id`` is the
-    smallest id reachable by links, and ``kept`` marks it. The codes' rotation is learned from
+    smallest id reachable by links, and ``kept`` marks it. The codes' rotation and tables are learned from
     ``learn_from`` vectors, those with the smallest hashes of their ids; all vectors are
     indexed. Rows without an id or a label, and vectors that are null, empty, zero or hold a
     null or non-finite component, link with nothing and are kept. Of vectors of different
@@ -166,7 +213,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, learn_from: int
     rows = vectors.select("vec_id", "label", "embedding")
     usual = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("embedding")))
     sample = usual.orderBy(F.xxhash64("vec_id"), "vec_id").limit(learn_from).select("embedding").collect()
-    mean, projection = learned_rotation([np.array(r["embedding"]) for r in sample])
+    sampled = [np.array(r["embedding"]) for r in sample]
+    mean, projection = learned_rotation(sampled)
+    tables = chosen_tables(sampled, mean, projection, least_cosine)
 
     @F.pandas_udf("bigint")
     def code(column: pd.Series) -> pd.Series:
@@ -174,7 +223,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, learn_from: int
 
     distinct = usual.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = checkpointed(distinct.withColumn("code", code("embedding")))
-    links = checkpointed(vector_links(classes, least_cosine))
+    links = checkpointed(vector_links(classes, least_cosine, tables))
     groups = identity_clusters(links.select("a", "b")).select(F.col("id").alias("node"), "cluster_id")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = classes.join(counts, "node", "left").join(groups, "node", "left").select(

@@ -24,13 +24,12 @@ def vocabulary():
 
 def direct(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizers(vocabulary):
     r = random.Random(2)
-    odd = [None, "", "  ", "It's John's, they'LL go...", "İstanbul ΣΑΣ Éa éa, ß!?", "a\xa0b c\x85d ́x", "<|endoftext|> 12ab,3.", "x" * 5000, "\tlead\vand\ftrail\r\n"]
+    odd = [None, "", "  ", "It's John's, they'LL go...", "İstanbul ΣΑΣ Éa éa, ß!?", "a\xa0b c\x85d ́x", "<|endoftext|> 12ab,3.", "a<|endoftext|>B<|startoftext|>. <|ENDOFTEXT|>", "x" * 5000, "\tlead\vand\ftrail\r\n"]
     odd += ["".join(r.choices("abcXYZéÉßΣσς'.,! \n\t12<|>ﬁ́İ", k=60)) for _ in range(400)]
     ids, bounds = WordTokenizer(vocabulary).encode(pa.array(odd))
     encode = direct(vocabulary)

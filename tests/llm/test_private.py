@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
-from meterwise.llm.private import EXAMPLES, _features, marginals, patterns, personal_data, trained
+from meterwise.llm.private import EXAMPLES, SURE, _features, fitted, marginals, model_spans, patterns, personal_data, trained
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,6 +58,36 @@ def test_model_finds_repeats_and_other_notations(spark):
     assert personal_data(docs.limit(0)).collect() == []
 
 
+def private_words(text):
+    return [text[a:b] for _, a, b in model_spans(text, patterns(text))]
+
+
+def test_links_between_similar_words():
+    # Made-up people and numbers.
+    assert private_words("Ask Bob at bob@x.org. Bob knows.") == ["Bob", "Bob"]
+    assert private_words("Jane wrote. Mail jane.doe@x.org, or ring Ms Doe.") == ["Jane", "Doe"]
+    assert private_words("Call +1 (449) 555-7462 now. From here dial 1 449 555 7462, 24 hours a day.") == ["1", "449", "555", "7462"]
+    assert private_words("Call +14495557462. Again: 449-555-7462!") == ["449-555-7462"]
+
+
+def test_clean_words_stay():
+    # Made-up texts: roles, common words and numbers beside personal data.
+    assert private_words("Info: our sales team in May 2024. Write to info@x.org or sales@x.org, a.may@x.org.") == ["May"]
+    assert private_words("The cat and the dog. Write to the.cat@x.org.") == []
+    assert private_words("Call +1 (449) 555-7462. We sold 449 of 555 items in 2024, 1,000 more than in 1914-1918.") == []
+    assert private_words("In 2024, 12 of 100 came at 7:30; see v1.2 and order 4111111111111112.") == []
+
+
+def test_limit_keeps_out_every_example_that_is_not_private():
+    """Each example is judged by a model trained without it."""
+    found = {True: 0, False: 0}
+    for label in found:
+        for word in EXAMPLES[label]:
+            rest = {k: [w for w in v if w != word] for k, v in EXAMPLES.items()}
+            found[label] += 1 / (1 + math.exp(-sum(f * w for f, w in zip(_features(word.strip("#")), fitted(rest))))) >= SURE
+    assert found[False] == 0 and found[True] >= 0.6 * len(EXAMPLES[True])
+
+
 def test_held_out_words():
     """Words shaped like the examples, but not among them."""
     r = random.Random(2)
@@ -67,7 +98,6 @@ def test_held_out_words():
 
 def test_messages_are_exact_on_a_tree():
     import itertools
-    import math
 
     import numpy as np
 

@@ -81,6 +81,27 @@ def test_recall_of_the_tables_on_hard_pairs(spark):
     assert 0.9 * 2 * near <= links <= 2 * near
 
 
+def test_recall_with_a_strong_common_direction(spark):
+    """Unrelated vectors with an average cosine of 0.8, as many text encoders give them."""
+    r = np.random.default_rng(8)
+    common = np.zeros(64)
+    common[0] = 1
+    rows = []
+    for i in range(1500):
+        x = r.standard_normal(64)
+        x = math.sqrt(0.8) * common + math.sqrt(0.2) * x / np.linalg.norm(x)
+        x /= np.linalg.norm(x)
+        side = r.standard_normal(64)
+        side -= side @ x * x
+        y = 0.981 * x + math.sqrt(1 - 0.981**2) * side / np.linalg.norm(side)
+        rows += [(2 * i, x.tolist(), 0, ""), (2 * i + 1, y.tolist(), 0, "")]
+    units = np.array([v for _, v, _, _ in rows], np.float32).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    wanted_ends = int((units @ units.T >= 0.98).sum()) - len(rows)
+    links = near_vectors(spark.createDataFrame(rows, SCHEMA)).groupBy().sum("n_links").collect()[0][0]
+    assert 0.9 * wanted_ends <= links <= wanted_ends
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
