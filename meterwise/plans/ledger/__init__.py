@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import ledger as ops
+from meterwise.operators import matching
 from meterwise.session import use_utc
 from meterwise.sources.sinks import overwrite_table, publish_view
 from meterwise.sources.tables import read_table
@@ -163,3 +164,9 @@ def credit_lots_used(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     cols = ["account_uuid", "event_uuid", "session_uuid", "event_name", "published_at", "points_available", "point_cost_for_event"]
     return ops.credit_lots_used(read_table(spark, data_dir, "ledger_events", cols))
+
+
+def account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM account that each application account most likely belongs to, learned from the names of linked ones."""
+    accounts = read_table(spark, data_dir, "app_accounts", ["account_id", "name", "crm_account_id", "is_deleted"])
+    return matching.account_matches(accounts, read_table(spark, data_dir, "crm_accounts", ["crm_account_id", "name", "is_deleted"]))
