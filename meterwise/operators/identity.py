@@ -319,9 +319,12 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(slots: DataFrame, timeout: int) -> DataFrame:
-    """Slots of a visitor's events with the ``session_number`` of the visit that each belongs to."""
-    in_order = Window.partitionBy("mapped_visitor_id").orderBy("_slot")
+def with_visit_number(slots: DataFrame, timeout: int, visitor: str = "mapped_visitor_id") -> DataFrame:
+    """Slots of a visitor's events with the ``session_number`` of the visit that each belongs to.
+
+    ``_slot`` numbers spans of ``timeout`` microseconds; ``_start`` and ``_end`` are a slot's first and last event.
+    """
+    in_order = Window.partitionBy(visitor).orderBy("_slot")
     idle = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_order))
     return slots.withColumn("_new", F.coalesce(idle >= timeout, F.lit(True)).cast("bigint")).withColumn(
         "session_number", F.sum("_new").over(in_order)
@@ -349,7 +352,7 @@ def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFr
         F.count_if("_page").alias("_pages"),
         F.array_distinct(F.flatten(F.collect_set("_devices"))).alias("_devices"),
     )
-    return _numbered(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(
+    return with_visit_number(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("_events").alias("events"),
@@ -370,7 +373,7 @@ def visit_steps(attributed: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     slots = events.groupBy("mapped_visitor_id", F.floor(F.unix_micros("received_at") / timeout).alias("_slot")).agg(
         F.min("received_at").alias("_start"), F.max("received_at").alias("_end"), F.collect_list(F.struct("event_id", "step")).alias("_steps")
     )
-    visits = _numbered(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(F.array_sort(F.flatten(F.collect_list("_steps"))).alias("_steps"))
+    visits = with_visit_number(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(F.array_sort(F.flatten(F.collect_list("_steps"))).alias("_steps"))
     return visits.select("mapped_visitor_id", "session_number", F.col("_steps.step").alias("steps"))
 
 
