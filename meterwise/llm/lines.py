@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ _ANYWHERE, _KNOWN = -1, -2
 _UNSPACED_FROM = np.array([0x0E00, 0x1000, 0x1780, 0x3040, 0x3400, 0xF900, 0x20000])
 _UNSPACED_TO = np.array([0x0EFF, 0x109F, 0x17FF, 0x30FF, 0x9FFF, 0xFAFF, 0x3FFFF])
 _UNSPACED = re.compile("([" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(_UNSPACED_FROM, _UNSPACED_TO)) + "])")
+# Columns of the groups in which lines that share a key are compared.
+_GROUP = ["key", "block_a", "block_b"]
 # An odd number and its inverse modulo 2**64, for hashes of substrings.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -55,7 +58,7 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     After the common ends are cut off, columns of the distance table are computed as bits
     (Myers, 1999; banded by Hyyrö, 2003): ``up`` and ``down`` mark where the distance grows and
     falls from one row to the next, in a band of 2 * edits + 1 rows around the diagonal.
-    ``distance`` follows the band's last row, then the table's.
+    ``distance`` follows the diagonal that ends in the table's last field, where it never falls.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -71,21 +74,19 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     for i, x in enumerate(a):
         places[x] = places.get(x, 0) | 1 << i
     band = (1 << 2 * edits + 1) - 1
-    up, down, distance = band >> edits << edits, 0, edits
+    up, down, distance = band >> edits << edits, 0, len(a) - len(b)
+    end = edits + distance
     for j, x in enumerate(b):
         same = places.get(x, 0)
         same = (same >> j - edits if j >= edits else same << edits - j) & band
         diagonal = ((same & up) + up ^ up | same | down) & band
-        right_up, right_down = (down | ~(diagonal | up)) & band, diagonal & up
-        row = len(a) - 1 - j + edits  # the table's last row, as a bit of the band
-        if row >= 2 * edits:
-            distance += not diagonal >> 2 * edits
-            if distance > 2 * edits + len(b) - len(a):
+        if not diagonal >> end & 1:
+            distance += 1
+            if distance > edits:
                 return False
-        else:
-            distance += (right_up >> row & 1) - (right_down >> row & 1)
+        right_up, right_down = (down | ~(diagonal | up)) & band, diagonal & up
         up, down = (right_down | ~(diagonal >> 1 | right_up)) & band, diagonal >> 1 & right_up
-    return distance <= edits
+    return True
 
 
 def _common(a: Sequence, b: Sequence) -> int:
@@ -155,9 +156,9 @@ def _words_in(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _bits(hashes: np.ndarray, line: np.ndarray, lines: int, size: int) -> np.ndarray:
-    """For each line, a set of hashes as ``size`` numbers of 64 bits."""
+    """For each line, a set of hashes as ``size`` numbers of 64 bits; ``size`` is a power of two."""
     bits = np.zeros((lines, size), np.uint64)
-    np.bitwise_or.at(bits, (line, (hashes >> np.uint64(6)) % np.uint64(size)), np.uint64(1) << (hashes & np.uint64(63)))
+    np.bitwise_or.at(bits, (line, (hashes >> np.uint64(6)) & np.uint64(size - 1)), np.uint64(1) << (hashes & np.uint64(63)))
     return bits
 
 
@@ -165,44 +166,74 @@ class Comparison:
     """Lines with what tells most of them apart at a glance.
 
     An edited character changes two pairs of neighbouring characters at most, and an edited
-    word one word. Lines that differ in more of them need no edit distance.
+    word one word. Lines that differ in more of them need no edit distance. An edited
+    character changes three words at most, so from ``wordy`` words on, lines that are near by
+    their characters are near by their words too, and only the words are looked at.
     """
 
     def __init__(self, lines: list[str], edits: int, span: int) -> None:
-        self.lines, self.edits, self.span = lines, edits, span
+        self.lines, self.edits, self.span, self.wordy = lines, edits, span, _SEGMENT * (3 * edits + 1)
         parts = []
         for lo, hi in _chunks(lines):
             codes, starts, lengths = _joined(lines[lo:hi])
-            inner = np.ones(max(0, len(codes) - 1), bool)
-            inner[starts[1:] - 1] = False
-            at = np.flatnonzero(inner)
-            pairs = _bits(mixed(codes[at] * _BASE + codes[at + 1]), np.searchsorted(starts, at, "right") - 1, hi - lo, 4)
             first, last, line = _words_in(codes, starts)
+            counts = np.bincount(line, minlength=hi - lo)
+            followed = np.repeat(counts < self.wordy + 3 * edits, lengths)
+            followed[starts + lengths - 1] = False
+            at = np.flatnonzero(followed)
+            pairs = _bits(mixed(codes[at] * _BASE + codes[at + 1]), np.repeat(np.arange(hi - lo), lengths)[at], hi - lo, 4)
             hashes = _substring_hashes(codes)(first, last)
-            parts.append((lengths, np.bincount(line, minlength=hi - lo), pairs, _bits(hashes, line, hi - lo, 8), hashes))
+            parts.append((lengths, counts, pairs, _bits(hashes, line, hi - lo, 8), hashes))
         self.lengths, self.counts, self.pairs, self.words, self.hashes = (np.concatenate(x) for x in zip(*parts))
         self.ends = np.cumsum(self.counts)
 
-    def near(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """Which pairs of places of lines may be near."""
+    def near(self, later: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs of places of lines may be near by their characters, and which by their words."""
         letters = character_edits(np.minimum(self.lengths[later], self.lengths[earlier]), self.edits, self.span)
-        alike = (letters > 0) & (np.abs(self.lengths[later] - self.lengths[earlier]) <= letters)
+        fewer = np.minimum(self.counts[later], self.counts[earlier])
+        alike = (letters > 0) & (fewer < self.wordy) & (np.abs(self.lengths[later] - self.lengths[earlier]) <= letters)
         alike[alike] = np.bitwise_count(self.pairs[later[alike]] & ~self.pairs[earlier[alike]]).sum(axis=1) <= 2 * letters[alike]
-        most = np.minimum(self.counts[later], self.counts[earlier]) // _SEGMENT - 1
-        same = (most > 0) & (np.abs(self.counts[later] - self.counts[earlier]) <= most) & ~alike
-        same[same] = np.bitwise_count(self.words[later[same]] & ~self.words[earlier[same]]).sum(axis=1) <= most[same]
-        return alike | same
-
-    def within_limits(self, later: int, earlier: int) -> bool:
-        """Whether two lines are near by the characters or the words that differ."""
+        most = fewer // _SEGMENT - 1
+        same = (most > 0) & (np.abs(self.counts[later] - self.counts[earlier]) <= most)
+        for a, b in ((later, earlier), (earlier, later)):
+            same[same] = np.bitwise_count(self.words[a[same]] & ~self.words[b[same]]).sum(axis=1) <= most[same]
+        return alike, same
+
+    def few_replaced(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Which pairs are near by replaced words and at most one place where words were put in or left out.
+
+        Most near lines are; it takes no distance table to see that. Up to some word the lines
+        are compared from their starts, after it from their ends, and the best such word counts.
+        """
+        if not len(later):
+            return np.zeros(0, bool)
+        fewer = self.counts[later] <= self.counts[earlier]
+        short, long = np.where(fewer, later, earlier), np.where(fewer, earlier, later)
+        size, more = self.counts[short], self.counts[long] - self.counts[short]
+        begins = np.cumsum(size) - size
+        at = np.arange(size.sum()) - np.repeat(begins - (self.ends - self.counts)[short], size)
+        beside = at + np.repeat((self.ends - self.counts)[long] - (self.ends - self.counts)[short], size)
+        front = self.hashes[at] != self.hashes[beside]
+        back = self.hashes[at] != self.hashes[beside + np.repeat(more, size)]
+        # Differences if the words from the start up to here are compared from the start.
+        saved = np.cumsum(front.astype(np.int64) - back)
+        before = saved[begins] - front[begins] + back[begins]
+        best = np.minimum(np.minimum.reduceat(saved, begins) - before, 0)
+        return np.add.reduceat(back.astype(np.int64), begins) + best + more <= size // _SEGMENT - 1
+
+    def within_letters(self, later: int, earlier: int) -> bool:
+        """Whether two lines are near by the characters that differ."""
         a, b = self.lines[earlier], self.lines[later]
-        if within(a, b, min(min(len(a), len(b)) // self.span, self.edits)):
-            return True
-        if min(self.counts[later], self.counts[earlier]) < 2 * _SEGMENT:
-            return False
+        return within(a, b, min(min(len(a), len(b)) // self.span, self.edits))
+
+    def within_words(self, later: int, earlier: int) -> bool:
+        """Whether two lines are near by the words that differ."""
         x, y = (self.hashes[self.ends[n] - self.counts[n] : self.ends[n]].tolist() for n in (earlier, later))
         most = word_edits(x, y)
-        return len(set(y).difference(x)) <= most and within(x, y, most)
+        if max(len(set(y).difference(x)), len(set(x).difference(y))) > most:
+            return False
+        # An edited word changes two pairs of neighbouring words at most.
+        return len(set(pairwise(y)).difference(pairwise(x))) <= 2 * most and within(x, y, most)
 
 
 def line_keys(lines: list[str], edits: int, span: int) -> tuple[np.ndarray, ...]:
@@ -349,6 +380,38 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.groupBy("line_id").agg(F.min("place").alias("first"), F.min("line").alias("line"))
 
 
+def _verified(frames: Iterator[pd.DataFrame], edits: int, span: int) -> Iterator[pd.DataFrame]:
+    """Ids of the lines that are near an earlier line of one of their groups."""
+    found = np.empty(0, np.int64)
+    for frame, starts in whole_groups(frames, _GROUP):
+        ids, some, line = np.unique(frame["line_id"].to_numpy(), return_index=True, return_inverse=True)
+        texts = Comparison(frame["line"].iloc[some].tolist(), edits, span)
+        first, indexed, own = frame["first"].to_numpy()[some], frame["indexed"].to_numpy(), frame["block_own"].to_numpy()
+        rank = np.empty(len(ids), np.int64)
+        rank[np.argsort(first, kind="stable")] = np.arange(len(ids))
+        cross = (frame["block_a"] != frame["block_b"]).to_numpy()
+        ends = np.repeat([*starts[1:], len(frame)], np.diff([*starts, len(frame)]))
+        later, apart_lines = np.isin(ids, found), set()
+        a, apart = np.arange(len(frame)), 0
+        while len(a):
+            apart += 1
+            a = a[a + apart < ends[a]]
+            b = a + apart
+            meet = (indexed[a] | indexed[b]) & (~cross[a] | (own[a] != own[b])) & (line[a] != line[b])
+            x, y = line[a[meet]], line[b[meet]]
+            x, y = np.where(rank[x] > rank[y], x, y), np.where(rank[x] > rank[y], y, x)
+            x, y = x[~later[x]], y[~later[x]]
+            alike, same = texts.near(x, y)
+            later[x[same][texts.few_replaced(x[same], y[same])]] = True
+            left = (alike | same) & ~later[x]
+            for *pair, letters, words in set(zip(*(c[left].tolist() for c in (x, y, alike, same)))) - apart_lines:
+                if not later[pair[0]]:
+                    later[pair[0]] = (letters and texts.within_letters(*pair)) or (words and texts.within_words(*pair))
+                    apart_lines.add((*pair, letters, words))
+        found = np.union1d(found, ids[later])
+        yield pd.DataFrame({"line_id": ids[later]})
+
+
 def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block: int = 512) -> DataFrame:
     """Ids of distinct lines that are near another one that appears earlier.
 
@@ -359,38 +422,13 @@ def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block:
     long = lines.filter(F.length("line") >= span)  # no edit is allowed in a shorter one
     meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span, characters))))
     texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
-    group = ["key", "block_a", "block_b"]
     dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
-
-    def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.empty(0, np.int64)
-        for frame, starts in whole_groups(frames, group):
-            ids, some, line = np.unique(frame["line_id"].to_numpy(), return_index=True, return_inverse=True)
-            texts = Comparison(frame["line"].iloc[some].tolist(), edits, span)
-            first, indexed, own = frame["first"].to_numpy()[some], frame["indexed"].to_numpy(), frame["block_own"].to_numpy()
-            rank = np.empty(len(ids), np.int64)
-            rank[np.argsort(first, kind="stable")] = np.arange(len(ids))
-            cross = (frame["block_a"] != frame["block_b"]).to_numpy()
-            ends = np.repeat([*starts[1:], len(frame)], np.diff([*starts, len(frame)]))
-            later, apart_lines = np.isin(ids, found), set()
-            a, apart = np.arange(len(frame)), 0
-            while len(a):
-                apart += 1
-                a = a[a + apart < ends[a]]
-                b = a + apart
-                meet = (indexed[a] | indexed[b]) & (~cross[a] | (own[a] != own[b])) & (line[a] != line[b])
-                x, y = line[a[meet]], line[b[meet]]
-                x, y = np.where(rank[x] > rank[y], x, y), np.where(rank[x] > rank[y], y, x)
-                x, y = x[~later[x]], y[~later[x]]
-                near = texts.near(x, y)
-                for pair in set(zip(x[near].tolist(), y[near].tolist())) - apart_lines:
-                    if not later[pair[0]]:
-                        later[pair[0]] = texts.within_limits(*pair)
-                        apart_lines.add(pair)
-            found = np.union1d(found, ids[later])
-            yield pd.DataFrame({"line_id": ids[later]})
-
-    return dealt.repartition(*group).sortWithinPartitions(*group).mapInPandas(verify, "line_id bigint").distinct()
+    return (
+        dealt.repartition(*_GROUP)
+        .sortWithinPartitions(*_GROUP)
+        .mapInPandas(lambda frames: _verified(frames, edits, span), "line_id bigint")
+        .distinct()
+    )
 
 
 def removed_lines(docs: DataFrame, edits: int = 2, span: int = 12) -> DataFrame:
@@ -405,16 +443,16 @@ def removed_lines(docs: DataFrame, edits: int = 2, span: int = 12) -> DataFrame:
     without an id, has no row. Rows that repeat a ``doc_id`` are taken as one document
     whose equal line numbers are copies of each other.
     """
-    place = F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")
-    lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place.cast(_PLACE))
+    place = (F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")).cast(_PLACE)
+    lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place)
     characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     near = checkpointed(later_lines(lines, edits, span, characters)).withColumn("near", F.lit(True))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     going = firsts.join(near, "line_id", "left").filter("copies > 1 or near").select("line_id", "first", "near")
     return (
-        lines.select("doc_id", "line_no", "line_id", "place")
+        lines.select("doc_id", "line_no", "line_id")
         .join(going, "line_id")
-        .filter(F.col("near") | (F.col("place") != F.col("first")))
+        .filter(F.col("near") | (place != F.col("first")))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from meterwise.llm.lines import line_words, removed_lines, within, without_lines
+import numpy as np
+
+from meterwise.llm.lines import Comparison, line_words, removed_lines, within, without_lines
 
 SCHEMA = "doc_id bigint, text string, line string"
 
@@ -41,6 +43,36 @@ def test_bounded_distance():
             assert within(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
+def test_quick_comparisons_lose_and_add_nothing():
+    """What is decided without a distance table agrees with the full table, for words put in, left out and replaced."""
+    r = random.Random(3)
+    lines, pairs = [], []
+    for size in (18, 20, 25, 30, 45, 69, 70, 80, 120):
+        for edits in range(size // 10 + 2):
+            for _ in range(6):
+                words = r.choices(["der", "die", "und", *map(str, range(100, 160))], k=size)
+                other = list(words)
+                for _ in range(edits):
+                    at = r.randrange(len(other))
+                    other[at : at + r.randint(0, 1)] = r.choice([[], ["new"], ["der"]])
+                text = " ".join(other)
+                lines += [" ".join(words), edited(text, 2, r) if r.random() < 0.3 else text]
+                pairs.append((len(lines) - 1, len(lines) - 2))
+    texts = Comparison(lines, 2, 12)
+    later, earlier = np.array(pairs).T
+    for x, y in ((later, earlier), (earlier, later)):
+        alike, same = texts.near(x, y)
+        few = np.zeros(len(x), bool)
+        few[same] = texts.few_replaced(x[same], y[same])
+        for n, (i, j) in enumerate(zip(x.tolist(), y.tolist())):
+            a, b = line_words(lines[i]), line_words(lines[j])
+            by_words = distance(a, b) <= min(len(a), len(b)) // 10 - 1
+            near = by_words or distance(lines[i], lines[j]) <= 2
+            assert by_words or not few[n]
+            assert near == bool(few[n] or (alike[n] and texts.within_letters(i, j)) or (same[n] and texts.within_words(i, j)))
+        assert few.sum() > len(few) // 3
+
+
 def test_removed_lines_equal_a_direct_comparison(spark):
     r = random.Random(6)
     seeds = ["".join(r.choices("abcdefgh é", k=r.randint(3, 60))) + "x" for _ in range(40)] + ["a" * 30, "ab" * 15, " ", ""]
