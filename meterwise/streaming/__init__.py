@@ -1,2 +1,2 @@
 """Incremental jobs: Structured Streaming ingests (``streams``), day-by-day merges
-(``daily``) and the partition-level upserts both rely on (``state_tables``)."""
+(``daily``) and the appended batches that both keep their results in (``state_tables``)."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import identity as identity_ops
-from meterwise.streaming.state_tables import StateTable, latest
+from meterwise.streaming.state_tables import append_batch, latest, read_batches
 
 
 def _day_batches(rows_of_day: dict[dt.date, int], batch_days: int | None, batch_rows: int | None) -> list[list[dt.date]]:
@@ -52,15 +52,16 @@ def run_day_batches(spark: SparkSession, days: DataFrame, state_dir: str, merge:
     stops after that day (to merge only what is complete). One count for each
     calendar day reaches the driver, never the rows.
     """
-    progress = StateTable(spark, f"{state_dir.rstrip('/')}/progress", "day date, rows bigint, batch bigint", latest(["day"]))
-    merged = {r["day"]: r for r in progress.rows().collect()}
+    path, schema = f"{state_dir.rstrip('/')}/progress", "day date, rows bigint"
+    progress = read_batches(spark, path, schema)
+    merged = {r["day"]: r["rows"] for r in latest(progress, "day").collect()}
+    last = progress.agg(F.max("batch")).first()[0]
     days = days.filter(F.col("day").isNotNull() if through is None else F.col("day") <= F.lit(through))
     found = {r["day"]: r["count"] for r in days.groupBy("day").count().collect()}
-    pending = {day: n for day, n in found.items() if day not in merged or merged[day]["rows"] != n}
-    first = 1 + max((r["batch"] for r in merged.values()), default=-1)
-    for number, batch in enumerate(_day_batches(pending, batch_days, batch_rows), first):
+    pending = {day: n for day, n in found.items() if day not in merged or merged[day] != n}
+    for number, batch in enumerate(_day_batches(pending, batch_days, batch_rows), 0 if last is None else last + 1):
         merge(F.col("day").between(F.lit(batch[0]), F.lit(batch[-1])) & F.col("day").isin(batch), number)
-        progress.add(spark.createDataFrame([(day, pending[day], number) for day in batch], progress.schema), number)
+        append_batch(spark.createDataFrame([(day, pending[day]) for day in batch], schema).coalesce(1), path, number)
 
 
 # Winner among a subscription's snapshot rows: latest day, then greatest arr,
@@ -87,13 +88,13 @@ def subscription_current_state(spark: SparkSession, snapshots: DataFrame, state_
     rows = snapshots.select("account_id", "subscription_id", *CURRENT_STATE_ORDER, F.col("dt").alias("day"))
     kinds = dict(rows.dtypes)
     schema = ", ".join(f"{c} {kinds[c]}" for c in ("account_id", "subscription_id", *CURRENT_STATE_ORDER))
-    table = StateTable(spark, f"{state_dir.rstrip('/')}/current", schema, _current_rows)
+    path = f"{state_dir.rstrip('/')}/current"
 
     def merge(in_batch: Column, number: int) -> None:
-        table.add(_current_rows(rows.filter(in_batch)), number)
+        append_batch(_current_rows(rows.filter(in_batch)), path, number)
 
     run_day_batches(spark, rows.select("day"), state_dir, merge, batch_days, through, batch_rows)
-    return table.rows().select(
+    return _current_rows(read_batches(spark, path, schema)).select(
         "account_id", "subscription_id", F.col("dt").alias("latest_dt"), "subscription_state", "trial_status",
         "mrr", "arr",
     )
@@ -123,26 +124,24 @@ def alias_map_incremental(spark: SparkSession, sources: list[tuple[DataFrame, st
     later call can re-parent an alias and so move its descendants; they are among them.
     """
     root = state_dir.rstrip("/")
-    parents = StateTable(
-        spark, f"{root}/parents",
-        "alias string, first_link struct<received_at: timestamp, next_alias: string>, first_seen_at timestamp", _merged_candidates,
-    )
-    mapping = StateTable(spark, f"{root}/mapping", "alias string, mapped_visitor_id string, first_seen_at timestamp, run bigint", latest(["alias"]))
+    parent_schema = "alias string, first_link struct<received_at: timestamp, next_alias: string>, first_seen_at timestamp"
+    mapping_schema = "alias string, mapped_visitor_id string, first_seen_at timestamp"
     edges = identity_ops.alias_edges(sources).withColumn("day", F.to_date("received_at"))
 
     def merge(in_batch: Column, number: int) -> None:
-        parents.add(_parent_candidates(edges.filter(in_batch)), number)
+        append_batch(_parent_candidates(edges.filter(in_batch)), f"{root}/parents", number)
 
     run_day_batches(spark, edges.select("day"), state_dir, merge, batch_days, through, batch_rows)
-    columns = ["alias", "mapped_visitor_id", "first_seen_at"]
-    stored = mapping.rows()
-    run = (stored.agg(F.max("run")).first()[0] or 0) + 1
+    stored = read_batches(spark, f"{root}/mapping", mapping_schema)
+    run = (stored.agg(F.max("batch")).first()[0] or 0) + 1
+    parents = _merged_candidates(read_batches(spark, f"{root}/parents", parent_schema))
     resolved = identity_ops.resolve_aliases(
-        parents.rows().select("alias", F.col("first_link.next_alias").alias("parent"), "first_seen_at"), max_hops
+        parents.select("alias", F.col("first_link.next_alias").alias("parent"), "first_seen_at"), max_hops
     )
-    old = stored.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    old = latest(stored, "alias")
+    old = old.select(*(F.col(c).alias(f"_{c}") for c in old.columns))
     same = F.col("alias").eqNullSafe(F.col("_alias"))
-    for c in columns[1:]:
+    for c in ("mapped_visitor_id", "first_seen_at"):
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    mapping.add(resolved.join(old, same, "left_anti").withColumn("run", F.lit(run)), run)
-    return mapping.rows().select(*columns)
+    append_batch(resolved.join(old, same, "left_anti").select("alias", "mapped_visitor_id", "first_seen_at"), f"{root}/mapping", run)
+    return latest(read_batches(spark, f"{root}/mapping", mapping_schema), "alias")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import meterwise.plans.incremental as incremental
 from meterwise.sources.tables import read_table
 from meterwise.streaming.daily import _day_batches, alias_map_incremental, subscription_current_state
-from meterwise.streaming.state_tables import COMPACT_AFTER, StateTable, latest
+from meterwise.streaming.state_tables import append_batch, latest, read_batches
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
 
 SQL_DIR = Path(incremental.__file__).parent
@@ -55,8 +55,8 @@ def test_merging_days_again_changes_nothing(spark, scratch, small_dir, name):
     state = os.path.join(scratch, f"{name}-{uuid.uuid4().hex}")
     job(spark, small_dir, state_dir=state, batch_days=None, batch_rows=None).count()
     # Take the counts of merged rows back, so that every day is merged a second time.
-    progress = StateTable(spark, f"{state}/progress", "day date, rows bigint, batch bigint", latest(["day"]))
-    progress.add(progress.rows().withColumn("rows", F.lit(0)).withColumn("batch", F.lit(50)), 50)
+    progress = latest(read_batches(spark, f"{state}/progress", "day date, rows bigint"), "day")
+    append_batch(progress.withColumn("rows", F.lit(0).cast("bigint")), f"{state}/progress", 50)
     result = job(spark, small_dir, state_dir=state, batch_days=90, batch_rows=None)
     _, expected = _expected(small_dir, name)
     ok, why = same_rows(rows_of_spark(result), expected)
@@ -99,18 +99,18 @@ def test_late_alias_calls_are_merged(spark, scratch):
     assert (found["a"], found["b"], found["e"]) == (("z", at(5)), ("z", at(1)), ("z", at(5)))
 
 
-def test_state_table_survives_stops_and_compacts(spark, scratch):
-    table = StateTable(spark, os.path.join(scratch, f"state-{uuid.uuid4().hex}"), "k int, v int", latest(["k"]))
-    assert table.rows().collect() == []
-    for version in range(COMPACT_AFTER + 2):
-        table.add(spark.createDataFrame([(version % 5, version), (100, version)], "k int, v int"), version)
-    last = COMPACT_AFTER + 1
-    want = {100: last} | {v % 5: v for v in range(last + 1)}
-    assert {r.k: r.v for r in table.rows().collect()} == want
+def test_batches_survive_stops_and_repetition(spark, scratch):
+    path, schema = os.path.join(scratch, f"state-{uuid.uuid4().hex}"), "k int, v int"
+    rows = lambda: {r.k: r.v for r in latest(read_batches(spark, path, schema), "k").collect()}
+    assert rows() == {}
+    for number in range(12):
+        append_batch(spark.createDataFrame([(number % 5, number), (100, number)], schema), path, number)
+    want = {100: 11, 0: 10, 1: 11, 2: 7, 3: 8, 4: 9}
+    assert rows() == want
     broken = spark.range(100).select(F.col("id").cast("int").alias("k"), F.raise_error(F.lit("stopped")).cast("int").alias("v"))
     with pytest.raises(Exception, match="stopped"):
-        table.add(broken, last + 1)
-    assert {r.k: r.v for r in table.rows().collect()} == want
+        append_batch(broken, path, 12)
+    assert rows() == want
     for _ in range(2):  # the same batch, once more after a stop
-        table.add(spark.createDataFrame([(7, 7)], "k int, v int"), last + 1)
-    assert {r.k: r.v for r in table.rows().collect()} == want | {7: 7}
+        append_batch(spark.createDataFrame([(7, 7)], schema), path, 12)
+    assert rows() == want | {7: 7}
