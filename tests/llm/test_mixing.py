@@ -36,6 +36,23 @@ def test_budgets_are_met_and_no_document_is_lost(spark):
     want = passes({s: float(n) for s, n in once.items()}, fitted_exponent({s: float(n) for s, n in once.items()}, most_passes=2.5))
     for s in once:
         assert math.isclose(read[s] / once[s], want[s], abs_tol=0.05), s
+    # Read in order, each source is half used up in the middle.
+    half = defaultdict(int)
+    for r in found:
+        assert 0 <= r.mixture_position < 1
+        half[r.source] += size[r.doc_id] * (r.mixture_position < 0.5)
+    for s in once:
+        assert math.isclose(half[s] / read[s], 0.5, abs_tol=0.05), s
+
+
+def test_repeated_rows_and_many_sources(spark, monkeypatch):
+    """A repeated row is read for each of its copies, and without a broadcast the result is the same."""
+    rows = [(i % 90, "a b c", f"site{i % 30}") for i in range(180)] + [(None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    few = sorted(map(str, mixed_documents(docs, blocks=8).collect()))
+    assert len(few) >= len(rows)
+    monkeypatch.setattr("meterwise.llm.mixing._BROADCAST_BLOCKS", 0)
+    assert sorted(map(str, mixed_documents(docs, blocks=8).collect())) == few
 
 
 def test_empty_table(spark):
