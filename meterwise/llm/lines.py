@@ -43,8 +43,10 @@ _ANYWHERE, _KNOWN = -1, -2
 _UNSPACED_FROM = np.array([0x0E00, 0x1000, 0x1780, 0x3040, 0x3400, 0xF900, 0x20000])
 _UNSPACED_TO = np.array([0x0EFF, 0x109F, 0x17FF, 0x30FF, 0x9FFF, 0xFAFF, 0x3FFFF])
 _UNSPACED = re.compile("([" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(_UNSPACED_FROM, _UNSPACED_TO)) + "])")
-# Columns of the groups in which lines that share a key are compared.
-_GROUP = ["key", "block_a", "block_b"]
+# Columns of the groups in which lines that share a key are compared, and the lines of one key
+# that need no cutting. A text is sent once for each such block of its key, so small blocks
+# multiply what the shuffle writes; two of these stay below the rows of one Arrow batch.
+_GROUP, _BLOCK = ["key", "block_a", "block_b"], 2048
 # An odd number and its inverse modulo 2**64, for hashes of substrings.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -380,6 +382,11 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return marked.groupBy("line_id").agg(F.min("place").alias("first"), F.min("line").alias("line"))
 
 
+def with_texts(meeting: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines of each key with their texts, once for each block of the key."""
+    return block_pairs(meeting, ["key"], "line_id", _BLOCK).join(texts, "line_id")
+
+
 def _verified(frames: Iterator[pd.DataFrame], edits: int, span: int) -> Iterator[pd.DataFrame]:
     """Ids of the lines that are near an earlier line of one of their groups."""
     found = np.empty(0, np.int64)
@@ -412,7 +419,7 @@ def _verified(frames: Iterator[pd.DataFrame], edits: int, span: int) -> Iterator
         yield pd.DataFrame({"line_id": ids[later]})
 
 
-def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block: int = 512) -> DataFrame:
+def later_lines(lines: DataFrame, edits: int, span: int, characters: int) -> DataFrame:
     """Ids of distinct lines that are near another one that appears earlier.
 
     ``lines`` has (line_id, place, line), copies included. Lines are near within the
@@ -422,9 +429,9 @@ def later_lines(lines: DataFrame, edits: int, span: int, characters: int, block:
     long = lines.filter(F.length("line") >= span)  # no edit is allowed in a shorter one
     meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span, characters))))
     texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
-    dealt = block_pairs(meeting, ["key"], "line_id", block).join(texts, "line_id")
     return (
-        dealt.repartition(*_GROUP)
+        with_texts(meeting, texts)
+        .repartition(*_GROUP)
         .sortWithinPartitions(*_GROUP)
         .mapInPandas(lambda frames: _verified(frames, edits, span), "line_id bigint")
         .distinct()

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from meterwise.llm.lines import Comparison, line_words, removed_lines, within, without_lines
+from meterwise.llm.lines import Comparison, line_words, removed_lines, with_texts, within, without_lines
 
 SCHEMA = "doc_id bigint, text string, line string"
 
@@ -116,5 +116,12 @@ def test_long_lines_with_replaced_words(spark):
     assert sorted(x.doc_id for x in found.collect()) == want
 
 
+def test_texts_of_a_large_group_are_sent_once(spark):
+    """Two thousand lines with one key are compared in one place, not in several that each need all texts."""
+    meeting = spark.range(2000).selectExpr("1L AS key", "2 * id AS line_id", "true AS indexed")
+    texts = meeting.selectExpr("line_id", "line_id AS first", "string(line_id) AS line")
+    assert with_texts(meeting, texts).count() == 2000
+
+
 def test_empty_table(spark):
     assert removed_lines(spark.createDataFrame([], SCHEMA)).collect() == []
