@@ -47,6 +47,8 @@ _UNSPACED = re.compile("([" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(_UNSP
 # that need no cutting. A text is sent once for each such block of its key, so small blocks
 # multiply what the shuffle writes; two of these stay below the rows of one Arrow batch.
 _GROUP, _BLOCK = ["key", "block_a", "block_b"], 2048
+# Bins in which the words of a line are counted.
+_BINS = 64
 # An odd number and its inverse modulo 2**64, for hashes of substrings.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -164,11 +166,18 @@ def _bits(hashes: np.ndarray, line: np.ndarray, lines: int, size: int) -> np.nda
     return bits
 
 
+def _tallies(hashes: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """For each line, how many of its hashes fall into each of ``_BINS`` bins."""
+    bins = line * _BINS + (hashes >> np.uint64(32)).astype(np.int64) % _BINS
+    return np.bincount(bins, minlength=lines * _BINS).astype(np.int32).reshape(lines, _BINS)
+
+
 class Comparison:
     """Lines with what tells most of them apart at a glance.
 
     An edited character changes two pairs of neighbouring characters at most, and an edited
-    word one word. Lines that differ in more of them need no edit distance. An edited
+    word one word. Lines that differ in more of them need no edit distance. Words are counted
+    as often as they occur, since a line that repeats a few words has few different ones. An edited
     character changes three words at most, so from ``wordy`` words on, lines that are near by
     their characters are near by their words too, and only the words are looked at.
     """
@@ -185,8 +194,8 @@ class Comparison:
             at = np.flatnonzero(followed)
             pairs = _bits(mixed(codes[at] * _BASE + codes[at + 1]), np.repeat(np.arange(hi - lo), lengths)[at], hi - lo, 4)
             hashes = _substring_hashes(codes)(first, last)
-            parts.append((lengths, counts, pairs, _bits(hashes, line, hi - lo, 8), hashes))
-        self.lengths, self.counts, self.pairs, self.words, self.hashes = (np.concatenate(x) for x in zip(*parts))
+            parts.append((lengths, counts, pairs, _bits(hashes, line, hi - lo, 8), _tallies(hashes, line, hi - lo), hashes))
+        self.lengths, self.counts, self.pairs, self.words, self.tallies, self.hashes = (np.concatenate(x) for x in zip(*parts))
         self.ends = np.cumsum(self.counts)
 
     def near(self, later: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +208,9 @@ class Comparison:
         same = (most > 0) & (np.abs(self.counts[later] - self.counts[earlier]) <= most)
         for a, b in ((later, earlier), (earlier, later)):
             same[same] = np.bitwise_count(self.words[a[same]] & ~self.words[b[same]]).sum(axis=1) <= most[same]
+        # The words that one line has more often are at most the edits, whichever of the two it is.
+        more = self.tallies[later[same]] - self.tallies[earlier[same]]
+        same[same] = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1)) <= most[same]
         return alike, same
 
     def few_replaced(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:

@@ -73,6 +73,14 @@ def test_quick_comparisons_lose_and_add_nothing():
         assert few.sum() > len(few) // 3
 
 
+def test_lines_that_repeat_few_words_are_told_apart_by_their_counts():
+    """One word of eight differs throughout: far too many edits, though only one different word."""
+    phrase = "one two three four five six seven".split()
+    texts = Comparison([" ".join([*phrase, last] * 40) for last in ("eight", "nine")], 2, 12)
+    alike, same = texts.near(np.array([1]), np.array([0]))
+    assert not alike.any() and not same.any()
+
+
 def test_removed_lines_equal_a_direct_comparison(spark):
     r = random.Random(6)
     seeds = ["".join(r.choices("abcdefgh é", k=r.randint(3, 60))) + "x" for _ in range(40)] + ["a" * 30, "ab" * 15, " ", ""]
