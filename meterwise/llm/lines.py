@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.groups import block_pairs, checkpointed, whole_groups
+from meterwise.llm.groups import block_pairs, moved_to_checkpoint, whole_groups
 from meterwise.llm.words import mixed, window_hashes, words_of
 
 # A line's place as one number: documents in the order of their ids, then line numbers.
@@ -439,8 +439,8 @@ def later_lines(lines: DataFrame, edits: int, span: int, characters: int) -> Dat
     the length of all texts, which the work is dealt by.
     """
     long = lines.filter(F.length("line") >= span)  # no edit is allowed in a shorter one
-    meeting = checkpointed(_different(checkpointed(_meeting(long, edits, span, characters))))
-    texts = checkpointed(_texts(long, meeting.select("line_id").distinct()))
+    meeting = moved_to_checkpoint(_different(moved_to_checkpoint(_meeting(long, edits, span, characters))))
+    texts = moved_to_checkpoint(_texts(long, meeting.select("line_id").distinct()))
     return (
         with_texts(meeting, texts)
         .repartition(*_GROUP)
@@ -465,7 +465,7 @@ def removed_lines(docs: DataFrame, edits: int = 2, span: int = 12) -> DataFrame:
     place = (F.col("doc_id").cast(_PLACE) * F.lit(1 << 32).cast("decimal(12,0)") + F.col("line_no")).cast(_PLACE)
     lines = lines_of(docs.filter("doc_id is not null")).withColumn("place", place)
     characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    near = checkpointed(later_lines(lines, edits, span, characters)).withColumn("near", F.lit(True))
+    near = moved_to_checkpoint(later_lines(lines, edits, span, characters)).withColumn("near", F.lit(True))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     going = firsts.join(near, "line_id", "left").filter("copies > 1 or near").select("line_id", "first", "near")
     return (
