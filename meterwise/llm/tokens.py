@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from functools import lru_cache
 
@@ -10,9 +11,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered per Python worker; the memory is emptied when it is full.
+# Words remembered per Python worker; once there are more, only those of the last texts are kept.
 _REMEMBERED = 400_000
-_MARKS = ".,;:!?"
+# Characters of the longest word that is remembered; text without white space counts as one word.
+_LONGEST = 60
+# Marks that stay together after letters. An apostrophe isn't one: it may belong to the letters behind it.
+_MARKS = string.punctuation.replace("'", "")
+
+
+class _Letters(dict):
+    """The tokenizer's own form of each letter, for ``str.translate``; a blank stands for any other character."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(chr(code))
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str("a" + normal)
+        self[code] = len(parts) == 1 and parts[0][0][1:] or " "  # white space leaves nothing behind the "a"
+        return self[code]
+
+
+def _runs(ids: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with the numbers ``at``, one after another, and their ends; run i of ``ids`` ends at ``ends[i]``."""
+    size = np.diff(ends, prepend=0)[at]
+    to = np.cumsum(size)
+    source = np.repeat(ends[at] - to, size)
+    source += np.arange(len(source))
+    return ids[source], to
 
 
 class WordTokenizer:
@@ -27,45 +53,46 @@ class WordTokenizer:
     def __init__(self, path: str):
         self._all = Tokenizer.from_file(path)
         self._model = self._all.model
+        self._letters = _Letters(self._all)
         self._known: dict[str, bytes] = {}
 
-    def _piece(self, text: str) -> bytes:
-        found = self._known.get(text)
-        if found is None:
-            if len(self._known) >= _REMEMBERED:
-                self._known.clear()
-            parts = [text] if text.isascii() else [p for p, _ in self._all.pre_tokenizer.pre_tokenize_str(text)]
-            found = np.array([t.id for p in parts for t in self._model.tokenize(p)], "<u4").tobytes()
-            self._known[text] = found
-        return found
-
     def _word(self, word: str) -> bytes:
-        """A plain word, perhaps with marks at its end, goes straight to the model; any other through all steps."""
+        """Letters, perhaps with marks at their end, go straight to the model; any other word through all steps."""
         letters = word.rstrip(_MARKS)
-        if letters.isalpha():
-            plain = letters[0].lower() + letters[1:] if letters[0].isascii() else letters
-            if plain.isascii():
-                plain = plain.lower()
-            if plain.isascii() or plain == plain.lower() and unicodedata.is_normalized("NFC", plain):
-                ids = self._piece(plain)
-                return ids if len(letters) == len(word) else ids + self._piece(word[len(letters) :])
-        return np.array(self._all.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = letters.translate(self._letters)
+        if " " in plain or not unicodedata.is_normalized("NFC", letters):
+            ids = self._all.encode(word, add_special_tokens=False).ids
+        else:
+            ids = [t.id for part in (plain, word[len(letters) :]) if part for t in self._model.tokenize(part)]
+        return np.array(ids, "<u4").tobytes()
+
+    def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in one array, and where each word's ids end in it."""
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, words))
+        for i, word in enumerate(words):
+            if found[i] is None:
+                found[i] = self._word(word)
+                if len(word) <= _LONGEST:
+                    self._known[word] = found[i]
+        if len(self._known) > _REMEMBERED:
+            self._known = {word: ids for word, ids in zip(words, found) if len(word) <= _LONGEST}
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and where each text's ids start and end in it; a null text has none."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = words.flatten().dictionary_encode()
-        at = coded.indices.to_numpy()
-        parts = [self._word(w) if w else b"" for w in coded.dictionary.to_pylist()]
-        ids = np.frombuffer(b"".join(parts), "<u4")
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        first = np.cumsum(sizes) - sizes
-        size = sizes[at]
-        ends = np.cumsum(size)
-        source = np.repeat(first[at] - ends + size, size)
-        source += np.arange(len(source))
-        bounds = np.concatenate(([0], ends))[np.asarray(words.offsets) - words.offsets[0].as_py()]
-        return ids[source], bounds
+        word = coded.dictionary
+        # Case and marks at the end are taken off first, so that "The", "the," and "the" are looked up as one.
+        letters = pc.ascii_rtrim(word, _MARKS)
+        plain = pc.and_(pc.string_is_ascii(word), pc.ascii_is_alpha(letters))
+        start = pc.if_else(plain, pc.ascii_lower(letters), word)
+        marks = pc.if_else(plain, pc.ascii_ltrim(word, string.ascii_letters), pa.scalar("", pa.large_string()))
+        parts = pa.concat_arrays([start, marks]).dictionary_encode()
+        ids, ends = _runs(*self._ids(parts.dictionary), parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, ends = _runs(ids, ends[1::2], coded.indices.to_numpy())
+        return ids, np.concatenate(([0], ends))[np.asarray(words.offsets) - words.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=2)

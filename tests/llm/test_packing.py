@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from meterwise.llm import tokens
 from meterwise.llm.packing import packed, pieces, plan
 from meterwise.llm.tokens import WordTokenizer
 from meterwise.sources.tables import read_table
@@ -36,6 +37,28 @@ def test_ids_equal_the_tokenizers(vocabulary):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encode(t) for t in odd]
 
 
+def test_words_are_tokenized_once(vocabulary, monkeypatch):
+    encode, words = direct(vocabulary), []
+    coder = WordTokenizer(vocabulary)
+    one = coder._word
+    monkeypatch.setattr(coder, "_word", lambda word: words.append(word) or one(word))
+    texts = ["The cat, the CAT; été", "THE cat. été 12"]
+    for text in texts + texts:
+        assert coder.encode(pa.array([text]))[0].tolist() == encode(text)
+    assert len(words) == len(set(words)) and "the" in words and "The" not in words
+
+
+def test_ids_after_words_are_forgotten(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED", 50)
+    encode, coder, r = direct(vocabulary), WordTokenizer(vocabulary), random.Random(4)
+    letters = [chr(c) for c in range(0x20, 0x3000)] + list("中文字한국어ﬁＡ😀𝐀")
+    for _ in range(40):
+        texts = ["".join(r.choice(letters) if r.random() < 0.2 else r.choice("abTHE é.,'$") for _ in range(50)) for _ in range(20)]
+        ids, bounds = coder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encode(t) for t in texts]
+        assert len(coder._known) < 1000
+
+
 def test_documents_come_back_whole(spark, small_dir, vocabulary):
     docs = read_table(spark, small_dir, "documents")
     extra = spark.createDataFrame([(10**9, None), (10**9 + 1, ""), (10**9 + 2, "one two " * 9000)], "doc_id bigint, text string")
