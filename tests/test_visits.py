@@ -9,7 +9,7 @@ from statistics import NormalDist
 
 import pytest
 
-from meterwise.operators.identity import ab_test_results, visit_path_patterns, visit_steps
+from meterwise.operators.identity import ab_test_results, visit_path_patterns, visit_steps, visitor_sessions
 from meterwise.plans import funnel, identity
 
 START = dt.datetime(2024, 3, 1)
@@ -24,6 +24,33 @@ def test_steps_of_visits(spark):
     assert [r.steps for r in visit_steps(table).orderBy("session_number").collect()] == [["/", "/p", "/plain?x", "sign_up"], ["/x/"]]
 
 
+def attributed(spark, rows):
+    """Made-up events (visitor, minute, id, event, device) in the shape of attributed events."""
+    schema = "mapped_visitor_id string, event_id string, event_uuid string, received_at timestamp, event string, anonymous_id string"
+    at = [None if r[1] is None else START + dt.timedelta(minutes=r[1]) for r in rows]
+    return spark.createDataFrame([(v, t and f"{t}_{i}", i, t, event, device) for t, (v, _, i, event, device) in zip(at, rows)], schema)
+
+
+def test_sessions_of_odd_events(spark):
+    rows = [
+        ("v", 0, "a", "website_page", "d1"), ("v", 0, "a", None, "d2"), ("v", 0, "a", None, "d2"),  # copies that differ
+        ("v", 29, "b", "sign_up", None), ("v", 31, "a", "website_page", "d1"), ("v", 61, "c", "sign_up", "d3"),
+        ("v", None, "x", "sign_up", "d4"), ("v", None, "y", "website_page", "d5"),  # without a time they are one event
+        ("w", 31, "a", "sign_up", None),
+    ]
+    found = visitor_sessions(attributed(spark, rows)).orderBy("mapped_visitor_id", "session_number").collect()
+    at = lambda m: START + dt.timedelta(minutes=m)
+    assert [tuple(r) for r in found] == [
+        ("v", 1, None, None, 1, 1, 2), ("v", 2, at(0), at(31), 3, 2, 2), ("v", 3, at(61), at(61), 1, 0, 1), ("w", 1, at(31), at(31), 1, 0, 0),
+    ]
+    assert visitor_sessions(attributed(spark, rows).limit(0)).collect() == []
+
+
+def test_sessions_shuffle_events_once(spark):
+    plan = visitor_sessions(attributed(spark, [("v", 0, "a", "sign_up", "d")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # events by visitor and slot, then slots by visitor
+
+
 def counted(visits, percent=1):
     """Every pattern of two to four steps, by listing all of them for each visit."""
     long = [v for v in visits if len(v) > 1]
