visit_path_patterns: events are shuffled once, and event ids stay out of the last shuffle

Symptom: visit_path_patterns wrote and read 154 MB of shuffle data for 0.04 GB of input.
Evidence: of that, 28 MB dropped copies of events, 35 MB gathered the steps of half-hour slots and 33 MB brought slots to their visitor, each time with a long id for every event.
Fix: copies of an event share its time and so its slot, so one shuffle by visitor and slot serves both steps; steps are put in order there, and only the steps go on to the visitor.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 408 -> 413 s, shuffle 1.59 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 203 -> 120 MB; at 6 GB of input CPU 1159 -> 1140 s, shuffle 9.63 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 508 -> 302 MB; with hot keys, at 1 GB of input CPU 459 -> 358 s, shuffle 1.56 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 269 -> 152 MB.

@@ -372,17 +372,23 @@ def visitor_sessions(attributed: DataFrame, timeout_minutes: int = 30) -> DataFr
 def visit_steps(attributed: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Each visit's steps in order, as an array ``steps``; visits are those of ``visitor_sessions``.
 
-    A page view's step is the path of its address, any other event's its name.
+    A page view's step is the path of its address, any other event's its name. Event ids begin
+    with the time, so steps are put in order within each slot and only slots within a visit.
     """
     timeout = timeout_minutes * 60_000_000
     path = F.when(F.contains("url", F.lit("://")), F.regexp_extract("url", r"(?s)^.*?://[^/?#]*([^?#]*)", 1)).otherwise(F.col("url"))
     step = F.when(F.col("event") == "website_page", F.coalesce(F.nullif(path, F.lit("")), F.lit("/"))).otherwise(F.col("event"))
-    events = attributed.groupBy("mapped_visitor_id", "event_id").agg(F.min("received_at").alias("received_at"), F.min(step).alias("step"))
-    slots = events.groupBy("mapped_visitor_id", F.floor(F.unix_micros("received_at") / timeout).alias("_slot")).agg(
-        F.min("received_at").alias("_start"), F.max("received_at").alias("_end"), F.collect_list(F.struct("event_id", "step")).alias("_steps")
+    events = (
+        attributed.select("mapped_visitor_id", F.floor(F.unix_micros("received_at") / timeout).alias("_slot"), "received_at", "event_id", step.alias("step"))
+        .repartition("mapped_visitor_id", "_slot")
+        .groupBy("mapped_visitor_id", "_slot", "event_id")
+        .agg(F.min("received_at").alias("received_at"), F.min("step").alias("step"))
+    )
+    slots = events.groupBy("mapped_visitor_id", "_slot").agg(
+        F.min("received_at").alias("_start"), F.max("received_at").alias("_end"), F.sort_array(F.collect_list(F.struct("event_id", "step")))["step"].alias("_steps")
     )
-    visits = with_visit_number(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(F.array_sort(F.flatten(F.collect_list("_steps"))).alias("_steps"))
-    return visits.select("mapped_visitor_id", "session_number", F.col("_steps.step").alias("steps"))
+    visits = with_visit_number(slots, timeout).groupBy("mapped_visitor_id", "session_number").agg(F.sort_array(F.collect_list(F.struct("_slot", "_steps"))).alias("_slots"))
+    return visits.select("mapped_visitor_id", "session_number", F.flatten("_slots._steps").alias("steps"))
 
 
 def visit_path_patterns(visits: DataFrame, least_percent: int = 1, longest: int = 4) -> DataFrame:

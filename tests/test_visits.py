@@ -8,6 +8,7 @@ from itertools import combinations
 from statistics import NormalDist
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.operators.identity import ab_test_results, visit_path_patterns, visit_steps, visitor_sessions
 from meterwise.plans import funnel, identity
@@ -51,6 +52,21 @@ def test_sessions_shuffle_events_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2  # events by visitor and slot, then slots by visitor
 
 
+def test_steps_of_odd_events(spark):
+    rows = [
+        ("v", 31, "a", "late", None), ("v", 0, "b", "second", None), ("v", 0, "a", "first", None), ("v", 0, "a", "other", None),  # copies that differ
+        ("v", 29, "z", None, None), ("v", 31, "a", "late", None), ("v", 61, "c", "next", None),
+        ("v", None, "x", "timeless", None), ("v", None, "y", "undated", None),  # without a time they are one event
+        ("w", 0, "a", "first", None),
+    ]
+    table = attributed(spark, rows).withColumn("url", F.lit(None).cast("string"))
+    found = visit_steps(table).orderBy("mapped_visitor_id", "session_number").collect()
+    assert [tuple(r) for r in found] == [("v", 1, ["timeless"]), ("v", 2, ["first", "second", None, "late"]), ("v", 3, ["next"]), ("w", 1, ["first"])]
+    assert visit_steps(table.limit(0)).collect() == []
+    plan = visit_steps(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # events by visitor and slot, then slots by visitor
+
+
 def counted(visits, percent=1):
     """Every pattern of two to four steps, by listing all of them for each visit."""
     long = [v for v in visits if len(v) > 1]
