op13_greatest_products: a search reads the vectors of a page without copying them

Symptom: the search for the greatest inner products took 951 CPU seconds a GB of vectors, 652 of them in Python.
Evidence: a profile of the search in one tree shows most of its own time in copying the vectors of each page that may hold a better result, and then in making a Python pair of every vector of the first page.
Fix: a page keeps its vectors in order of their distance from its centre, so those that may be better are one slice of it; only the greatest few scores of a page become results to sort.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 184 -> 176 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3051 -> 1935 s, shuffle 0.95 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 248 -> 148 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 168 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -50,8 +50,9 @@ def _apart(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 def grown_pages(ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
     """Pages of one tree, from the top: (page, above, centre, radius, to_above, ids, to_centre, points).
 
-    Only the lowest pages hold vectors. A set that is too large for a page is dealt to the
-    nearest of some of its vectors; where these don't tell it apart, by position.
+    Only the lowest pages hold vectors, in order of their distance from the centre. A set that
+    is too large for a page is dealt to the nearest of some of its vectors; where these don't
+    tell it apart, by position.
     """
     waiting, made = [(np.arange(len(ids)), -1, points[:1].sum(axis=0))], 0
     while waiting:
@@ -60,8 +61,9 @@ def grown_pages(ids: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
         to_above = 0.0 if above < 0 else float(_apart(centre[None], centres[above])[0])
         centres = {made: centre} if above < 0 else centres | {made: centre} if len(members) > PAGE else centres
         leaf = len(members) <= PAGE
-        own = members if leaf else members[:0]
-        yield made, above, centre, float(to_centre.max(initial=0)), to_above, ids[own], to_centre[: len(own)], points[own]
+        order = np.argsort(to_centre) if leaf else np.arange(0)
+        own = members[order]
+        yield made, above, centre, float(to_centre.max(initial=0)), to_above, ids[own], to_centre[order], points[own]
         if not leaf:
             count = min(BRANCHES, -(-2 * len(members) // PAGE))
             picked = points[members[np.random.default_rng(made).choice(len(members), count, replace=False)]]
@@ -109,12 +111,17 @@ class MetricTree:
                         heapq.heappush(waiting, (max(0.0, distance - radii[i]), int(pages[i]), distance))
                 continue
             ids, to_centre, points = self.pages[page]
-            near = np.abs(away - to_centre) <= within
+            near = slice(to_centre.searchsorted(away - within), to_centre.searchsorted(away + within, "right"))  # a view, not a copy
             scores = _products(points[near], query, reach)
-            ids = ids[near]
-            open_rows = np.flatnonzero((scores >= max(least, best[-1][0] if len(best) == count else least)) & (ids != query_id))
+            open_rows = np.flatnonzero(scores >= (best[-1][0] if len(best) == count else least))
             if len(open_rows):
-                best = sorted([*best, *((int(scores[i]), int(ids[i])) for i in open_rows)], key=lambda r: (-r[0], r[1]))[:count]
+                ids, scores = ids[near][open_rows], scores[open_rows]
+                others = ids != query_id
+                ids, scores = ids[others], scores[others]
+                if len(scores) > count:
+                    greatest = scores >= np.partition(scores, -count)[-count]
+                    ids, scores = ids[greatest], scores[greatest]
+                best = sorted([*best, *zip(map(int, scores), map(int, ids))], key=lambda r: (-r[0], r[1]))[:count]
                 if len(best) == count:
                     within = limit(best[-1][0])
         return best

@@ -44,6 +44,22 @@ def test_search_in_one_tree_skips_pages():
         assert tree.nearest(asked, lifted([rows[asked][1]], 8)[0], 4, got[1][0]) == [x for x in got if x[0] >= got[1][0]]
 
 
+def test_search_reads_pages_without_copying(monkeypatch):
+    rows = made_up(2000, seed=2)
+    ids = np.array([i // 2 for i, _ in rows])  # each id twice: its rows are no results of each other's search
+    longest = max(np.linalg.norm(v) for _, v in rows) * (1 + 1e-12)
+    columns = ["page", "above", "centre", "radius", "to_above", "ids", "to_centre", "points"]
+    tree = MetricTree(pd.DataFrame(grown_pages(ids, lifted([v for _, v in rows], 8, longest)), columns=columns), longest)
+    read, products = [], metric_tree._products
+    monkeypatch.setattr(metric_tree, "_products", lambda points, *rest: read.append(points) or products(points, *rest))
+    for asked in range(3, 1000, 101):
+        query = rows[2 * asked][1]
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), int(i)) for i, (_, v) in zip(ids, rows) if i != asked)
+        assert tree.nearest(asked, lifted([query], 8)[0], 4, -np.inf) == [(-score, i) for score, i in scores[:4]]
+    held = [points for _, _, points in tree.pages.values()]
+    assert read and all(any(np.shares_memory(points, page) for page in held) for points in read if len(points))
+
+
 def test_results_equal_a_comparison_with_all(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE", 150)
     monkeypatch.setattr(metric_tree, "QUERIES", 20)
