@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from itertools import combinations
 from statistics import NormalDist
@@ -47,9 +48,11 @@ def test_sessions_of_odd_events(spark):
     assert visitor_sessions(attributed(spark, rows).limit(0)).collect() == []
 
 
-def test_sessions_shuffle_events_once(spark):
+def test_sessions_spread_events_without_their_long_ids(spark):
     plan = visitor_sessions(attributed(spark, [("v", 0, "a", "sign_up", "d")]))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2  # events by visitor and slot, then slots by visitor
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert dealt[-1].startswith("mapped_visitor_id, received_at, ")  # so a visitor's busy half hour is not one task
+    assert not any("event_id" in keys for keys in re.findall(r"keys=\[(.*?)\]", plan))
 
 
 def test_steps_of_odd_events(spark):
